@@ -16,7 +16,7 @@ document, select the node into a column and use the accessors, which mention the
 import re
 from collections.abc import Callable
 from enum import IntEnum
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,28 +44,32 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PATH_STEP = r'\.(\w+)|\."([^"]+)"|\[(\d+)\]'
 
 
-def _read_marked(text: ColumnOrName) -> Column:
-    """``[node, "0"]`` if the text is exactly one JSON value, and anything else if it is not.
+def _read_whole(text: ColumnOrName, data_type: str, end_mark: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's value, read as ``data_type``; null unless the text is exactly one JSON value.
 
-    No bare number survives the marking, so only the end of the whole text can produce the closing 0.
-    A string that is cut off swallows the added line break, which makes it illegal.
+    The text is read as the first element of an array that closes with an unmarked value. Nothing in the text
+    stays unmarked, so that value comes second only if the text ended where its own value did. A string that
+    is cut off swallows the added line break, which makes it illegal.
     """
     marked = F.regexp_replace(F.concat(as_column(text), F.lit("\n")), _SCALAR, '"$2:$1"')
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _STRICT)
-
-
-def _is_complete(values: Column) -> Column:
-    return (F.array_size(values) == 2) & (F.get(values, 1) == "0")
+    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{end_mark}]")), f"array<{data_type}>", _STRICT)
+    expected = F.from_json(F.lit(f"[{end_mark}]"), f"array<{data_type}>")[0].cast("string")
+    return evaluated_once(pair, lambda values: F.when(F.get(values, 1).cast("string") == expected, use(values[0])))
 
 
 def parse(text: ColumnOrName) -> Column:
     """The root node of a JSON text; null if the text is null or invalid."""
-    return evaluated_once(_read_marked(text), lambda values: F.when(_is_complete(values), values[0]))
+    return _read_whole(text, "string", "0", lambda node: node)
+
+
+def parse_object(text: ColumnOrName) -> Column:
+    """The same as ``members(parse(text))``, with one reading of the text less."""
+    return _read_whole(text, "map<string,string>", '{"":0}', lambda object_members: object_members)
 
 
 def is_valid(text: ColumnOrName) -> Column:
     """Whether the text is one well-formed JSON value; false for null."""
-    return F.coalesce(evaluated_once(_read_marked(text), _is_complete), F.lit(False))
+    return _read_whole(text, "string", "0", lambda node: F.lit(True)).isNotNull()
 
 
 def type_of(node: Column) -> Column:
@@ -131,25 +135,23 @@ def as_text(node: Column) -> Column:
     return F.coalesce(scalar(node), container(node))
 
 
-def _member_step(name: str, node: Column) -> Column:
-    return member(members(node), name)
-
-
-def _element_step(index: int, node: Column) -> Column:
-    return F.get(elements(node), index)
-
-
-def _path_steps(path: str) -> list[Callable[[Column], Column]]:
+def _path_steps(path: str) -> list[str | int]:
     if not re.fullmatch(rf"\$(?:{_PATH_STEP})*", path):
         raise ValueError(f'{path!r} is not a JSON path such as $.name[0]."other name"')
-    return [
-        partial(_element_step, int(index)) if index else partial(_member_step, name or quoted_name)
-        for name, quoted_name, index in re.findall(_PATH_STEP, path)
-    ]
+    return [int(index) if index else name or quoted for name, quoted, index in re.findall(_PATH_STEP, path)]
+
+
+def _child(step: str | int, node: Column) -> Column:
+    return member(members(node), step) if isinstance(step, str) else F.get(elements(node), step)
 
 
 def _look_up(text: ColumnOrName, path: str, accessor: Callable[[Column], Column]) -> Column:
-    return reduce(evaluated_once, [*_path_steps(path), accessor], parse(text))
+    steps = _path_steps(path)
+    starts_at_member = steps and isinstance(steps[0], str)
+    node = member(parse_object(text), steps.pop(0)) if starts_at_member else parse(text)
+    for step in steps:
+        node = evaluated_once(node, partial(_child, step))
+    return evaluated_once(node, accessor)
 
 
 def json_value(text: ColumnOrName, path: str) -> Column:

@@ -4,7 +4,7 @@ Deletes and merges rewrite only the partitions that they touch, and repeating on
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import sum_or_zero
 from tradelens.functions.columns import ColumnOrName
-from tradelens.operators.joins import where_absent, where_in
+from tradelens.operators.joins import skew_join, where_absent, where_in
 from tradelens.operators.numbering import number_rows
-from tradelens.sources.scratch import checkpointed
+from tradelens.sources.scratch import checkpointed, written
 from tradelens.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -112,3 +112,12 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame | None = None) -
 def upsert(table: Table, rows: DataFrame, key: str) -> None:
     """Add the rows in place of all stored rows that have one of their keys."""
     replace_keys(table, rows.select(key), rows)
+
+
+def rebuild_keys(table: Table, keys: DataFrame, source: DataFrame, job: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored rows of each key by what ``job`` makes of that key's source rows.
+
+    The job runs once for all keys together instead of once for each, so it must keep the keys apart itself.
+    """
+    keys = written(keys.distinct(), "rebuilt-keys")
+    replace_keys(table, keys, job(skew_join(source, keys, keys.columns, "left_semi")))

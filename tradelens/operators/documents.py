@@ -118,6 +118,18 @@ def whole_documents(parts: DataFrame, keys: Sequence[str], layout: Layout) -> Da
     return single.union(split.agg(F.sum("row_count"), layout.join(piece)))
 
 
+def documents(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    text: Column,
+    layout: Layout,
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """The :func:`whole_documents` of :func:`document_parts`."""
+    return whole_documents(document_parts(rows, keys, order_by, text, layout, rows_per_part), keys, layout)
+
+
 def open_json(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON text by one row per top-level member, or per element of an array.
 

@@ -34,6 +34,12 @@ def where_absent(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return skew_join(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest key of ``other``; no others can join it."""
+    least, greatest = (other.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(key).between(least, greatest))
+
+
 def has_rows(rows: DataFrame) -> Column:
     """Whether the frame has any row, as an expression that another query can use."""
     return rows.agg(F.count("*") > 0).scalar()

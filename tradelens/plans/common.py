@@ -7,9 +7,14 @@ from tradelens.functions.amounts import net_amount
 from tradelens.functions.dates import days_between, in_years
 from tradelens.functions.json import json_value
 from tradelens.operators.history import current
-from tradelens.operators.joins import skew_join
+from tradelens.operators.joins import skew_join, within_range_of
 from tradelens.sources.extract import Extract
 
+# A table smaller than this is joined faster than a range of ids for it can be looked up.
+NARROWING_BYTES = 256 * 1024**2
+
+_TOTAL_COLUMNS = ("order_id", "order_date", "order_total", "customer_id")
+
 
 def customers(extract: Extract) -> DataFrame:
     """The companies, under the column names by which orders and invoices know them."""
@@ -33,12 +38,22 @@ def order_year() -> Column:
     return F.year("order_date").alias("order_year")
 
 
+def narrowed(extract: Extract, table: str, chosen: DataFrame, key: str) -> DataFrame:
+    """A table without most of the rows that cannot belong to the chosen orders or invoices.
+
+    Lines carry no date, so a report on one day or year would shuffle those of all years. But ids are issued in
+    order of entry, and a period's range of ids leaves out nearly all the others before the shuffle.
+    """
+    rows = extract[table]
+    return within_range_of(rows, chosen, key) if extract.size(table) > NARROWING_BYTES else rows
+
+
 def sold_lines(extract: Extract, orders_where: Column | None = None) -> DataFrame:
     """The order lines with their sales order's columns, for all orders or those that meet a condition."""
-    orders = extract["sales_orders"]
-    if orders_where is not None:
-        orders = orders.where(orders_where)
-    return extract["order_lines"].join(orders, "order_id")
+    if orders_where is None:
+        return extract["order_lines"].join(extract["sales_orders"], "order_id")
+    orders = extract["sales_orders"].where(orders_where)
+    return narrowed(extract, "order_lines", orders, "order_id").join(orders, "order_id")
 
 
 def sold_in(extract: Extract, first_year: int, last_year: int | None = None) -> DataFrame:
@@ -78,19 +93,20 @@ def origin() -> Column:
     return json_value("custom_fields", "$.CountryOfManufacture")
 
 
-def order_totals(extract: Extract, orders_where: Column | None = None) -> DataFrame:
-    """``order_id``, ``order_date``, ``order_total`` and ``customer_id`` of the sales orders that have lines.
+def order_totals(extract: Extract) -> DataFrame:
+    """``order_id``, ``order_date``, ``order_total`` and ``customer_id`` of all sales orders that have lines.
 
     Lines without a price are skipped, and the total is null if no line has one.
     """
-    total = F.sum(net_amount()).alias("order_total")
-    lines, orders = extract["order_lines"], extract["sales_orders"]
-    if orders_where is None:
-        totals = lines.groupBy("order_id").agg(total).join(orders, "order_id")
-    else:
-        chosen_lines = skew_join(lines, orders.where(orders_where), "order_id")
-        totals = chosen_lines.groupBy("order_id", "order_date", "customer_id").agg(total)
-    return totals.select("order_id", "order_date", "order_total", "customer_id")
+    totals = extract["order_lines"].groupBy("order_id").agg(F.sum(net_amount()).alias("order_total"))
+    return totals.join(extract["sales_orders"], "order_id").select(*_TOTAL_COLUMNS)
+
+
+def totals_of(extract: Extract, orders: DataFrame) -> DataFrame:
+    """The :func:`order_totals` of a few orders. Their lines are picked out first, and only those are summed."""
+    lines = skew_join(narrowed(extract, "order_lines", orders, "order_id"), orders, "order_id")
+    totals = lines.groupBy("order_id", "order_date", "customer_id").agg(F.sum(net_amount()).alias("order_total"))
+    return totals.select(*_TOTAL_COLUMNS)
 
 
 def deliveries(invoices: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import whole_mean
+from tradelens.functions.dates import days_between
 from tradelens.functions.text import concat_present
 from tradelens.operators.history import current
-from tradelens.plans.common import customer_states, customers, deliveries
+from tradelens.plans.common import customer_states, customers, deliveries, narrowed
 from tradelens.sources.extract import Extract
 
 PERCENTILES = (50, 90, 99)
@@ -78,7 +79,7 @@ def delivery_details(spark: SparkSession, source_dir: str, *, day: date = date(2
         F.col("person_id").alias("contact_person_id"), F.col("phone_number").alias("contact_phone")
     )
     shipments = (
-        extract["invoices"]
+        narrowed(extract, "invoices", orders, "order_id")
         .join(orders, "order_id", "left_semi")
         .join(contacts, "contact_person_id")
         .join(billed, "customer_id")
@@ -86,7 +87,7 @@ def delivery_details(spark: SparkSession, source_dir: str, *, day: date = date(2
         .join(extract["countries"], "country_id")
     )
     return (
-        extract["order_lines"]
+        narrowed(extract, "order_lines", orders, "order_id")
         .join(shipments, "order_id")
         .join(extract["stock_items"], "stock_item_id")
         .select(
@@ -101,3 +102,11 @@ def delivery_details(spark: SparkSession, source_dir: str, *, day: date = date(2
             "contact_phone",
         )
     )
+
+
+def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The invoices delivered after the day that their order promised, and by how many days."""
+    extract = Extract(spark, source_dir)
+    days_late = days_between("expected_delivery_date", "confirmed_delivery_time")
+    late = extract["invoices"].join(extract["sales_orders"], "order_id").where(days_late > 0)
+    return late.select("invoice_id", "order_id", days_late.alias("days_late"))

@@ -1,10 +1,17 @@
-"""Whether what was ordered got invoiced."""
+"""Whether, when and for how much the orders were invoiced."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.amounts import net_amount
+from tradelens.functions.dates import days_between
+from tradelens.operators.history import current
 from tradelens.operators.joins import has_rows, skew_join
+from tradelens.plans.common import customers
 from tradelens.sources.extract import Extract
+from tradelens.sources.literals import conform
+
+VOUCHER_COLUMNS = "voucher_no string, account_no string, booked_at timestamp_ntz, whole_amount bigint"
 
 
 def multi_invoice_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +61,38 @@ def order_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
         .otherwise("over")
     )
     return quantities.where(~ordered.eqNullSafe(invoiced)).withColumn("mismatch", mismatch)
+
+
+def invoicing_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many invoices were issued after each number of days from their order."""
+    extract = Extract(spark, source_dir)
+    matched = extract["invoices"].join(extract["sales_orders"], "order_id")
+    delays = matched.groupBy(days_between("order_date", "invoice_date").alias("days_to_invoice"))
+    return delays.agg(F.count("*").alias("invoice_count"))
+
+
+def _invoices_with_amount(extract: Extract) -> DataFrame:
+    amounts = extract["invoice_lines"].groupBy("invoice_id").agg(F.sum(net_amount()).alias("amount"))
+    return amounts.join(extract["invoices"], "invoice_id")
+
+
+def revenue_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The net value invoiced, by the country and continent in which the billed customer takes delivery."""
+    extract = Extract(spark, source_dir)
+    cities = current(extract["city_versions"]).select(F.col("city_id").alias("delivery_city_id"), "country_id")
+    return (
+        _invoices_with_amount(extract)
+        .join(customers(extract), "customer_id")
+        .groupBy("delivery_city_id")
+        .agg(F.sum("amount").alias("amount"))
+        .join(cities.distinct(), "delivery_city_id")
+        .join(extract["countries"], "country_id")
+        .groupBy("continent_name", "country_id", "country_name")
+        .agg(F.sum("amount").alias("amount_invoiced"))
+    )
+
+
+def bookkeeping_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The invoices with lines in a ledger's types: ids as text, dates as midnights, amounts without cents."""
+    vouchers = _invoices_with_amount(Extract(spark, source_dir))
+    return conform(vouchers.select("invoice_id", "customer_id", "invoice_date", "amount"), VOUCHER_COLUMNS, by_position=True)

@@ -1,12 +1,21 @@
-"""The reach of each stock group. An item in several groups counts in full for each."""
+"""The revenue and reach of each stock group. An item in several groups counts in full for each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.amounts import net_amount
 from tradelens.plans.common import group_members, order_year, sold_lines
 from tradelens.sources.extract import Extract
 
 
+def revenue_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The net value invoiced for the items of each stock group."""
+    extract = Extract(spark, source_dir)
+    items = extract["invoice_lines"].groupBy("stock_item_id").agg(F.sum(net_amount()).alias("amount"))
+    grouped = items.join(group_members(extract, "stock_group_name"), "stock_item_id")
+    return grouped.groupBy("stock_group_name").agg(F.sum("amount").alias("amount_invoiced"))
+
+
 def approx_buyers_by_group_year(spark: SparkSession, source_dir: str, *, sketch_bits: int = 14) -> DataFrame:
     """Estimate each stock group's distinct customers per year and, under a null year, over all years.
 

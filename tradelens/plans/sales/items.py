@@ -1,6 +1,7 @@
 """How much of each item was sold and bought, and where it was not sold."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,18 @@ from tradelens.functions.text import equals_any, unpadded_length
 from tradelens.operators.grouping import distinct_folded
 from tradelens.operators.history import current
 from tradelens.operators.joins import where_in
-from tradelens.plans.common import customers, outers_by_item, purchased_in, sold_in, units_by_item
+from tradelens.plans.common import customers, narrowed, outers_by_item, purchased_in, sold_in, sold_lines, units_by_item
 from tradelens.sources.extract import Extract
+from tradelens.sources.views import define_view
+
+_DEFINE_ITEM_SALES = """
+    CREATE OR REPLACE TEMPORARY FUNCTION item_sales(first_day DATE, last_day DATE)
+    RETURNS TABLE (stock_item_id BIGINT, units_sold BIGINT, net_amount DECIMAL(38, 2))
+    RETURN SELECT stock_item_id, sum(quantity), sum(quantity * unit_price)
+           FROM sold_lines
+           WHERE order_date BETWEEN first_day AND last_day
+           GROUP BY stock_item_id
+"""
 
 
 def _named_totals(extract: Extract, totals: DataFrame) -> DataFrame:
@@ -30,6 +41,15 @@ def purchased_by_item(spark: SparkSession, source_dir: str, *, year: int = 2013)
     return _named_totals(extract, outers_by_item(purchased_in(extract, year)))
 
 
+def item_sales_between(
+    spark: SparkSession, source_dir: str, *, first_day: date = date(2016, 1, 1), last_day: date = date(2016, 12, 31)
+) -> DataFrame:
+    """Offer SQL the table function ``item_sales(first_day, last_day)``, and return its rows for one period."""
+    define_view(sold_lines(Extract(spark, source_dir)), "sold_lines")
+    spark.sql(_DEFINE_ITEM_SALES)
+    return spark.sql("SELECT * FROM item_sales(?, ?)", args=[first_day, last_day])
+
+
 def _names_of_described_items(extract: Extract, lines_table: str, min_length: int) -> DataFrame:
     lines = extract[lines_table].where(unpadded_length("description") >= min_length)
     described = lines.select("stock_item_id").distinct()
@@ -55,6 +75,7 @@ def items_not_sold_in_states(
     local_customers = where_in(customers(extract), "delivery_city_id", cities.select("city_id"))
     invoices = extract["invoices"].where(in_years("invoice_date", year))
     local_invoices = invoices.join(local_customers, "customer_id", "left_semi")
-    local_lines = extract["invoice_lines"].join(local_invoices, "invoice_id", "left_semi")
+    lines = narrowed(extract, "invoice_lines", invoices, "invoice_id")
+    local_lines = lines.join(local_invoices, "invoice_id", "left_semi")
     unsold = extract["stock_items"].join(local_lines.select("stock_item_id").distinct(), "stock_item_id", "left_anti")
     return unsold.select("stock_item_id", "stock_item_name")

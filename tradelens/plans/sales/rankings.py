@@ -9,7 +9,7 @@ from tradelens.functions.dates import in_years
 from tradelens.operators.grouping import top_per_group
 from tradelens.operators.history import current
 from tradelens.operators.joins import skew_join
-from tradelens.plans.common import customer_states, customers, in_catalogue, order_year
+from tradelens.plans.common import customer_states, customers, in_catalogue, narrowed, order_year
 from tradelens.sources.extract import Extract
 
 NO_SALES = "No Sales"
@@ -27,7 +27,7 @@ def _most_ordered_by_city(extract: Extract, year: int) -> DataFrame:
     """Per delivery city, the catalogue items on the most order lines of the year, with their ``line_count``."""
     orders = extract["sales_orders"].where(in_years("order_date", year))
     located = orders.join(customers(extract), "customer_id").withColumnRenamed("delivery_city_id", "city_id")
-    lines = extract["order_lines"].join(located, "order_id")
+    lines = narrowed(extract, "order_lines", orders, "order_id").join(located, "order_id")
     counts = lines.groupBy("city_id", "stock_item_id").agg(F.count("*").alias("line_count"))
     return top_per_group(in_catalogue(counts, extract), ["city_id"], [F.desc("line_count")])
 

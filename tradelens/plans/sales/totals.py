@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tradelens.operators.changes import without
 from tradelens.operators.grouping import top_rows
 from tradelens.operators.joins import skew_join
-from tradelens.plans.common import order_totals
+from tradelens.plans.common import order_totals, totals_of
 from tradelens.sources.extract import Extract
+from tradelens.sources.scratch import written
 from tradelens.sources.views import define_view, staged
 
 _DEFINE_ORDER_TOTAL = """
@@ -23,6 +24,12 @@ _APPLY_ORDER_TOTAL = """
     FROM {orders} AS orders LEFT JOIN LATERAL order_total(orders.order_id) AS total
 """
 
+_APPLY_TO_BACKORDERS = """
+    SELECT orders.order_id, orders.backorder_order_id, total.order_total AS backorder_total
+    FROM {orders} AS orders LEFT JOIN LATERAL order_total(orders.backorder_order_id) AS total
+    WHERE orders.backorder_order_id IS NOT NULL
+"""
+
 
 def define_order_total(extract: Extract) -> None:
     """Offer SQL the table function ``order_total(id)``: one row if the order exists and has lines, else none.
@@ -46,6 +53,13 @@ def order_total_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.sql(_APPLY_ORDER_TOTAL, orders=extract["sales_orders"])
 
 
+def backorder_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order that has a backorder, with the value of that backorder, or null if it is missing or empty."""
+    extract = Extract(spark, source_dir)
+    define_order_total(extract)
+    return spark.sql(_APPLY_TO_BACKORDERS, orders=extract["sales_orders"])
+
+
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every invoice with the whole total of its order, or nulls if it has no order with lines."""
     extract = Extract(spark, source_dir)
@@ -58,11 +72,12 @@ def next_week_orders(
 ) -> DataFrame:
     """Stage the order totals, drop those dated before ``day``, and return the orders of the following days.
 
-    Orders of ``day`` itself stay staged but are not returned. The stage is a view, so only the orders that
-    are returned are ever read.
+    Orders of ``day`` itself stay staged but are not returned. The stage is a view, so the dates reach the scan
+    of the orders, and only the totals that are returned are ever summed.
     """
+    extract = Extract(spark, source_dir)
     order_date = F.col("order_date")
-    with staged(order_totals(Extract(spark, source_dir)), "order_totals") as totals:
+    with staged(totals_of(extract, extract["sales_orders"]), "order_totals") as totals:
         remaining = without(totals, order_date < day)
         return remaining.where((order_date > day) & (order_date <= F.date_add(F.lit(day), days)))
 
@@ -72,3 +87,16 @@ def largest_orders(spark: SparkSession, source_dir: str, *, count: int = 100) ->
     priced = order_totals(Extract(spark, source_dir)).where(F.col("order_total").isNotNull())
     columns = priced.select("order_id", "customer_id", "order_date", "order_total")
     return top_rows(columns, [F.desc("order_total"), "order_id"], count, "order_rank")
+
+
+def unusually_large_orders(spark: SparkSession, source_dir: str, *, factor: int = 3) -> DataFrame:
+    """The orders worth more than ``factor`` times their customer's mean order, for a credit check.
+
+    The totals are read twice, so they are stored once instead of being summed from the lines again.
+    """
+    totals = written(order_totals(Extract(spark, source_dir)).drop("order_date"), "order-totals")
+    accounts = totals.groupBy("customer_id").agg(
+        F.sum("order_total").alias("turnover"), F.count("order_total").alias("priced_orders")
+    )
+    is_large = F.col("order_total") * F.col("priced_orders") > F.col("turnover") * factor
+    return skew_join(totals, accounts, "customer_id").where(is_large).select("order_id", "customer_id", "order_total")

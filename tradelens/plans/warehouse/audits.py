@@ -20,6 +20,7 @@ from tradelens.plans.warehouse.order_facts import (
     customer_cities,
 )
 from tradelens.sources.extract import Extract
+from tradelens.sources.schemas import SOURCE_SCHEMAS
 from tradelens.sources.warehouse import Warehouse
 
 
@@ -55,6 +56,22 @@ _REFERRING_TABLES = sorted({link.table for link in LINKS})
 _TARGET_TABLES = sorted({link.target for link in LINKS})
 
 
+def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each extracted table with its number of rows and the range of its leading id, to compare with the source."""
+    extract = Extract(spark, source_dir)
+
+    def inventory(table: str) -> DataFrame:
+        leading_id = extract[table].columns[0]
+        return extract[table].agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(leading_id).alias("first_id"),
+            F.max(leading_id).alias("last_id"),
+        )
+
+    return reduce(DataFrame.union, map(inventory, SOURCE_SCHEMAS))
+
+
 def _link_values(extract: Extract, table: str) -> DataFrame:
     values = [
         F.struct(link.name, F.lit(link.target).alias("target"), F.col(link.column).alias("orphan_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import in_period, on_days
 from tradelens.operators.changes import KeyCheck, append_unique
-from tradelens.plans.common import order_totals
+from tradelens.plans.common import totals_of
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
 from tradelens.sources.scratch import checkpointed
@@ -36,12 +36,13 @@ def load_day(extract: Extract, day: date, target: Table) -> KeyCheck:
 
     Totals take the type of the target's column: an integer column drops the cents, cutting toward zero.
     """
-    return append_unique(target, order_totals(extract, F.col("order_date") == day), "order_id")
+    orders = extract["sales_orders"].where(F.col("order_date") == day)
+    return append_unique(target, totals_of(extract, orders), "order_id")
 
 
 def load_days(extract: Extract, days: Sequence[date], target: Table) -> list[KeyCheck]:
     """Do as :func:`load_day` for several days in turn, reading the order lines only once for all of them."""
-    totals = checkpointed(order_totals(extract, on_days("order_date", days)))
+    totals = checkpointed(totals_of(extract, extract["sales_orders"].where(on_days("order_date", days))))
     return [append_unique(target, totals.where(F.col("order_date") == day), "order_id") for day in days]
 
 
@@ -60,7 +61,8 @@ def backfill_days(extract: Extract, start: date | None, end: date | None, target
     A batch lands whole, so a day with any stored row is complete. The calendar bounds the list of such days.
     """
     stored_days = target.read().agg(F.collect_set("order_date")).first()[0]
-    missing = order_totals(extract, in_period("order_date", start, end) & ~on_days("order_date", stored_days))
+    is_missing = in_period("order_date", start, end) & ~on_days("order_date", stored_days)
+    missing = totals_of(extract, extract["sales_orders"].where(is_missing))
     return append_unique(target, missing.withColumn("load_run", F.lit(load_run)), "order_id")
 
 

@@ -1,5 +1,6 @@
 """Building the country dimension and completing the others."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import instant
 from tradelens.functions.text import folded
 from tradelens.operators.changes import next_id
-from tradelens.operators.dimensions import BUSINESS_ID_COLUMNS, all_members
-from tradelens.operators.history import BEGINNING_OF_TIME, END_OF_TIME
+from tradelens.operators.dimensions import BUSINESS_ID_COLUMNS, Role, all_members, with_keys
+from tradelens.operators.history import BEGINNING_OF_TIME, END_OF_TIME, as_of
 from tradelens.operators.joins import join_any_key
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.common import customers, origin
@@ -78,3 +79,23 @@ def dimension_missing_members(spark: SparkSession, source_dir: str, warehouse_di
     extract = Extract(spark, source_dir)
     dimension_keys = Warehouse(spark, warehouse_dir).save("dimension_keys", extract["dimension_keys"])
     return add_missing_members(extract, dimension_keys)
+
+
+def dimension_members_as_of(
+    spark: SparkSession, source_dir: str, *, moment: datetime = datetime(2015, 1, 1)
+) -> DataFrame:
+    """The keys that were valid at an instant, for the members of all dimensions."""
+    members = all_members(as_of(Extract(spark, source_dir)["dimension_keys"], moment))
+    return members.select("dimension_key", "dimension_name", "business_id")
+
+
+def invoice_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each invoice with the customer dimension's keys, of any version, for who is billed and who ordered."""
+    extract = Extract(spark, source_dir)
+    orders = extract["sales_orders"].select("order_id", F.col("customer_id").alias("ordering_customer_id"))
+    roles = [
+        Role("customer", "customer_id", "billed_customer_key"),
+        Role("customer", "ordering_customer_id", "ordering_customer_key"),
+    ]
+    keyed = with_keys(extract["invoices"].join(orders, "order_id"), extract["dimension_keys"], *roles)
+    return keyed.select("invoice_id", "invoice_date", *[role.key_column for role in roles])

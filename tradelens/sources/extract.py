@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradelens.sources.folders import Folder
 from tradelens.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -27,6 +28,10 @@ class Extract:
         """Where the table's file or folder lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def size(self, table: str) -> int:
+        """The bytes that the table's files take up."""
+        return Folder(self.spark, self.path(table)).size()
+
     def check(self, *tables: str) -> None:
         """Fail unless the files hold every declared column under its declared type.
 

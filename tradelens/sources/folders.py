@@ -28,6 +28,10 @@ class Folder:
         """Whether a file or folder of that name lies inside."""
         return self._files.exists(self._path.suffix(f"/{name}"))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def add_folder(self, name: str) -> None:
         """Make an empty folder inside, along with any missing parents."""
         self._files.mkdirs(self._path.suffix(f"/{name}"))

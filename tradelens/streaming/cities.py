@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradelens.operators import history
 from tradelens.operators.changes import replace_keys
 from tradelens.sources.extract import Extract
+from tradelens.sources.scratch import checkpointed
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
 
@@ -21,7 +22,8 @@ def keep_current_cities(versions: DataFrame, warehouse: Warehouse) -> DataStream
     """
     table = warehouse.open(CURRENT_CITIES)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
         replace_keys(table, changed.select("city_id"), history.current(changed))
 
     latest = history.latest(versions, "city_id", ["valid_to", "valid_from", "city_name", "state_province_id"])

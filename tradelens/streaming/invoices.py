@@ -8,7 +8,7 @@ from tradelens.functions.amounts import whole_quotient
 from tradelens.operators.changes import upsert
 from tradelens.plans.common import customer_states, deliveries
 from tradelens.sources.extract import Extract
-from tradelens.sources.scratch import written
+from tradelens.sources.scratch import checkpointed, written
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
 from tradelens.streaming.sinks import accumulate, append_batch
@@ -38,7 +38,7 @@ def keep_delivery_days(
     average = {"avg_days": whole_quotient("total_days", "delivery_count")}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.join(states, "customer_id").select(
+        increments = checkpointed(batch).join(states, "customer_id").select(
             "state_province_id",
             F.col("versions").alias("delivery_count"),
             (F.col("days") * F.col("versions")).alias("total_days"),
@@ -65,7 +65,8 @@ def keep_multi_invoice_orders(invoices: DataFrame, warehouse: Warehouse) -> Data
     """
     table, alerts = warehouse.open(MULTI_INVOICE_ORDERS), warehouse.open(MULTI_INVOICE_ALERTS)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
         alerted = alerts.read().where(F.col("batch_id") < batch_id)
         append_batch(alerts, changed.join(alerted, "order_id", "left_anti"), batch_id)
         upsert(table, changed.withColumn("invoice_year", F.year("first_invoice_date")), "order_id")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradelens.functions import json
 from tradelens.plans.purchasing.records import is_object, is_unusable_document, member, split_records
 from tradelens.sources.extract import Extract
+from tradelens.sources.scratch import checkpointed
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
 from tradelens.streaming.sinks import append_batch
@@ -32,8 +33,9 @@ def append_purchase_records(documents: DataFrame, warehouse: Warehouse) -> DataS
     records, quarantine = warehouse.open(ARRIVED_RECORDS), warehouse.open(UNUSABLE_DOCUMENTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_batch(records, batch.where("is_object"), batch_id)
-        append_batch(quarantine, batch.where(is_unusable_document()), batch_id)
+        parsed = checkpointed(batch)
+        append_batch(records, parsed.where("is_object"), batch_id)
+        append_batch(quarantine, parsed.where(is_unusable_document()), batch_id)
 
     rows = split_records(documents.dropDuplicates(["document_id"])).withColumns(
         {

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,28 +36,28 @@ def replayed(extract: Extract, table: str, batches: int = REPLAY_BATCHES) -> Dat
     return arrivals(extract.spark, folder, table, math.ceil(files / batches))
 
 
-def checkpointed_writer(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer whose progress is kept in the warehouse, beside the tables that it must stay in step with."""
-    return stream.writeStream.option("checkpointLocation", (warehouse.folder / "stream_progress" / name).url)
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch as a frame of another session, by way of a view that all sessions share."""
+    name = f"batch_{uuid4().hex}"
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, batch_id)``, which may read the batch several times at no extra cost.
+    """A writer that calls ``apply(batch, batch_id)`` and keeps its progress beside the tables it must match.
 
-    After a failure Spark delivers the last batch again, so ``apply`` must be safe to repeat.
+    After a failure Spark delivers the last batch again, so ``apply`` must be safe to repeat. It runs in the
+    warehouse's session, because a stateful stream's own has adaptive execution, and so skew handling, off.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            # Counting runs every partition, which the state stores need in order to commit the batch.
-            if batch.persist().count():
-                apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return checkpointed_writer(stream, warehouse, name).foreachBatch(apply_cached)
+    progress = warehouse.folder / "stream_progress" / name
+    return stream.writeStream.option("checkpointLocation", progress.url).foreachBatch(
+        lambda batch, batch_id: apply(_moved_to(warehouse.spark, batch), batch_id)
+    )
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
