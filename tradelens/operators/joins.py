@@ -19,7 +19,9 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     conditions hold. A small lookup is still broadcast. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
+    # A number hashes differently as an int and as a bigint, so both sides hash the type they are compared in.
+    common_types = rows.select(*keys).union(lookup.select(*keys)).schema
+    route = F.hash(*[F.col(key.name).cast(key.dataType) for key in common_types])
     joined = rows.withColumn(_ROUTE, route).join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.drop(_ROUTE).columns]))
 

@@ -94,5 +94,6 @@ def revenue_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bookkeeping_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The invoices with lines in a ledger's types: ids as text, dates as midnights, amounts without cents."""
-    vouchers = _invoices_with_amount(Extract(spark, source_dir))
-    return conform(vouchers.select("invoice_id", "customer_id", "invoice_date", "amount"), VOUCHER_COLUMNS, by_position=True)
+    invoices = _invoices_with_amount(Extract(spark, source_dir))
+    vouchers = invoices.select("invoice_id", "customer_id", "invoice_date", "amount")
+    return conform(vouchers, VOUCHER_COLUMNS, by_position=True)

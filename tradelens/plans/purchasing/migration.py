@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.text import folded
 from tradelens.operators.changes import next_id
-from tradelens.operators.joins import skew_join, where_absent
+from tradelens.operators.joins import skew_join
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.purchasing.records import delivered_once, typed_records
 from tradelens.sources.extract import Extract
@@ -21,13 +21,13 @@ _ORDER_KEYS = ["sent_at", "document_id", "supplier_id", "order_date"]
 
 def _resolved(records: DataFrame, extract: Extract) -> DataFrame:
     """Add each record's ``stock_item_id``, and fail those that name no known supplier or item."""
-    suppliers = extract["companies"].where("is_supplier").select(F.col("company_id").alias("supplier_id"), "is_supplier")
+    suppliers = extract["companies"].select(F.col("company_id").alias("supplier_id"), "is_supplier")
     items = extract["stock_items"].groupBy(folded("stock_item_name").alias("name_key"))
     first_items = items.agg(F.min("stock_item_id").alias("stock_item_id"))
     named = records.withColumn("name_key", folded("stock_item_name")).join(suppliers, "supplier_id", "left")
     status = (
         F.when(F.col("record_status") != "ok", F.col("record_status"))
-        .when(F.col("is_supplier").isNull(), "unknown_supplier")
+        .when(~F.col("is_supplier").eqNullSafe(True), "unknown_supplier")
         .when(F.col("stock_item_id").isNull(), "unknown_item")
         .otherwise("ok")
     )
@@ -36,14 +36,16 @@ def _resolved(records: DataFrame, extract: Extract) -> DataFrame:
 
 
 def migrate_documents(extract: Extract, purchase_lines: Table, warehouse: Warehouse) -> None:
-    """Append a purchase line for each sound record of the documents that have no stored line yet.
+    """Append a purchase line for each sound record that has none yet.
 
     A document's records for one supplier and date form one purchase order. Order ids go on from the largest
-    stored, in order of sending. The records that this run could not use replace ``migration_rejects``.
+    stored, in order of sending. Records that cannot be used are listed in ``migration_rejects``, and are tried
+    again by the next run, when their supplier or item may be known.
     """
     stored = purchase_lines.read()
-    pending = where_absent(delivered_once(extract["purchase_documents"]), "document_id", stored.select("document_id"))
-    records = written(_resolved(typed_records(pending), extract), "migrated-records")
+    sent = typed_records(delivered_once(extract["purchase_documents"]))
+    pending = sent.join(stored.where(F.col("document_id").isNotNull()), ["document_id", "record_index"], "left_anti")
+    records = written(_resolved(pending, extract), "migrated-records")
     is_ok = F.col("record_status") == "ok"
     warehouse.save("migration_rejects", records.where(~is_ok))
 

@@ -84,10 +84,11 @@ def approx_best_sellers(
             F.count("*").alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty table, where merging no sketches at all would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
         F.sum("lines").alias("total_lines"),
-    ).where(F.col("total_lines") > 0)
+    )
     estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(candidates))
     items = merged.select(F.inline(estimates).alias("stock_item_id", "approx_lines"), "total_lines")
     return items.where(F.col("approx_lines") >= F.col("total_lines") * threshold)

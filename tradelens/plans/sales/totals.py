@@ -25,9 +25,8 @@ _APPLY_ORDER_TOTAL = """
 """
 
 _APPLY_TO_BACKORDERS = """
-    SELECT orders.order_id, orders.backorder_order_id, total.order_total AS backorder_total
-    FROM {orders} AS orders LEFT JOIN LATERAL order_total(orders.backorder_order_id) AS total
-    WHERE orders.backorder_order_id IS NOT NULL
+    SELECT backorders.backorder_order_id, total.order_total AS backorder_total
+    FROM {backorders} AS backorders LEFT JOIN LATERAL order_total(backorders.backorder_order_id) AS total
 """
 
 
@@ -57,7 +56,9 @@ def backorder_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order that has a backorder, with the value of that backorder, or null if it is missing or empty."""
     extract = Extract(spark, source_dir)
     define_order_total(extract)
-    return spark.sql(_APPLY_TO_BACKORDERS, orders=extract["sales_orders"])
+    orders = extract["sales_orders"].select("order_id", "backorder_order_id").dropna()
+    values = spark.sql(_APPLY_TO_BACKORDERS, backorders=orders.select("backorder_order_id").distinct())
+    return skew_join(orders, values, "backorder_order_id")
 
 
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:

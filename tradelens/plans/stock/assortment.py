@@ -26,7 +26,8 @@ def slow_to_restock_items(spark: SparkSession, source_dir: str, *, min_lead_days
 
 def shelf_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's label text: its brand and size, where it has them, around its name."""
-    label = concat_present(F.concat("brand", F.lit(" ")), F.rtrim("stock_item_name"), F.concat(F.lit(", "), "item_size"))
+    brand, size = F.concat("brand", F.lit(" ")), F.concat(F.lit(", "), "item_size")
+    label = concat_present(brand, F.rtrim("stock_item_name"), size)
     return Extract(spark, source_dir)["stock_items"].select("stock_item_id", label.alias("label"))
 
 

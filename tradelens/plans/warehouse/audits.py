@@ -106,8 +106,8 @@ def source_link_audit(spark: SparkSession, source_dir: str, warehouse_dir: str |
     values = reduce(DataFrame.union, [_link_values(extract, table) for table in _REFERRING_TABLES])
     targets = reduce(DataFrame.union, [_target_ids(extract, table) for table in _TARGET_TABLES])
     counted = values.groupBy("link_name", "target", "orphan_id").agg(F.count("*").alias("row_count"))
-    unmatched = counted.join(targets, ["target", "orphan_id"], "left_anti")
-    orphans = Warehouse(spark, warehouse_dir).save("orphan_ids", unmatched.select("link_name", "orphan_id", "row_count"))
+    unmatched = counted.join(targets, ["target", "orphan_id"], "left_anti").drop("target")
+    orphans = Warehouse(spark, warehouse_dir).save("orphan_ids", unmatched)
 
     sizes = reduce(DataFrame.union, [_link_sizes(extract, table) for table in _REFERRING_TABLES])
     per_link = orphans.read().groupBy("link_name")
