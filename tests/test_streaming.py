@@ -152,10 +152,11 @@ def test_a_late_old_version_neither_overwrites_nor_deletes_a_city(spark, inbox,
     assert bag(table.select("city_id", "city_name")) == bag([(1, "newest"), (2, "renamed")])
 
 
-def test_a_replay_comes_in_several_batches(spark, odd_dir, warehouse):
+def test_a_replay_comes_in_several_batches_and_only_once(spark, odd_dir, warehouse):
     extract, sizes = Extract(spark, odd_dir), []
-    stream = running.replayed(extract, "people")
-    writer = running.each_batch(stream, warehouse, "sizes", lambda batch, _: sizes.append(batch.count()))
-    running.catch_up(spark, writer)
+    for _ in range(2):
+        stream = running.replayed(extract, "people", warehouse)
+        writer = running.each_batch(stream, warehouse, "sizes", lambda batch, _: sizes.append(batch.count()))
+        running.catch_up(spark, writer)
     assert len(sizes) == running.REPLAY_BATCHES
     assert sum(sizes) == extract["people"].count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import sum_or_zero
 from tradelens.functions.columns import ColumnOrName
-from tradelens.operators.joins import skew_join, where_absent, where_in
+from tradelens.operators.joins import skew_join, where_absent, where_in, within_range_of
 from tradelens.operators.numbering import number_rows
 from tradelens.sources.scratch import checkpointed, written
 from tradelens.sources.warehouse import Table
@@ -37,7 +37,7 @@ class KeyCheck:
 
 def check_keys(table: Table, batch: DataFrame, key: str) -> KeyCheck:
     """Count the batch's null, repeated and already stored keys."""
-    stored = table.read().select(key, F.lit(True).alias("_stored"))
+    stored = within_range_of(table.read(), batch, key).select(key, F.lit(True).alias("_stored"))
     keys = batch.groupBy(key).agg(F.count("*").alias("_rows")).join(stored, key, "left")
     counts = keys.agg(
         sum_or_zero("_rows").alias("batch_rows"),

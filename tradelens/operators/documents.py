@@ -86,25 +86,26 @@ def document_parts(
     Returns the keys, ``part_no``, ``row_count`` and ``document``.
     """
 
-    def parts(entries: DataFrame, *part_keys: str) -> DataFrame:
+    def parts(members: DataFrame, *part_keys: str) -> DataFrame:
+        # The rows are shuffled before they are rendered, because their text is several times their size.
+        entries = members.repartition(*part_keys).select(*part_keys, _entry(order_by, text).alias("_entry"))
         document = layout.join(F.col("_entry")).alias("document")
         return entries.groupBy(*part_keys).agg(F.count("*").alias("row_count"), document)
 
-    def single_parts(entries: DataFrame) -> DataFrame:
+    def single_parts(members: DataFrame) -> DataFrame:
         part_no = F.lit(0).cast("bigint").alias("part_no")
-        return parts(entries, *keys).select(*keys, part_no, "row_count", "document")
+        return parts(members, *keys).select(*keys, part_no, "row_count", "document")
 
-    entries = rows.select(*keys, _entry(order_by, text).alias("_entry"))
     oversized = rows.groupBy(*keys).count().where(F.col("count") > rows_per_part).select(*keys)
     if oversized.isEmpty():
-        return single_parts(entries)
+        return single_parts(rows)
 
     oversized = written(oversized, "oversized-documents")
-    # Equal entries get a fixed serial number, so that even a flood of copies spreads over many tasks.
-    large = skew_join(entries, oversized, keys, "left_semi").withColumn("_copy", F.monotonically_increasing_id())
-    numbered = number_rows(written(large, "oversized-entries"), [*keys, "_entry", "_copy"], "_position", start=0)
+    # Equal rows get a fixed serial number, so that even a flood of copies spreads over many tasks.
+    large = skew_join(rows, oversized, keys, "left_semi").withColumn("_copy", F.monotonically_increasing_id())
+    numbered = number_rows(written(large, "oversized-rows"), [*keys, *order_by, "_copy"], "_position", start=0)
     split = numbered.withColumn("part_no", whole_quotient("_position", F.lit(rows_per_part)) + 1)
-    return single_parts(skew_join(entries, oversized, keys, "left_anti")).union(parts(split, *keys, "part_no"))
+    return single_parts(skew_join(rows, oversized, keys, "left_anti")).union(parts(split, *keys, "part_no"))
 
 
 def whole_documents(parts: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:

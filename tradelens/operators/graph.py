@@ -6,7 +6,7 @@ Spark see how small the remaining work has become.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import skew_join
@@ -15,13 +15,6 @@ from tradelens.sources.scratch import written
 _JUMPS_PER_PASS = 3
 
 
-def _written_with_counts(rows: DataFrame, purpose: str, **conditions: Column) -> tuple[DataFrame, dict]:
-    """Write the rows, counting along the way how many meet each condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return written(rows.observe(observation, *counts), purpose), observation.get
-
-
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each walk by the walk already known from the node where it stands."""
     onward = known.toDF("end", "next_end", "next_hops", "next_done")
@@ -47,10 +40,10 @@ def follow_links(links: DataFrame) -> DataFrame:
         known = reduce(DataFrame.union, finished, walking)
         for _ in range(_JUMPS_PER_PASS):
             walking = _jump(walking, known)
-        walks, counts = _written_with_counts(walking, "walks", ended=F.col("done"), going=~F.col("done"))
+        walks = written(walking, "walks")
         finished.append(walks.where("done"))
         walking = walks.where(~F.col("done"))
-        if not (counts["ended"] and counts["going"]):
+        if walking.isEmpty() or finished[-1].isEmpty():
             break
     return reduce(DataFrame.union, finished, walking).select(
         "node", *[F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")]
@@ -76,8 +69,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between_trees = edges.where(F.col("high") != F.col("low")).select(
             F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")
         )
-        edges, counts = _written_with_counts(between_trees.distinct(), "edges", left=F.lit(True))
-        if not counts["left"]:
+        edges = written(between_trees.distinct(), "edges")
+        if edges.isEmpty():
             break
         roots = follow_links(edges.groupBy("high").agg(F.min("low"))).select("node", "end")
         merges.append(roots)

@@ -28,12 +28,9 @@ def _line_json() -> Column:
 
 
 def _invoice_objects(invoices: DataFrame, line_arrays: DataFrame, *kept: str) -> DataFrame:
-    """The ``invoice_json`` of each invoice that has lines, stored because it is both sized and read."""
-    text = with_nested_json(JSON_ARRAY.render(*invoices.columns), LINES_MEMBER, F.col("document"))
-    objects = invoices.join(line_arrays, "invoice_id").select(
-        "invoice_id", "invoice_date", *kept, text.alias("invoice_json")
-    )
-    return written(objects, "invoice-objects")
+    """The ``invoice_json`` of each invoice that has lines."""
+    text = with_nested_json(JSON_ARRAY.render(*invoices.columns), LINES_MEMBER, F.col("document")).alias("invoice_json")
+    return invoices.join(line_arrays, "invoice_id").select("invoice_id", "invoice_date", *kept, text)
 
 
 def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_part: int = ROWS_PER_PART) -> None:

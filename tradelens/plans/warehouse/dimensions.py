@@ -10,6 +10,7 @@ from tradelens.functions.dates import instant
 from tradelens.functions.text import folded
 from tradelens.operators.changes import next_id
 from tradelens.operators.dimensions import BUSINESS_ID_COLUMNS, Role, all_members, with_keys
+from tradelens.operators.grouping import distinct_folded
 from tradelens.operators.history import BEGINNING_OF_TIME, END_OF_TIME, as_of
 from tradelens.operators.joins import join_any_key
 from tradelens.operators.numbering import number_rows
@@ -28,8 +29,9 @@ def countries_of_manufacture(extract: Extract) -> DataFrame:
 
     There is a row for each spelling in use, so a country named both in full and by its code has two.
     """
-    origins = extract["stock_items"].select(folded(origin()).alias("spelling")).distinct()
-    named = join_any_key(extract["countries"], country_spellings(), origins, "spelling").drop("spelling")
+    origins = distinct_folded(extract["stock_items"].select(origin().alias("origin")))
+    in_use = origins.select(folded("origin").alias("spelling"))
+    named = join_any_key(extract["countries"], country_spellings(), in_use, "spelling").drop("spelling")
     return number_rows(named, [F.lower("country_name"), "country_id"], "country_key")
 
 

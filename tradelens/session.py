@@ -24,3 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")

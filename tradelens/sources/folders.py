@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_FINISHED_MARK = "/_SUCCESS"
+
 
 class Folder:
     """A fully qualified path on a Hadoop file system. It offers no way to delete anything."""
@@ -24,10 +26,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def holds(self, name: str) -> bool:
-        """Whether a file or folder of that name lies inside."""
-        return self._files.exists(self._path.suffix(f"/{name}"))
-
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
@@ -36,6 +34,10 @@ class Folder:
         """Make an empty folder inside, along with any missing parents."""
         self._files.mkdirs(self._path.suffix(f"/{name}"))
 
-    def add_empty_file(self, name: str) -> None:
-        """Make an empty file inside, unless one of that name is there."""
-        self._files.createNewFile(self._path.suffix(f"/{name}"))
+    def is_finished(self) -> bool:
+        """Whether the folder carries the mark of a completed write."""
+        return self._files.exists(self._path.suffix(_FINISHED_MARK))
+
+    def mark_finished(self) -> None:
+        """Set that mark, which Spark itself leaves out under some settings."""
+        self._files.createNewFile(self._path.suffix(_FINISHED_MARK))

@@ -28,7 +28,6 @@ from tradelens.sources.folders import Folder
 from tradelens.sources.literals import conform
 from tradelens.sources.scratch import new_folder
 
-_FINISHED = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -143,7 +142,7 @@ class Table:
 
     def _finished_versions(self) -> list[Folder]:
         versions = [self._folder / name for name in self._version_names()]
-        return [version for version in versions if version.holds(_FINISHED)]
+        return [version for version in versions if version.is_finished()]
 
     def _partitions_in(self, version: Folder) -> dict[str, str]:
         """The locations of a version's partitions, by their ``column=value`` names."""
@@ -165,7 +164,7 @@ class Table:
             version.add_folder(name)
         if rows is not None:
             self._clustered(rows).write.parquet(version.url, mode="append", partitionBy=self.partition_by)
-        version.add_empty_file(_FINISHED)
+        version.mark_finished()
         return version
 
     def _register(self, version: Folder) -> None:

@@ -5,5 +5,6 @@ which the caller sets a trigger before passing it to :func:`tradelens.streaming.
 checkpointed inside the warehouse, so a job restarted on the same warehouse neither loses nor doubles a row.
 No job has a watermark, because business records count however late they come.
 
-The ``stream_*`` functions replay an extract through a job and return the finished table.
+The ``stream_*`` functions replay an extract through a job and return the finished table. Given the
+``warehouse_dir`` of an interrupted call, they go on where it stopped.
 """

@@ -30,8 +30,8 @@ def keep_current_cities(versions: DataFrame, warehouse: Warehouse) -> DataStream
     return each_batch(latest, warehouse, CURRENT_CITIES.name, apply).outputMode("update")
 
 
-def stream_current_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_current_cities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the city versions and return the current cities."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    catch_up(spark, keep_current_cities(replayed(extract, "city_versions"), warehouse))
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    catch_up(spark, keep_current_cities(replayed(extract, "city_versions", warehouse), warehouse))
     return warehouse.open(CURRENT_CITIES).read()

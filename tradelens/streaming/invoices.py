@@ -49,11 +49,11 @@ def keep_delivery_days(
     return each_batch(confirmed.select("customer_id", "days"), warehouse, STATE_DELIVERY_DAYS.name, apply)
 
 
-def stream_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_delivery_days(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay orders and invoices, and return each state's deliveries with their total and mean days."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     states = written(customer_states(extract), "customer-states")
-    orders, invoices = replayed(extract, "sales_orders"), replayed(extract, "invoices")
+    orders, invoices = replayed(extract, "sales_orders", warehouse), replayed(extract, "invoices", warehouse)
     catch_up(spark, keep_delivery_days(orders, invoices, states, warehouse))
     return warehouse.open(STATE_DELIVERY_DAYS).read().drop("last_batch_id")
 
@@ -84,10 +84,10 @@ def keep_multi_invoice_orders(invoices: DataFrame, warehouse: Warehouse) -> Data
     return each_batch(repeated, warehouse, MULTI_INVOICE_ORDERS.name, apply).outputMode("update")
 
 
-def stream_multi_invoice_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_multi_invoice_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the invoices and return the orders that have several, each with the number of alerts it raised."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    catch_up(spark, keep_multi_invoice_orders(replayed(extract, "invoices"), warehouse))
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    catch_up(spark, keep_multi_invoice_orders(replayed(extract, "invoices", warehouse), warehouse))
     alerts = warehouse.open(MULTI_INVOICE_ALERTS).read().groupBy("order_id").agg(F.count("*").alias("alert_count"))
     orders = warehouse.open(MULTI_INVOICE_ORDERS).read().drop("invoice_year")
     return orders.join(alerts, "order_id", "left").fillna(0, ["alert_count"])

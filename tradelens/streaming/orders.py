@@ -48,10 +48,10 @@ def keep_order_totals(lines: DataFrame, orders: DataFrame, warehouse: Warehouse)
     return each_batch(lines.select("order_id", "quantity", "unit_price"), warehouse, LIVE_ORDER_TOTALS.name, apply)
 
 
-def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the order lines and return each order's line count and total."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    catch_up(spark, keep_order_totals(replayed(extract, "order_lines"), extract["sales_orders"], warehouse))
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    catch_up(spark, keep_order_totals(replayed(extract, "order_lines", warehouse), extract["sales_orders"], warehouse))
     return warehouse.open(LIVE_ORDER_TOTALS).read().drop("last_batch_id", "order_month")
 
 
@@ -68,10 +68,10 @@ def append_order_facts(
     return each_batch(lines.drop("description", "package_type_name"), warehouse, LIVE_ORDER_FACT.name, apply)
 
 
-def stream_order_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_fact_append(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the order lines and return the fact table that they fill."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    lines = replayed(extract, "order_lines")
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    lines = replayed(extract, "order_lines", warehouse)
     catch_up(spark, append_order_facts(lines, extract["sales_orders"], extract["dimension_keys"], warehouse))
     return warehouse.open(LIVE_ORDER_FACT).read().drop("batch_id")
 
@@ -97,8 +97,10 @@ def keep_upcoming_order_counts(orders: DataFrame, warehouse: Warehouse, days: in
     return each_batch(needed, warehouse, UPCOMING_ORDER_COUNTS.name, apply)
 
 
-def stream_next_week_order_counts(spark: SparkSession, source_dir: str, *, days: int = 7) -> DataFrame:
+def stream_next_week_order_counts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, days: int = 7
+) -> DataFrame:
     """Replay the sales orders and return, for every date, the counts of the orders in the following days."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    catch_up(spark, keep_upcoming_order_counts(replayed(extract, "sales_orders"), warehouse, days))
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    catch_up(spark, keep_upcoming_order_counts(replayed(extract, "sales_orders", warehouse), warehouse, days))
     return warehouse.open(UPCOMING_ORDER_COUNTS).read().drop("last_batch_id")

@@ -48,8 +48,8 @@ def append_purchase_records(documents: DataFrame, warehouse: Warehouse) -> DataS
     return each_batch(rows.drop("record", "members"), warehouse, ARRIVED_RECORDS.name, apply)
 
 
-def stream_purchase_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_purchase_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the purchase documents and return their records."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark)
-    catch_up(spark, append_purchase_records(replayed(extract, "purchase_documents"), warehouse))
+    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    catch_up(spark, append_purchase_records(replayed(extract, "purchase_documents", warehouse), warehouse))
     return warehouse.open(ARRIVED_RECORDS).read().drop("batch_id")

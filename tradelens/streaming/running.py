@@ -7,14 +7,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tradelens.session import is_local
 from tradelens.sources.extract import Extract
 from tradelens.sources.schemas import SOURCE_SCHEMAS
-from tradelens.sources.scratch import new_folder
 from tradelens.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -23,17 +22,19 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int)
     return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replayed(extract: Extract, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An extracted table as a stream of about that many batches.
+def replayed(extract: Extract, table: str, warehouse: Warehouse) -> DataFrame:
+    """An extracted table as a stream of a few batches.
 
-    A batch is made of whole files. A table with enough files is read where it lies; any other is first dealt
-    out over new files in the scratch space.
+    A batch is made of whole files. A table with enough files is read where it lies. Any other is first cut
+    into more files inside the warehouse, once, so that a restarted job finds the same files again.
     """
-    folder, files = extract.path(table), len(extract[table].inputFiles())
-    if files < max(batches, 2):
-        folder, files = new_folder(extract.spark, "replay"), batches
-        extract[table].repartition(batches).write.parquet(folder)
-    return arrivals(extract.spark, folder, table, math.ceil(files / batches))
+    rows, copy = extract[table], warehouse.folder / "replayed" / table
+    if len(rows.inputFiles()) < REPLAY_BATCHES and not copy.is_finished():
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(copy.url, "append")
+        copy.mark_finished()
+    folder = copy.url if copy.is_finished() else extract.path(table)
+    files = extract.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return arrivals(extract.spark, folder, table, math.ceil(len(files) / REPLAY_BATCHES))
 
 
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -60,15 +61,24 @@ def each_batch(
     )
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State never expires here, so it belongs in RocksDB. One machine needs no more state stores than cores."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job. Its state never expires, so it goes to RocksDB instead of the heap unless the session chose."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Start a job, with suitable settings for its state wherever the session has none of its own."""
+    defaults = _state_defaults(spark)
     try:
+        for name, value in defaults.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in defaults:
+            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
