@@ -45,9 +45,9 @@ def test_oversized_documents_are_built_in_bounded_parts_with_the_same_text(spark
     chance = random.Random(8)
     items = [(chance.choice([1, 1, 1, 2, n]), chance.choice([None, "🧩", "]", "copy", "copy"])) for n in range(3, 200)]
     rows = spark.createDataFrame(items, "key int, x string")
-    parts = document_parts(rows, ["key"], ["x"], layout.render("x"), layout, rows_per_part=10)
+    parts = document_parts(rows, ["key"], ["x"], layout.render(rows, "x"), layout, rows_per_part=10)
     assert max(row.row_count for row in parts.collect()) == 10
-    in_one_piece = documents(rows.repartition(3), ["key"], ["x"], layout.render("x"), layout)
+    in_one_piece = documents(rows.repartition(3), ["key"], ["x"], layout.render(rows, "x"), layout)
     assert bag(whole_documents(parts, ["key"], layout)) == bag(in_one_piece)
 
 

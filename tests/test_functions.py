@@ -90,14 +90,15 @@ def test_dates_must_exist_and_be_written_in_full(apply):
     assert apply(validation.to_date(F.col("x")), ["2016-02-29", *unfit]) == [date(2016, 2, 29)] + [None] * len(unfit)
 
 
-def test_xml_row_omits_nulls_and_parses_back(apply):
+def test_xml_row_omits_nulls_and_parses_back(spark):
     awkward = "a<b>&amp; \"q\" 'é' 🧩"
-    written, empty, absent = apply(xml.row({"T-Shirt size": F.col("x")}), [awkward, "", None])
+    rows = literal_rows(spark, [(awkward,), ("",), (None,)], "`T-Shirt size` string")
+    written, empty, absent = values(rows.select(xml.row(rows.schema)))
     assert ElementTree.fromstring(written).findtext("T-Shirtsize") == awkward
-    assert "a&lt;b&gt;&amp;amp; \"q\"" in written
+    assert 'a&lt;b&gt;&amp;amp; "q"' in written
     assert (empty, absent) == ("<row><T-Shirtsize></T-Shirtsize></row>", "<row></row>")
 
 
 def test_xml_refuses_a_name_that_is_no_tag(spark):
     with pytest.raises(ValueError, match="cannot name"):
-        xml.row({"1<2": F.lit(1)})
+        xml.element("1<2", F.lit("text"))

@@ -117,9 +117,10 @@ def test_a_retention_delete_that_stops_between_the_tables_can_be_repeated(extrac
 
 def test_merging_city_changes_again_changes_nothing(spark, odd_dir, warehouse):
     city_change_merge(spark, odd_dir, warehouse.folder.url)
-    snapshot = warehouse.save("merged_cities", stored(warehouse, "city_snapshot"))
-    apply_city_changes(snapshot, stored(warehouse, "city_changes"))
-    assert bag(snapshot.read()) == bag(stored(warehouse, "city_snapshot"))
+    snapshot, changes = map(after_restart(warehouse).saved, ("city_snapshot", "city_changes"))
+    merged = bag(snapshot.read())
+    apply_city_changes(snapshot, changes.read())
+    assert bag(snapshot.read()) == merged
 
 
 def test_the_audit_accounts_for_exactly_what_the_load_does(spark, odd_dir, warehouse):

@@ -1,11 +1,13 @@
 """Every job returns what its SQL statement says, column for column and row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.extracts import query
 from tests.helpers import NO_BROADCAST, bag, configured, expected, physical_plan
 from tradelens.jobs import all_jobs
-from tradelens.plans import common
+from tradelens.operators import joins
 from tradelens.statements import statement_for
 
 JOBS = all_jobs()
@@ -21,21 +23,44 @@ SPARK_TYPES = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir):
+    """Starts the selected jobs side by side, since on so few rows a single one leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark.newSession(), odd_dir)
+        return result.dtypes, bag(result), physical_plan(result)
+
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, odd_dir, name):
+def test_job_agrees_with_its_statement(runs, odd_dir, name):
     columns, rows = query(odd_dir, statement_for(JOBS[name]))
-    result = JOBS[name](spark, odd_dir)
+    found_columns, found_rows, plan = runs[name].result()
     assert rows, "the extract should give every job something to return"
-    assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind.lower())) for column, kind in columns]
-    assert bag(result) == bag(rows)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+    assert found_columns == [(column, SPARK_TYPES.get(kind, kind.lower())) for column, kind in columns]
+    assert found_rows == bag(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize(
-    "name", ["sold_by_item", "items_not_sold_in_states", "delivery_details", "top_item_per_city", "next_week_orders"]
+    "name",
+    [
+        "sold_by_item",
+        "items_not_sold_in_states",
+        "delivery_details",
+        "top_item_per_city",
+        "next_week_orders",
+        "group_by_year_overall_pivot",
+        "order_batch_rejection",
+    ],
 )
 def test_plan_for_large_inputs_gives_the_same_rows(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(common, "NARROWING_BYTES", 0)
+    monkeypatch.setattr(joins, "NARROWING_BYTES", 0)
     folder = str(data_dir / "sf0.01")
     with configured(spark, NO_BROADCAST):
         assert bag(JOBS[name](spark, folder)) == expected(JOBS[name], folder)

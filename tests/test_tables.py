@@ -89,13 +89,18 @@ def test_delete_keeps_rows_whose_condition_is_unknown(spark, filled, definition)
     assert bag(spark.sql(f"SELECT * FROM {table.name}")) == bag([THREE[1]])
 
 
-def test_added_columns_read_null_in_old_rows(filled, things):
-    table = filled(PLAIN)
-    table.add_columns("size int")
+def test_added_columns_survive_a_restart_and_read_null_in_old_rows(warehouse, things):
+    warehouse.save("things", things(*THREE)).add_columns("size int")
+    table = after_restart(warehouse).saved("things")
     table.append(things((4, "d", FRIDAY)).withColumn("size", F.lit("12")))
     assert bag(table.read().select("id", "size")) == bag([(1, None), (2, None), (3, None), (4, 12)])
 
 
+def test_a_table_that_was_never_saved_is_reported(warehouse):
+    with pytest.raises(LookupError, match="no table things"):
+        warehouse.saved("things")
+
+
 @pytest.mark.parametrize(
     ("ids", "check"),
     [([4, 1], KeyCheck(2, 0, 0, 1)), ([4, 5, 5, 5], KeyCheck(4, 0, 1, 0)), ([4, None, None], KeyCheck(3, 2, 0, 0))],
@@ -127,5 +132,6 @@ def test_identities_go_on_after_a_restart(warehouse, things):
 
 
 def test_a_warehouse_folder_may_have_an_awkward_name(spark, things, tmp_path):
-    table = Warehouse(spark, str(tmp_path / "Zoë's store")).save("things", things(*THREE), partition_by="day")
+    table = Warehouse(spark, str(tmp_path / "Zoë's store")).create(BY_DAY)
+    table.refresh(things(*THREE))
     assert sorted(values(table.read())) == [1, 2, 3]

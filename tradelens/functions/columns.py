@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column or table name as SQL needs it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` a single time however many branches of ``use`` mention it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import ColumnOrName, as_column
+from tradelens.functions.columns import ColumnOrName, as_column, quoted
 
 
 def in_years(day: ColumnOrName, first: int, last: int | None = None) -> Column:
@@ -20,7 +20,7 @@ def in_years(day: ColumnOrName, first: int, last: int | None = None) -> Column:
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a date is one of the given days. Unlike ``isin``, this is quick to build for thousands of them."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+    return F.expr(f"{quoted(column)} IN ({literals})") if days else F.lit(False)
 
 
 def instant(moment: date | datetime) -> Column:

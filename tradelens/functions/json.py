@@ -138,7 +138,7 @@ def as_text(node: Column) -> Column:
 def _path_steps(path: str) -> list[str | int]:
     if not re.fullmatch(rf"\$(?:{_PATH_STEP})*", path):
         raise ValueError(f'{path!r} is not a JSON path such as $.name[0]."other name"')
-    return [int(index) if index else name or quoted for name, quoted, index in re.findall(_PATH_STEP, path)]
+    return [int(index) if index else plain or quoted for plain, quoted, index in re.findall(_PATH_STEP, path)]
 
 
 def _child(step: str | int, node: Column) -> Column:

@@ -4,11 +4,13 @@ Spark's ``to_xml`` leaves ``>`` unescaped and adds line breaks, so the text is p
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
+from tradelens.functions.columns import quoted
 from tradelens.functions.text import concat_present
 
 # The characters that element text must escape. The ampersand comes first so that no entity is escaped twice.
@@ -30,7 +32,11 @@ def element(name: str, content: Column) -> Column:
     return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>"))
 
 
-def row(fields: Mapping[str, Column]) -> Column:
-    """A ``<row>`` element with a child for each field that is not null."""
-    children = [element(name, escaped(value.cast("string"))) for name, value in fields.items()]
-    return element("row", concat_present(*children))
+def _content(column: StructField) -> Column:
+    value = F.col(quoted(column.name)).cast("string")
+    return value if isinstance(column.dataType, NumericType) else escaped(value)
+
+
+def row(columns: Iterable[StructField]) -> Column:
+    """A ``<row>`` element with a child for each of the columns that is not null."""
+    return element("row", concat_present(*[element(column.name, _content(column)) for column in columns]))

@@ -37,7 +37,7 @@ class KeyCheck:
 
 def check_keys(table: Table, batch: DataFrame, key: str) -> KeyCheck:
     """Count the batch's null, repeated and already stored keys."""
-    stored = within_range_of(table.read(), batch, key).select(key, F.lit(True).alias("_stored"))
+    stored = within_range_of(table.read(), table.size(), batch, key).select(key, F.lit(True).alias("_stored"))
     keys = batch.groupBy(key).agg(F.count("*").alias("_rows")).join(stored, key, "left")
     counts = keys.agg(
         sum_or_zero("_rows").alias("batch_rows"),

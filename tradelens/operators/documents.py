@@ -6,15 +6,16 @@ parts with rising positive numbers, sorted and rendered in parallel, which :func
 readers that need one text.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tradelens.functions import json, xml
 from tradelens.functions.amounts import whole_quotient
-from tradelens.functions.columns import ColumnOrName, as_column
+from tradelens.functions.columns import ColumnOrName, as_column, quoted
 from tradelens.operators.joins import skew_join
 from tradelens.operators.numbering import number_rows
 from tradelens.sources.scratch import written
@@ -29,14 +30,14 @@ JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'
 class Layout:
     """How one row is written, and what goes around and between the rows of a document."""
 
-    render_fields: Callable[[Mapping[str, Column]], Column]
+    render_columns: Callable[[Iterable[StructField]], Column]
     opener: str = ""
     separator: str = ""
     closer: str = ""
 
-    def render(self, *columns: str) -> Column:
-        """One row's text, made of the named columns. Nulls are left out."""
-        return self.render_fields({name: F.col(f"`{name}`") for name in columns})
+    def render(self, rows: DataFrame, *names: str) -> Column:
+        """One row's text, made of the named columns or else of all. Nulls are left out."""
+        return self.render_columns([rows.schema[name] for name in names or rows.columns])
 
     def join(self, entry: Column) -> Column:
         """Aggregate: the document of a bounded group of entries, which are structs that end in ``text``."""
@@ -49,8 +50,8 @@ class Layout:
         return F.substr(document, F.lit(len(self.opener) + 1), length)
 
 
-def _json_object(fields: Mapping[str, Column]) -> Column:
-    return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), JSON_OPTIONS)
+def _json_object(columns: Iterable[StructField]) -> Column:
+    return F.to_json(F.struct(*[quoted(column.name) for column in columns]), JSON_OPTIONS)
 
 
 JSON_ARRAY = Layout(_json_object, "[", ",", "]")
@@ -70,7 +71,7 @@ def _entry(order_by: Sequence[ColumnOrName], text: Column) -> Column:
 
 def summary_document(rows: DataFrame, order_by: Sequence[ColumnOrName], layout: Layout) -> DataFrame:
     """One ``document`` with all columns of a summary whose number of rows does not grow with the data."""
-    return rows.agg(layout.join(_entry(order_by, layout.render(*rows.columns))).alias("document"))
+    return rows.agg(layout.join(_entry(order_by, layout.render(rows))).alias("document"))
 
 
 def document_parts(

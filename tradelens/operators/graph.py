@@ -22,7 +22,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
         "node",
         F.coalesce("next_end", "end").alias("end"),
         (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-        F.coalesce("next_done", F.lit(True)).alias("done"),
+        (F.col("done") | F.coalesce("next_done", F.lit(True))).alias("done"),
     )
 
 

@@ -5,11 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import ColumnOrName
+from tradelens.functions.columns import ColumnOrName, quoted
+
+# A table smaller than this is joined faster than a range of keys for it can be looked up.
+NARROWING_BYTES = 256 * 1024**2
 
 _ROUTE = "_route"
 
 
+def _as_compared(left: DataFrame, right: DataFrame, key: str) -> str:
+    """SQL for a key in the type in which a join compares it. An int and an equal bigint hash differently."""
+    if left.schema[key].dataType == right.schema[key].dataType:
+        return quoted(key)
+    ((_, common_type),) = left.select(key).union(right.select(key)).dtypes
+    return f"CAST({quoted(key)} AS {common_type})"
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on a few keys to a lookup, in a form whose hot keys Spark can split.
 
@@ -19,11 +30,10 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     conditions hold. A small lookup is still broadcast. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # A number hashes differently as an int and as a bigint, so both sides hash the type they are compared in.
-    common_types = rows.select(*keys).union(lookup.select(*keys)).schema
-    route = F.hash(*[F.col(key.name).cast(key.dataType) for key in common_types])
+    route = F.expr(f"hash({', '.join(_as_compared(rows, lookup, key) for key in keys)})")
     joined = rows.withColumn(_ROUTE, route).join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.drop(_ROUTE).columns]))
+    columns = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr(*[quoted(name) for name in columns if name != _ROUTE])
 
 
 def where_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -36,8 +46,10 @@ def where_absent(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return skew_join(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
-def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest key of ``other``; no others can join it."""
+def within_range_of(rows: DataFrame, size_in_bytes: int, other: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, cut a large table to the rows between the least and the greatest key of ``other``."""
+    if size_in_bytes <= NARROWING_BYTES:
+        return rows
     least, greatest = (other.agg(bound(key)).scalar() for bound in (F.min, F.max))
     return rows.where(F.col(key).between(least, greatest))
 

@@ -10,9 +10,6 @@ from tradelens.operators.history import current
 from tradelens.operators.joins import skew_join, within_range_of
 from tradelens.sources.extract import Extract
 
-# A table smaller than this is joined faster than a range of ids for it can be looked up.
-NARROWING_BYTES = 256 * 1024**2
-
 _TOTAL_COLUMNS = ("order_id", "order_date", "order_total", "customer_id")
 
 
@@ -44,8 +41,7 @@ def narrowed(extract: Extract, table: str, chosen: DataFrame, key: str) -> DataF
     Lines carry no date, so a report on one day or year would shuffle those of all years. But ids are issued in
     order of entry, and a period's range of ids leaves out nearly all the others before the shuffle.
     """
-    rows = extract[table]
-    return within_range_of(rows, chosen, key) if extract.size(table) > NARROWING_BYTES else rows
+    return within_range_of(extract[table], extract.size(table), chosen, key)
 
 
 def sold_lines(extract: Extract, orders_where: Column | None = None) -> DataFrame:
@@ -109,10 +105,11 @@ def totals_of(extract: Extract, orders: DataFrame) -> DataFrame:
     return totals.select(*_TOTAL_COLUMNS)
 
 
-def deliveries(invoices: DataFrame, orders: DataFrame) -> DataFrame:
+def deliveries(extract: Extract) -> DataFrame:
     """The invoices that have a sales order, with its dates and the ``days`` from order to confirmed delivery.
 
     ``customer_id`` is the company billed, which need not be the one that ordered.
     """
-    matched = invoices.join(orders.select("order_id", "order_date", "expected_delivery_date"), "order_id")
+    orders = extract["sales_orders"].select("order_id", "order_date", "expected_delivery_date")
+    matched = extract["invoices"].join(orders, "order_id")
     return matched.withColumn("days", days_between("order_date", "confirmed_delivery_time"))

@@ -24,7 +24,7 @@ def _deliveries_with_features(extract: Extract) -> DataFrame:
         "promised_days": days_between("order_date", "expected_delivery_date").cast("double"),
         "state": F.coalesce(F.col("state_province_id").cast("string"), F.lit("unknown")),
     }
-    matched = deliveries(extract["invoices"], extract["sales_orders"])
+    matched = deliveries(extract)
     return matched.join(located, "customer_id", "left").withColumns(features)
 
 
@@ -35,7 +35,7 @@ def _pipeline() -> Pipeline:
             StringIndexer(inputCol="state", outputCol="state_no", handleInvalid="keep"),
             OneHotEncoder(inputCol="state_no", outputCol="state_flags"),
             VectorAssembler(inputCols=["promised_days", "state_flags"], outputCol="features"),
-            LinearRegression(labelCol="days", solver="normal", regParam=0.01),
+            LinearRegression(labelCol="days", regParam=0.01),
         ]
     )
 

@@ -2,12 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tradelens.operators.changes import next_id
-from tradelens.operators.documents import JSON_ARRAY, ROWS_PER_PART, document_parts, documents, with_nested_json
+from tradelens.operators.documents import (
+    JSON_ARRAY,
+    ROWS_PER_PART,
+    document_parts,
+    documents,
+    whole_documents,
+    with_nested_json,
+)
 from tradelens.operators.numbering import number_rows
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
@@ -23,13 +30,14 @@ INVOICE_ARCHIVE = TableDefinition(
 )
 
 
-def _line_json() -> Column:
-    return JSON_ARRAY.render(*StructType.fromDDL(SOURCE_SCHEMAS["invoice_lines"]).names)
+def _line_arrays(lines: DataFrame, rows_per_part: int) -> DataFrame:
+    text = JSON_ARRAY.render(lines, *StructType.fromDDL(SOURCE_SCHEMAS["invoice_lines"]).names)
+    return document_parts(lines, ["invoice_id"], ["invoice_line_id"], text, JSON_ARRAY, rows_per_part)
 
 
 def _invoice_objects(invoices: DataFrame, line_arrays: DataFrame, *kept: str) -> DataFrame:
     """The ``invoice_json`` of each invoice that has lines."""
-    text = with_nested_json(JSON_ARRAY.render(*invoices.columns), LINES_MEMBER, F.col("document")).alias("invoice_json")
+    text = with_nested_json(JSON_ARRAY.render(invoices), LINES_MEMBER, F.col("document")).alias("invoice_json")
     return invoices.join(line_arrays, "invoice_id").select("invoice_id", "invoice_date", *kept, text)
 
 
@@ -46,7 +54,7 @@ def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_par
     invoices = invoices.join(F.broadcast(days), "invoice_date", "left_semi").select(*invoices.columns)
     lines = written(extract["invoice_lines"].join(invoices, "invoice_id", "left_semi"), "archived-lines")
 
-    line_arrays = documents(lines, ["invoice_id"], ["invoice_line_id"], _line_json(), JSON_ARRAY, rows_per_part)
+    line_arrays = whole_documents(_line_arrays(lines, rows_per_part), ["invoice_id"], JSON_ARRAY)
     objects = _invoice_objects(invoices, line_arrays)
     daily = documents(objects, ["invoice_date"], ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
     rows = days.join(daily, "invoice_date", "left")
@@ -91,9 +99,8 @@ def write_archive_files(extract: Extract, folder: str, rows_per_part: int = ROWS
     A day with more than ``rows_per_part`` invoices goes on in further lines, and an invoice with more lines
     than that is repeated with each share of them, so no task ever holds a whole large day or invoice.
     """
-    lines = extract["invoice_lines"]
-    shares = document_parts(lines, ["invoice_id"], ["invoice_line_id"], _line_json(), JSON_ARRAY, rows_per_part)
-    objects = _invoice_objects(extract["invoices"], shares.withColumnRenamed("part_no", "share"), "share")
+    shares = _line_arrays(extract["invoice_lines"], rows_per_part).withColumnRenamed("part_no", "share")
+    objects = _invoice_objects(extract["invoices"], shares, "share")
     keys = ["invoice_date", "share"]
     parts = document_parts(objects, keys, ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
     parts.select("document").write.text(folder)

@@ -16,7 +16,7 @@ PERCENTILES = (50, 90, 99)
 
 
 def _state_deliveries(extract: Extract) -> DataFrame:
-    return deliveries(extract["invoices"], extract["sales_orders"]).join(customer_states(extract), "customer_id")
+    return deliveries(extract).join(customer_states(extract), "customer_id")
 
 
 def _average_days() -> Column:

@@ -14,21 +14,21 @@ _LINE_FIELDS = ["stock_item_id", "ordered_outers", "description"]
 def supplier_price_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each supplier to confirm, a JSON array of its items with the prices that the catalogue holds."""
     items = Extract(spark, source_dir)["stock_items"]
-    text = JSON_ARRAY.render("stock_item_id", "barcode", "unit_price", "recommended_retail_price")
+    text = JSON_ARRAY.render(items, "stock_item_id", "barcode", "unit_price", "recommended_retail_price")
     return documents(items, ["supplier_id"], ["stock_item_id"], text, JSON_ARRAY)
 
 
 def purchase_orders_as_xml(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchase order's lines as XML rows."""
     lines = Extract(spark, source_dir)["purchase_order_lines"]
-    return documents(lines, _ORDER_KEYS, _LINE_FIELDS, XML_ROWS.render(*_LINE_FIELDS), XML_ROWS)
+    return documents(lines, _ORDER_KEYS, _LINE_FIELDS, XML_ROWS.render(lines, *_LINE_FIELDS), XML_ROWS)
 
 
 def supplier_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier and month, a JSON array of the purchase orders, each with its ``lines`` nested."""
     lines = Extract(spark, source_dir)["purchase_order_lines"]
     fields = ["stock_item_id", "ordered_outers"]
-    orders = documents(lines, _ORDER_KEYS, fields, JSON_ARRAY.render(*fields), JSON_ARRAY)
+    orders = documents(lines, _ORDER_KEYS, fields, JSON_ARRAY.render(lines, *fields), JSON_ARRAY)
     dated = orders.withColumn("month_start", month_start("order_date"))
-    text = with_nested_json(JSON_ARRAY.render("purchase_order_id", "order_date"), "lines", F.col("document"))
+    text = with_nested_json(JSON_ARRAY.render(dated, "purchase_order_id", "order_date"), "lines", F.col("document"))
     return documents(dated, ["supplier_id", "month_start"], ["order_date", "purchase_order_id"], text, JSON_ARRAY)

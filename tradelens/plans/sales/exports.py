@@ -28,7 +28,7 @@ def _exported_documents(
     export_dir: str | None,
 ) -> DataFrame:
     """Write the documents, oversized ones in parts, and read them back whole."""
-    parts = document_parts(rows, keys, order_by, layout.render(*fields), layout)
+    parts = document_parts(rows, keys, order_by, layout.render(rows, *fields), layout)
     return whole_documents(_exported(parts, export_dir), keys, layout)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.columns import quoted
 from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, Layout, summary_document
 from tradelens.operators.grouping import pivot_sum
 from tradelens.operators.joins import repeat_for_each
@@ -67,7 +68,7 @@ def _groups_across(units: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _export(pivot: DataFrame, groups: Sequence[str], layout: Layout) -> DataFrame:
     """A year-by-group pivot as one document under the groups' own names, a year's row of zeros last."""
     labelled = pivot.toDF("years", *groups)
-    is_all_zeros = F.forall(F.array(*[F.col(f"`{group}`") for group in groups]), lambda cell: cell.eqNullSafe(0))
+    is_all_zeros = F.forall(F.array(*map(quoted, groups)), lambda cell: cell.eqNullSafe(0))
     return summary_document(labelled, ["years", is_all_zeros], layout)
 
 

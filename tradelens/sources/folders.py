@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 _FINISHED_MARK = "/_SUCCESS"
@@ -11,14 +13,19 @@ class Folder:
     """A fully qualified path on a Hadoop file system. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
-        self.url: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.url}/{name}")
+        inner = copy(self)
+        inner._path = self._path.suffix(f"/{name}")
+        return inner
+
+    @property
+    def url(self) -> str:
+        """The path with its scheme, which means the same to every session and executor."""
+        return self._path.toString()
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if the folder is not there."""

@@ -4,7 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from tradelens.functions.columns import quoted
 
 
 def _as_struct(schema: str | StructType) -> StructType:
@@ -14,16 +16,14 @@ def _as_struct(schema: str | StructType) -> StructType:
 def conform(rows: DataFrame, schema: str | StructType, *, by_position: bool = False) -> DataFrame:
     """The schema's columns in its order and cast to its types, matched by name or by position."""
     schema = _as_struct(schema)
-    if by_position:
-        rows = rows.toDF(*schema.names)
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    sources = rows.toDF(*schema.names) if by_position else rows
+    return sources.selectExpr(
+        *[f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema]
+    )
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few constant rows, built as expressions so that no Python worker has to start for them."""
-    schema = _as_struct(schema)
-    structs = [
-        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, schema, strict=True)])
-        for row in rows
-    ]
-    return spark.tvf.inline(F.array(*structs).cast(f"array<{schema.simpleString()}>"))
+    row_type = _as_struct(schema).toNullable()
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.tvf.inline(F.array(*structs).cast(ArrayType(row_type)))

@@ -24,6 +24,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradelens.functions.columns import quoted
 from tradelens.sources.folders import Folder
 from tradelens.sources.literals import conform
 from tradelens.sources.scratch import new_folder
@@ -44,6 +45,20 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(name: str) -> str:
+    column, value = name.split("=", 1)
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _sql_string(value)})"
+
+
+def _version_names(table_folder: Folder) -> list[str]:
+    return [name for name in table_folder.names() if re.fullmatch(r"v\d{8}", name)]
+
+
+def _finished_versions(table_folder: Folder) -> list[Folder]:
+    versions = [table_folder / name for name in _version_names(table_folder)]
+    return [version for version in versions if version.is_finished()]
+
+
 class Warehouse:
     """A folder of tables and the catalog database that lists them.
 
@@ -55,7 +70,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, folder or new_folder(spark, "warehouse"))
         self.database = database or f"tradelens_{hashlib.sha256(self.folder.url.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(self.folder.url)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_sql_string(self.folder.url)}")
 
     def open(self, definition: TableDefinition) -> Table:
         """The table as earlier runs left it, or a new empty one."""
@@ -69,19 +84,27 @@ class Warehouse:
         table.recreate()
         return table
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+    def save(self, name: str, rows: DataFrame) -> Table:
         """Drop the table if it exists and create it from the rows, with their columns and types."""
-        table = Table(self, TableDefinition(name, rows.schema.toNullable().toDDL(), partition_by))
+        table = Table(self, TableDefinition(name, rows.schema.toNullable().toDDL()))
         table.recreate(rows)
         return table
 
+    def saved(self, name: str) -> Table:
+        """A table that an earlier run made with :meth:`save`, with the columns that its files hold."""
+        versions = _finished_versions(self.folder / name)
+        if not versions:
+            raise LookupError(f"There is no table {name} in {self.folder.url}")
+        schema = self.spark.read.parquet(versions[-1].url, mergeSchema=True).schema
+        return self.open(TableDefinition(name, schema.toDDL()))
+
 
 class Table:
     """One stored table. Get it from a :class:`Warehouse`; SQL can query it under :attr:`name`."""
 
     def __init__(self, warehouse: Warehouse, definition: TableDefinition) -> None:
         self.spark = warehouse.spark
-        self.name = f"`{warehouse.database}`.`{definition.name}`"
+        self.name = f"{quoted(warehouse.database)}.{quoted(definition.name)}"
         self.partition_by = definition.partition_by
         self._columns = definition.columns
         self._folder = warehouse.folder / definition.name
@@ -96,6 +119,10 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def size(self) -> int:
+        """The bytes that the table's folders take up, superseded ones included."""
+        return self._folder.size()
+
     def append(self, rows: DataFrame, *, by_position: bool = False) -> None:
         """Add rows, cast to the table's types. If the write fails, none of them is added."""
         self._clustered(conform(rows, self.schema, by_position=by_position)).write.insertInto(self.name)
@@ -112,6 +139,8 @@ class Table:
     def add_columns(self, columns: str) -> None:
         """Add nullable columns without rewriting a file. Rows stored earlier read null in them."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+        # A file without rows records the new columns for sessions that do not share this catalog.
+        self.spark.table(self.name).limit(0).write.insertInto(self.name)
 
     def recreate(self, rows: DataFrame | None = None) -> None:
         """Start over under the table's definition, with the given rows or none."""
@@ -122,7 +151,7 @@ class Table:
 
     def attach(self) -> None:
         """Bring the catalog in line with the folders, which also completes a switch that a crash cut short."""
-        versions = self._finished_versions()
+        versions = _finished_versions(self._folder)
         if not versions:
             self.recreate()
             return
@@ -131,26 +160,19 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows have been replaced. They may be removed once no query still reads them."""
-        versions = self._finished_versions()
+        versions = _finished_versions(self._folder)
         if not self.partition_by:
             return [version.url for version in versions[:-1]]
         stored = {url for version in versions for url in self._partitions_in(version).values()}
         return sorted(stored - set(self._current_partitions().values()))
 
-    def _version_names(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
-
-    def _finished_versions(self) -> list[Folder]:
-        versions = [self._folder / name for name in self._version_names()]
-        return [version for version in versions if version.is_finished()]
-
     def _partitions_in(self, version: Folder) -> dict[str, str]:
         """The locations of a version's partitions, by their ``column=value`` names."""
         names = version.names() if self.partition_by else []
         return {name: f"{version.url}/{name}" for name in names if name.startswith(f"{self.partition_by}=")}
 
     def _current_partitions(self) -> dict[str, str]:
-        versions = self._finished_versions() if self.partition_by else []
+        versions = _finished_versions(self._folder) if self.partition_by else []
         return {name: url for version in versions for name, url in self._partitions_in(version).items()}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -158,7 +180,7 @@ class Table:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def _write_version(self, rows: DataFrame | None, replaced_partitions: Iterable[str]) -> Folder:
-        number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
+        number = max((int(name[1:]) for name in _version_names(self._folder)), default=0) + 1
         version = self._folder / f"v{number:08d}"
         for name in replaced_partitions:
             version.add_folder(name)
@@ -188,8 +210,3 @@ class Table:
         clauses = [f"{_partition_clause(name)} LOCATION {_sql_string(url)}" for name, url in partitions.items()]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
-
-
-def _partition_clause(name: str) -> str:
-    column, value = name.split("=", 1)
-    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _sql_string(value)})"

@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelens.functions.amounts import whole_quotient
+from tradelens.functions.dates import days_between
 from tradelens.operators.changes import upsert
-from tradelens.plans.common import customer_states, deliveries
+from tradelens.operators.joins import within_range_of
+from tradelens.plans.common import customer_states
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import checkpointed, written
-from tradelens.sources.warehouse import TableDefinition, Warehouse
+from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-from tradelens.streaming.sinks import accumulate, append_batch
+from tradelens.streaming.sinks import accumulate, append_batch, earlier_rows
 
 STATE_DELIVERY_DAYS = TableDefinition(
     "state_delivery_days",
     "state_province_id bigint, delivery_count bigint, total_days bigint, avg_days bigint, last_batch_id bigint",
 )
+ARRIVED_ORDERS = TableDefinition(
+    "arrived_orders", "order_id bigint, order_date date, batch_id bigint", partition_by="batch_id"
+)
+WAITING_INVOICES = TableDefinition(
+    "invoices_awaiting_order",
+    "order_id bigint, customer_id bigint, confirmed_delivery_time timestamp_ntz, batch_id bigint",
+    partition_by="batch_id",
+)
 MULTI_INVOICE_ORDERS = TableDefinition(
     "multi_invoice_orders",
     "order_id bigint, invoice_count bigint, first_invoice_date date, last_invoice_date date, invoice_year int",
@@ -27,26 +37,46 @@ MULTI_INVOICE_ALERTS = TableDefinition(
 )
 
 
+def _match_with_orders(batch: DataFrame, batch_id: int, arrived: Table, waiting: Table) -> DataFrame:
+    """Store the batch's orders, and return the new and waiting invoices whose ``order_date`` is now known.
+
+    The others are stored for the next batch. Those of the previous batch are kept too, in case of a repeat.
+    """
+    is_order = F.col("order_date").isNotNull()
+    append_batch(arrived, batch.where(is_order), batch_id)
+    carried_over = waiting.read().where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+    candidates = carried_over.unionByName(batch.where(~is_order).drop("order_date"))
+    known_orders = within_range_of(arrived.read(), arrived.size(), candidates, "order_id").drop("batch_id")
+    dated = checkpointed(candidates.join(known_orders, "order_id", "left"))
+    unmatched = dated.where(F.col("order_date").isNull()).withColumn("batch_id", F.lit(batch_id))
+    waiting.replace_partitions(unmatched, [batch_id - 2, batch_id])
+    return dated.dropna(subset=["order_date"])
+
+
 def keep_delivery_days(
     orders: DataFrame, invoices: DataFrame, states: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Match two streams, of which either may come first, and keep the figures in ``state_delivery_days``.
 
-    ``states`` is the static result of :func:`tradelens.plans.common.customer_states`.
+    ``states`` is the static result of :func:`tradelens.plans.common.customer_states`. A join of the streams
+    could never drop a row of either from its state. Here only the orders' dates are kept, in a table, and an
+    invoice no longer than until its order comes.
     """
-    table = warehouse.open(STATE_DELIVERY_DAYS)
+    figures, arrived, waiting = map(warehouse.open, (STATE_DELIVERY_DAYS, ARRIVED_ORDERS, WAITING_INVOICES))
     average = {"avg_days": whole_quotient("total_days", "delivery_count")}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        increments = checkpointed(batch).join(states, "customer_id").select(
+        located = _match_with_orders(batch, batch_id, arrived, waiting).join(states, "customer_id")
+        increments = located.select(
             "state_province_id",
             F.col("versions").alias("delivery_count"),
-            (F.col("days") * F.col("versions")).alias("total_days"),
+            (days_between("order_date", "confirmed_delivery_time") * F.col("versions")).alias("total_days"),
         )
-        accumulate(table, increments, batch_id, ["delivery_count", "total_days"], average)
+        accumulate(figures, increments, batch_id, ["delivery_count", "total_days"], average)
 
-    confirmed = deliveries(invoices.where(F.col("confirmed_delivery_time").isNotNull()), orders)
-    return each_batch(confirmed.select("customer_id", "days"), warehouse, STATE_DELIVERY_DAYS.name, apply)
+    confirmed = invoices.select("order_id", "customer_id", "confirmed_delivery_time").dropna()
+    both = confirmed.unionByName(orders.select("order_id", "order_date"), allowMissingColumns=True)
+    return each_batch(both, warehouse, STATE_DELIVERY_DAYS.name, apply)
 
 
 def stream_delivery_days(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -67,7 +97,7 @@ def keep_multi_invoice_orders(invoices: DataFrame, warehouse: Warehouse) -> Data
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = checkpointed(batch)
-        alerted = alerts.read().where(F.col("batch_id") < batch_id)
+        alerted = earlier_rows(alerts, changed, batch_id, "order_id")
         append_batch(alerts, changed.join(alerted, "order_id", "left_anti"), batch_id)
         upsert(table, changed.withColumn("invoice_year", F.year("first_invoice_date")), "order_id")
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelens.functions import json
-from tradelens.plans.purchasing.records import is_object, is_unusable_document, member, split_records
+from tradelens.plans.purchasing.records import delivered_once, is_object, is_unusable_document, member, split_records
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import checkpointed
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-from tradelens.streaming.sinks import append_batch
+from tradelens.streaming.sinks import append_batch, earlier_rows
 
 ARRIVED_RECORDS = TableDefinition(
     "arrived_purchase_records",
@@ -27,25 +27,26 @@ UNUSABLE_DOCUMENTS = TableDefinition(
 def append_purchase_records(documents: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each new document's records, unvalidated, to ``arrived_purchase_records``.
 
-    The stream remembers the ids that it has seen and drops redeliveries. Documents without a readable array of
-    records go to ``unusable_purchase_documents``.
+    Documents without a readable array of records go to ``unusable_purchase_documents``. The two tables also
+    show what has been seen, so a redelivery is dropped however late it comes.
     """
     records, quarantine = warehouse.open(ARRIVED_RECORDS), warehouse.open(UNUSABLE_DOCUMENTS)
+    columns = {
+        "is_object": is_object(),
+        "stock_item_name": json.string(member("StockItemName")),
+        "supplier_reference": json.string(member("SupplierReference")),
+        "order_date_text": json.string(member("OrderDate")),
+    }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpointed(batch)
+        stored, set_aside = (earlier_rows(table, batch, batch_id, "document_id") for table in (records, quarantine))
+        seen = stored.select("document_id").union(set_aside.select("document_id")).distinct()
+        new_documents = delivered_once(batch).join(seen, "document_id", "left_anti")
+        parsed = checkpointed(split_records(new_documents).withColumns(columns).drop("record", "members"))
         append_batch(records, parsed.where("is_object"), batch_id)
         append_batch(quarantine, parsed.where(is_unusable_document()), batch_id)
 
-    rows = split_records(documents.dropDuplicates(["document_id"])).withColumns(
-        {
-            "is_object": is_object(),
-            "stock_item_name": json.string(member("StockItemName")),
-            "supplier_reference": json.string(member("SupplierReference")),
-            "order_date_text": json.string(member("OrderDate")),
-        }
-    )
-    return each_batch(rows.drop("record", "members"), warehouse, ARRIVED_RECORDS.name, apply)
+    return each_batch(documents, warehouse, ARRIVED_RECORDS.name, apply)
 
 
 def stream_purchase_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from tradelens.sources.schemas import SOURCE_SCHEMAS
 from tradelens.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+MOST_FILES_PER_BATCH = 4_000
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,7 +24,7 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int)
 
 
 def replayed(extract: Extract, table: str, warehouse: Warehouse) -> DataFrame:
-    """An extracted table as a stream of a few batches.
+    """An extracted table as a stream of a few batches, or of many if it is large.
 
     A batch is made of whole files. A table with enough files is read where it lies. Any other is first cut
     into more files inside the warehouse, once, so that a restarted job finds the same files again.
@@ -34,7 +35,7 @@ def replayed(extract: Extract, table: str, warehouse: Warehouse) -> DataFrame:
         copy.mark_finished()
     folder = copy.url if copy.is_finished() else extract.path(table)
     files = extract.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return arrivals(extract.spark, folder, table, math.ceil(len(files) / REPLAY_BATCHES))
+    return arrivals(extract.spark, folder, table, min(math.ceil(len(files) / REPLAY_BATCHES), MOST_FILES_PER_BATCH))
 
 
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.joins import within_range_of
 from tradelens.sources.warehouse import Table
 
 
@@ -13,6 +14,11 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
 
+def earlier_rows(table: Table, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
+    """What :func:`append_batch` stored before this batch, as far as it may share a key with the batch."""
+    return within_range_of(table.read(), table.size(), batch, key).where(F.col("batch_id") < batch_id)
+
+
 def accumulate(
     table: Table,
     increments: DataFrame,
