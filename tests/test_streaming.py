@@ -61,18 +61,16 @@ def run_with_crash(spark, warehouse, monkeypatch):
     return run
 
 
-def test_order_totals(spark, odd_dir, inbox, warehouse, run_with_crash):
+def test_order_totals(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "order_lines")
-    sales_orders = Extract(spark, odd_dir)["sales_orders"]
-    run_with_crash(orders, lambda target: orders.keep_order_totals(inbox.stream("order_lines"), sales_orders, target))
+    run_with_crash(orders, lambda target: orders.keep_order_totals(inbox.stream("order_lines"), odd_dir, target))
     table = warehouse.open(orders.LIVE_ORDER_TOTALS).read()
     assert bag(table.drop("last_batch_id", "order_month")) == expected(orders.stream_order_totals, odd_dir)
 
 
-def test_order_facts(spark, odd_dir, inbox, warehouse, run_with_crash):
+def test_order_facts(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "order_lines")
-    static = [Extract(spark, odd_dir)[table] for table in ("sales_orders", "dimension_keys")]
-    run_with_crash(orders, lambda target: orders.append_order_facts(inbox.stream("order_lines"), *static, target))
+    run_with_crash(orders, lambda target: orders.append_order_facts(inbox.stream("order_lines"), odd_dir, target))
     table = warehouse.open(orders.LIVE_ORDER_FACT).read()
     assert bag(table.drop("batch_id")) == expected(orders.stream_order_fact_append, odd_dir)
 

@@ -13,6 +13,17 @@ from tradelens.sources.scratch import checkpointed
 # monotonically_increasing_id() holds the position within a partition in its low bits, the partition above.
 _POSITION_BITS = 33
 
+# Spark numbers its output files with five digits, so beyond this many their names would not sort in order.
+_MOST_RANGES = 100_000
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    conf = rows.sparkSession.conf
+    planned = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(planned or conf.get("spark.sql.shuffle.partitions")) > _MOST_RANGES:
+        return rows.repartitionByRange(_MOST_RANGES, *order_by)
+    return rows.repartitionByRange(*order_by)
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a column in front that counts up from ``start`` in the given order. The result is sorted by it.
@@ -22,7 +33,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, st
     collected. A checkpoint fixes the ranges, so losing an executor cannot change a number. Rows that tie on
     all of ``order_by`` share a range: where very many may, end the order with a column that tells them apart.
     """
-    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    in_order = _in_ranges(rows, order_by).sortWithinPartitions(*order_by)
     placed = checkpointed(in_order.withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)

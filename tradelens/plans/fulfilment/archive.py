@@ -16,6 +16,7 @@ from tradelens.operators.documents import (
     with_nested_json,
 )
 from tradelens.operators.numbering import number_rows
+from tradelens.plans.common import narrowed
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
 from tradelens.sources.schemas import SOURCE_SCHEMAS
@@ -35,10 +36,16 @@ def _line_arrays(lines: DataFrame, rows_per_part: int) -> DataFrame:
     return document_parts(lines, ["invoice_id"], ["invoice_line_id"], text, JSON_ARRAY, rows_per_part)
 
 
+def _never_broadcast(texts: DataFrame) -> DataFrame:
+    """Spark estimates rendered text by the compressed rows it came from, which may be a hundredth its size."""
+    return texts.hint("merge")
+
+
 def _invoice_objects(invoices: DataFrame, line_arrays: DataFrame, *kept: str) -> DataFrame:
     """The ``invoice_json`` of each invoice that has lines."""
     text = with_nested_json(JSON_ARRAY.render(invoices), LINES_MEMBER, F.col("document")).alias("invoice_json")
-    return invoices.join(line_arrays, "invoice_id").select("invoice_id", "invoice_date", *kept, text)
+    with_lines = invoices.join(_never_broadcast(line_arrays), "invoice_id")
+    return with_lines.select("invoice_id", "invoice_date", *kept, text)
 
 
 def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_part: int = ROWS_PER_PART) -> None:
@@ -49,15 +56,16 @@ def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_par
     """
     first_id = next_id(archive.read(), "archive_id")
     days = number_rows(days.distinct(), ["invoice_date"], "archive_id", start=first_id)
-    # Distinct dates are bounded by the calendar, so they can always be broadcast.
     invoices = extract["invoices"]
+    # Distinct dates are bounded by the calendar, so they can always be broadcast.
     invoices = invoices.join(F.broadcast(days), "invoice_date", "left_semi").select(*invoices.columns)
-    lines = written(extract["invoice_lines"].join(invoices, "invoice_id", "left_semi"), "archived-lines")
+    nearby_lines = narrowed(extract, "invoice_lines", invoices, "invoice_id")
+    lines = written(nearby_lines.join(invoices, "invoice_id", "left_semi"), "archived-lines")
 
     line_arrays = whole_documents(_line_arrays(lines, rows_per_part), ["invoice_id"], JSON_ARRAY)
     objects = _invoice_objects(invoices, line_arrays)
     daily = documents(objects, ["invoice_date"], ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
-    rows = days.join(daily, "invoice_date", "left")
+    rows = days.join(_never_broadcast(daily), "invoice_date", "left")
     archive.append(rows.withColumnRenamed("invoice_date", "delivery_date"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradelens.functions.amounts import line_amounts, net_amount
 from tradelens.functions.dates import month_start
 from tradelens.operators.dimensions import with_current_keys
+from tradelens.plans.common import narrowed
 from tradelens.plans.warehouse.order_facts import AMOUNT_COLUMNS, CUSTOMER, STOCK_ITEM
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import checkpointed
@@ -32,11 +33,15 @@ UPCOMING_ORDER_COUNTS = TableDefinition(
 )
 
 
-def keep_order_totals(lines: DataFrame, orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add arriving lines to their orders' rows in ``live_order_totals``. Lines of unknown orders are ignored."""
+def keep_order_totals(lines: DataFrame, source_dir: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Add arriving lines to their orders' rows in ``live_order_totals``.
+
+    Each batch reads the sales orders afresh from the extract, and ignores the lines of orders that it lacks.
+    """
     table = warehouse.open(LIVE_ORDER_TOTALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        orders = narrowed(Extract(warehouse.spark, source_dir), "sales_orders", batch, "order_id")
         increments = (
             batch.groupBy("order_id")
             .agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("order_total"))
@@ -51,18 +56,18 @@ def keep_order_totals(lines: DataFrame, orders: DataFrame, warehouse: Warehouse)
 def stream_order_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the order lines and return each order's line count and total."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
-    catch_up(spark, keep_order_totals(replayed(extract, "order_lines", warehouse), extract["sales_orders"], warehouse))
+    catch_up(spark, keep_order_totals(replayed(extract, "order_lines", warehouse), source_dir, warehouse))
     return warehouse.open(LIVE_ORDER_TOTALS).read().drop("last_batch_id", "order_month")
 
 
-def append_order_facts(
-    lines: DataFrame, orders: DataFrame, dimension_keys: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def append_order_facts(lines: DataFrame, source_dir: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving line of a known order to ``live_order_fact`` once, priced and with current keys."""
     table = warehouse.open(LIVE_ORDER_FACT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_current_keys(batch.join(orders, "order_id"), dimension_keys, CUSTOMER, STOCK_ITEM)
+        extract = Extract(warehouse.spark, source_dir)
+        sold = batch.join(narrowed(extract, "sales_orders", batch, "order_id"), "order_id")
+        keyed = with_current_keys(sold, extract["dimension_keys"], CUSTOMER, STOCK_ITEM)
         append_batch(table, keyed.withColumns({"order_date_key": F.col("order_date")} | line_amounts()), batch_id)
 
     return each_batch(lines.drop("description", "package_type_name"), warehouse, LIVE_ORDER_FACT.name, apply)
@@ -71,8 +76,7 @@ def append_order_facts(
 def stream_order_fact_append(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the order lines and return the fact table that they fill."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
-    lines = replayed(extract, "order_lines", warehouse)
-    catch_up(spark, append_order_facts(lines, extract["sales_orders"], extract["dimension_keys"], warehouse))
+    catch_up(spark, append_order_facts(replayed(extract, "order_lines", warehouse), source_dir, warehouse))
     return warehouse.open(LIVE_ORDER_FACT).read().drop("batch_id")
 
 
