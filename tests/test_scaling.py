@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.helpers import NO_BROADCAST, NO_COALESCING, configured, physical_plan
-from tradelens.operators.joins import skew_join
+from tradelens.operators import joins
 from tradelens.plans.sales import items, rankings, totals
 from tradelens.plans.warehouse.order_facts import ORDER_LINE_STAGING, stage_order_lines
 
@@ -30,7 +30,7 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark):
 
     with configured(spark, EASILY_SKEWED | NO_COALESCING):
         assert largest_task(facts.join(lookup, "key")) >= 10_000
-        assert largest_task(skew_join(facts, lookup, "key")) <= 5_000
+        assert largest_task(joins.skew_join(facts, lookup, "key")) <= 5_000
 
 
 def test_copies_of_one_line_are_numbered_by_several_tasks(spark, extract_of, warehouse):
@@ -48,10 +48,14 @@ def test_a_year_and_the_needed_columns_reach_the_scans(spark, odd_dir):
     assert "ReadSchema: struct<order_id:bigint,stock_item_id:bigint,quantity:int>" in plan
 
 
-def test_dates_reach_the_scan_through_a_stage(spark, odd_dir):
+def test_dates_and_their_range_of_ids_reach_the_scans_through_a_stage(spark, extract_of, monkeypatch):
+    monkeypatch.setattr(joins, "NARROWING_BYTES", 0)
+    extract = extract_of(sales_orders=[{"order_id": day, "order_date": date(2015, 3, day)} for day in range(1, 20)])
     with configured(spark, FULL_PLAN_TEXT):
-        plan = physical_plan(totals.next_week_orders(spark, odd_dir, day=date(2015, 3, 1)))
+        plan = physical_plan(totals.next_week_orders(spark, extract.folder, day=date(2015, 3, 1)))
     assert "GreaterThan(order_date,2015-03-01), LessThanOrEqual(order_date,2015-03-08)" in plan
+    (lines_scan,) = [line for line in plan.splitlines() if "order_lines.parquet" in line]
+    assert "GreaterThanOrEqual(order_id,2), LessThanOrEqual(order_id,8)" in lines_scan
 
 
 def test_a_constant_order_id_reaches_the_scans_through_the_table_function(spark, odd_dir):

@@ -47,10 +47,13 @@ def where_absent(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
 
 
 def within_range_of(rows: DataFrame, size_in_bytes: int, other: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, cut a large table to the rows between the least and the greatest key of ``other``."""
+    """Ahead of a join, cut a large table to the rows between the least and the greatest key of ``other``.
+
+    The two keys are looked up right away, because only constants reach the Parquet reader and let it skip files.
+    """
     if size_in_bytes <= NARROWING_BYTES:
         return rows
-    least, greatest = (other.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    least, greatest = other.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(least, greatest))
 
 

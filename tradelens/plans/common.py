@@ -98,11 +98,15 @@ def order_totals(extract: Extract) -> DataFrame:
     return totals.join(extract["sales_orders"], "order_id").select(*_TOTAL_COLUMNS)
 
 
+def selective_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same as :func:`order_totals`, but joining first, so that a filter on the orders saves the summing."""
+    per_order = skew_join(lines, orders, "order_id").groupBy("order_id", "order_date", "customer_id")
+    return per_order.agg(F.sum(net_amount()).alias("order_total")).select(*_TOTAL_COLUMNS)
+
+
 def totals_of(extract: Extract, orders: DataFrame) -> DataFrame:
-    """The :func:`order_totals` of a few orders. Their lines are picked out first, and only those are summed."""
-    lines = skew_join(narrowed(extract, "order_lines", orders, "order_id"), orders, "order_id")
-    totals = lines.groupBy("order_id", "order_date", "customer_id").agg(F.sum(net_amount()).alias("order_total"))
-    return totals.select(*_TOTAL_COLUMNS)
+    """The :func:`order_totals` of the chosen orders only."""
+    return selective_totals(narrowed(extract, "order_lines", orders, "order_id"), orders)
 
 
 def deliveries(extract: Extract) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.changes import without
 from tradelens.operators.grouping import top_rows
-from tradelens.operators.joins import skew_join
-from tradelens.plans.common import order_totals, totals_of
+from tradelens.operators.joins import skew_join, within_range_of
+from tradelens.plans.common import order_totals, selective_totals
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import written
 from tradelens.sources.views import define_view, staged
@@ -73,14 +73,15 @@ def next_week_orders(
 ) -> DataFrame:
     """Stage the order totals, drop those dated before ``day``, and return the orders of the following days.
 
-    Orders of ``day`` itself stay staged but are not returned. The stage is a view, so the dates reach the scan
-    of the orders, and only the totals that are returned are ever summed.
+    Orders of ``day`` itself stay staged but are not returned. The stage is a view, so the filters on it reach
+    the source files, and only the totals that are returned are ever summed.
     """
     extract = Extract(spark, source_dir)
-    order_date = F.col("order_date")
-    with staged(totals_of(extract, extract["sales_orders"]), "order_totals") as totals:
-        remaining = without(totals, order_date < day)
-        return remaining.where((order_date > day) & (order_date <= F.date_add(F.lit(day), days)))
+    orders, order_date = extract["sales_orders"], F.col("order_date")
+    is_upcoming = (order_date > day) & (order_date <= F.date_add(F.lit(day), days))
+    with staged(selective_totals(extract["order_lines"], orders), "order_totals") as totals:
+        upcoming = without(totals, order_date < day).where(is_upcoming)
+        return within_range_of(upcoming, extract.size("order_lines"), orders.where(is_upcoming), "order_id")
 
 
 def largest_orders(spark: SparkSession, source_dir: str, *, count: int = 100) -> DataFrame:
