@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCAST, NO_COALESCING, configured, physical_plan
+from tests.helpers import NO_BROADCAST, NO_COALESCING, bag, configured, expected, physical_plan
 from tradelens.operators import joins
-from tradelens.plans.sales import items, rankings, totals
+from tradelens.plans.sales import items, origins, rankings, totals
 from tradelens.plans.warehouse.order_facts import ORDER_LINE_STAGING, stage_order_lines
+from tradelens.sources.extract import Extract
 
 # Makes a few kilobytes look as large to adaptive execution as hundreds of megabytes do by default.
 EASILY_SKEWED = NO_BROADCAST | {
@@ -66,3 +67,11 @@ def test_a_constant_order_id_reaches_the_scans_through_the_table_function(spark,
 def test_rankings_drop_losers_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(rankings.top_items_per_state_year(spark, odd_dir))
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan.splitlines())
+
+
+def test_a_middling_catalogue_is_spread_before_its_json_is_parsed(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(Extract, "size", lambda self, table: 50 * 1024**2)
+    result = origins.items_by_origin(spark, odd_dir)
+    after_shuffle, before_shuffle = physical_plan(result).split("Exchange")
+    assert "from_json" in after_shuffle and "from_json" not in before_shuffle
+    assert bag(result) == expected(origins.items_by_origin, odd_dir)

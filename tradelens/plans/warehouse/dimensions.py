@@ -29,7 +29,7 @@ def countries_of_manufacture(extract: Extract) -> DataFrame:
 
     There is a row for each spelling in use, so a country named both in full and by its code has two.
     """
-    origins = distinct_folded(extract["stock_items"].select(origin().alias("origin")))
+    origins = distinct_folded(extract.spread("stock_items").select(origin().alias("origin")))
     in_use = origins.select(folded("origin").alias("spelling"))
     named = join_any_key(extract["countries"], country_spellings(), in_use, "spelling").drop("spelling")
     return number_rows(named, [F.lower("country_name"), "country_id"], "country_key")

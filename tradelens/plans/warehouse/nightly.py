@@ -37,7 +37,7 @@ def _load_countries(extract: Extract, warehouse: Warehouse) -> None:
     dimension.refresh(countries_of_manufacture(extract))
     spellings = dimension.read().select("country_id", F.explode(F.array(*country_spellings())).alias("spelling"))
     meanings = spellings.groupBy("spelling").agg(F.min("country_id").alias("country_id"))
-    items = extract["stock_items"].select("stock_item_id", folded(origin()).alias("spelling"))
+    items = extract.spread("stock_items").select("stock_item_id", folded(origin()).alias("spelling"))
     warehouse.open(ITEM_COUNTRIES).refresh(skew_join(items, meanings, "spelling", "left"))
 
 

@@ -129,12 +129,14 @@ class Table:
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace all rows and keep the schema. The new rows may be derived from the old."""
-        self._switch_to(self._write_version(conform(rows, self.schema), self._current_partitions()))
+        rows = self._clustered(conform(rows, self.schema))
+        self._switch_to(self._write_version(rows, self._current_partitions()))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | None]) -> None:
-        """Replace the partitions that the rows fall in, and empty the rest of those listed in ``values``."""
+        """Make the partitions with the given values hold exactly these rows. One without rows becomes empty."""
         names = [f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values]
-        self._switch_to(self._write_version(conform(rows, self.schema), names))
+        rows = conform(rows, self.schema)
+        self._switch_to(self._write_version(self._clustered(rows) if len(names) > 1 else rows, names))
 
     def add_columns(self, columns: str) -> None:
         """Add nullable columns without rewriting a file. Rows stored earlier read null in them."""
@@ -185,7 +187,7 @@ class Table:
         for name in replaced_partitions:
             version.add_folder(name)
         if rows is not None:
-            self._clustered(rows).write.parquet(version.url, mode="append", partitionBy=self.partition_by)
+            rows.write.parquet(version.url, mode="append", partitionBy=self.partition_by)
         version.mark_finished()
         return version
 
