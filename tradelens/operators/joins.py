@@ -36,6 +36,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return joined.selectExpr(*[quoted(name) for name in columns if name != _ROUTE])
 
 
+def without_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle both of its sides, for rows whose size Spark misjudges.
+
+    It takes the result of a join to be as large as the product of its inputs, and so would sooner broadcast the
+    order lines than orders with their customers. It takes rendered text to be as small as its compressed source.
+    """
+    return rows.hint("merge")
+
+
 def where_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows whose value occurs in the single column of ``values``. Both sides may repeat a value at will."""
     return skew_join(rows, values.toDF(column).distinct(), column, "left_semi")

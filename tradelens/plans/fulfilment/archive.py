@@ -15,6 +15,7 @@ from tradelens.operators.documents import (
     whole_documents,
     with_nested_json,
 )
+from tradelens.operators.joins import without_broadcast
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.common import narrowed
 from tradelens.sources.extract import Extract
@@ -36,15 +37,10 @@ def _line_arrays(lines: DataFrame, rows_per_part: int) -> DataFrame:
     return document_parts(lines, ["invoice_id"], ["invoice_line_id"], text, JSON_ARRAY, rows_per_part)
 
 
-def _never_broadcast(texts: DataFrame) -> DataFrame:
-    """Spark estimates rendered text by the compressed rows it came from, which may be a hundredth its size."""
-    return texts.hint("merge")
-
-
 def _invoice_objects(invoices: DataFrame, line_arrays: DataFrame, *kept: str) -> DataFrame:
     """The ``invoice_json`` of each invoice that has lines."""
     text = with_nested_json(JSON_ARRAY.render(invoices), LINES_MEMBER, F.col("document")).alias("invoice_json")
-    with_lines = invoices.join(_never_broadcast(line_arrays), "invoice_id")
+    with_lines = invoices.join(without_broadcast(line_arrays), "invoice_id")
     return with_lines.select("invoice_id", "invoice_date", *kept, text)
 
 
@@ -65,7 +61,7 @@ def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_par
     line_arrays = whole_documents(_line_arrays(lines, rows_per_part), ["invoice_id"], JSON_ARRAY)
     objects = _invoice_objects(invoices, line_arrays)
     daily = documents(objects, ["invoice_date"], ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
-    rows = days.join(_never_broadcast(daily), "invoice_date", "left")
+    rows = days.join(without_broadcast(daily), "invoice_date", "left")
     archive.append(rows.withColumnRenamed("invoice_date", "delivery_date"))
 
 

@@ -9,6 +9,7 @@ from tradelens.functions.amounts import whole_mean
 from tradelens.functions.dates import days_between
 from tradelens.functions.text import concat_present
 from tradelens.operators.history import current
+from tradelens.operators.joins import skew_join
 from tradelens.plans.common import customer_states, customers, deliveries, narrowed
 from tradelens.sources.extract import Extract
 
@@ -87,7 +88,7 @@ def delivery_details(spark: SparkSession, source_dir: str, *, day: date = date(2
         .join(extract["countries"], "country_id")
     )
     return (
-        narrowed(extract, "order_lines", orders, "order_id")
+        skew_join(narrowed(extract, "order_lines", orders, "order_id"), orders, "order_id", "left_semi")
         .join(shipments, "order_id")
         .join(extract["stock_items"], "stock_item_id")
         .select(

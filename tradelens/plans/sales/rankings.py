@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import in_years
 from tradelens.operators.grouping import top_per_group
 from tradelens.operators.history import current
-from tradelens.operators.joins import skew_join
+from tradelens.operators.joins import skew_join, without_broadcast
 from tradelens.plans.common import customer_states, customers, in_catalogue, narrowed, order_year
 from tradelens.sources.extract import Extract
 
@@ -27,7 +27,7 @@ def _most_ordered_by_city(extract: Extract, year: int) -> DataFrame:
     """Per delivery city, the catalogue items on the most order lines of the year, with their ``line_count``."""
     orders = extract["sales_orders"].where(in_years("order_date", year))
     located = orders.join(customers(extract), "customer_id").withColumnRenamed("delivery_city_id", "city_id")
-    lines = narrowed(extract, "order_lines", orders, "order_id").join(located, "order_id")
+    lines = narrowed(extract, "order_lines", orders, "order_id").join(without_broadcast(located), "order_id")
     counts = lines.groupBy("city_id", "stock_item_id").agg(F.count("*").alias("line_count"))
     return top_per_group(in_catalogue(counts, extract), ["city_id"], [F.desc("line_count")])
 
@@ -53,10 +53,10 @@ def top_item_all_cities(spark: SparkSession, source_dir: str, *, year: int = 201
 def top_items_per_state_year(spark: SparkSession, source_dir: str, *, places: int = 3) -> DataFrame:
     """Each state's items with the most units sold in each year, down to the given place. Ties share a place."""
     extract = Extract(spark, source_dir)
-    orders = extract["sales_orders"].join(customer_states(extract), "customer_id")
+    orders = extract["sales_orders"].join(without_broadcast(customer_states(extract)), "customer_id")
     sales = (
         extract["order_lines"]
-        .join(orders, "order_id")
+        .join(without_broadcast(orders), "order_id")
         .groupBy("state_province_id", order_year(), "stock_item_id")
         .agg(F.sum(F.col("quantity") * F.col("versions")).alias("units_sold"))
     )

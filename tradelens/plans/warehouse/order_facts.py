@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.amounts import line_amounts
 from tradelens.functions.dates import in_period
 from tradelens.operators.dimensions import Role, key_timeline, with_keys, with_keys_on_day
-from tradelens.operators.joins import skew_join
+from tradelens.operators.joins import skew_join, without_broadcast
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.common import customers
 from tradelens.sources.extract import Extract
@@ -106,7 +106,8 @@ def order_fact_point_in_time_keys(
     timeline = written(key_timeline(extract["dimension_keys"]), "key-timeline")
     orders = skew_join(extract["sales_orders"], customer_cities(extract), "customer_id", "left")
     orders = with_keys_on_day(orders, timeline, "order_date", CITY, CUSTOMER, SALESPERSON, PICKER_AS_EMPLOYEE)
-    lines = with_keys_on_day(extract["order_lines"].join(orders, "order_id"), timeline, "order_date", STOCK_ITEM)
+    sold = extract["order_lines"].join(without_broadcast(orders), "order_id")
+    lines = with_keys_on_day(sold, timeline, "order_date", STOCK_ITEM)
     keys = [role.key_column for role in (CITY, CUSTOMER, STOCK_ITEM, SALESPERSON, PICKER_AS_EMPLOYEE)]
     facts = lines.select("order_id", "order_date", "stock_item_id", "quantity", "unit_price", *keys)
     return Warehouse(spark, warehouse_dir).save("point_in_time_order_fact", facts).read()
