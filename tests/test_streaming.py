@@ -158,3 +158,11 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, odd_dir, warehou
         running.catch_up(spark, writer)
     assert len(sizes) == running.REPLAY_BATCHES
     assert sum(sizes) == extract["people"].count()
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, inbox, warehouse):
+    for order_id in range(4):
+        inbox.deliver("sales_orders", [{"order_id": order_id}])
+    counts = orders.stream_next_week_order_counts(spark, str(inbox.folder), warehouse.folder.url, days=2)
+    assert values(counts.select("order_count")) == [4, 4]
+    assert "replayed" not in warehouse.folder.names()

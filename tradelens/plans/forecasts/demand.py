@@ -12,6 +12,9 @@ from tradelens.sources.scratch import written
 
 MONTHS = 12
 
+# Sales older than this say little about next year's level or seasons.
+_MONTHS_LEARNED_FROM = 3 * MONTHS
+
 # Growth rarely goes on undiminished, so only this share of the past trend is carried into the future.
 _TREND_DAMPING = 0.8
 
@@ -41,6 +44,7 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
 
 
 def _with_factor(months: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add each month's factor, of which there are at most twelve to broadcast, or 1 where none is known."""
     return months.select("*", _season()).join(F.broadcast(factors), "season", "left").fillna({"factor": 1.0})
 
 
@@ -55,11 +59,12 @@ def _trends(history: DataFrame) -> DataFrame:
 def group_demand_forecast(spark: SparkSession, source_dir: str, *, year: int = 2016) -> DataFrame:
     """Forecast every month of the year for each group with earlier sales, from those alone, beside the outcome."""
     monthly = written(_monthly_units(Extract(spark, source_dir), year), "monthly-units")
-    starts = monthly.where(F.col("month_no") < 0).groupBy("stock_group_id").agg(F.min("month_no").alias("first_month"))
+    is_past = F.col("month_no") < 0
+    first_month = F.greatest(F.min("month_no"), F.lit(-_MONTHS_LEARNED_FROM)).alias("first_month")
+    starts = monthly.where(is_past).groupBy("stock_group_id").agg(first_month)
     calendar = starts.withColumn("month_no", F.explode(F.sequence("first_month", F.lit(MONTHS - 1))))
     months = calendar.join(monthly, ["stock_group_id", "month_no"], "left").fillna(0, ["units"])
 
-    is_past = F.col("month_no") < 0
     months = _with_factor(months, _seasonal_factors(months.where(is_past)))
     expected = (F.col("level") + _TREND_DAMPING * F.col("slope") * F.col("month_no")) * F.col("factor")
     return (

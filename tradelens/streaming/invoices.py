@@ -49,7 +49,8 @@ def _match_with_orders(batch: DataFrame, batch_id: int, arrived: Table, waiting:
     known_orders = within_range_of(arrived.read(), arrived.size(), candidates, "order_id").drop("batch_id")
     dated = checkpointed(candidates.join(known_orders, "order_id", "left"))
     unmatched = dated.where(F.col("order_date").isNull()).withColumn("batch_id", F.lit(batch_id))
-    waiting.replace_partitions(unmatched, [batch_id - 2, batch_id])
+    no_longer_needed = [batch_id - 2] if batch_id >= 2 else []
+    waiting.replace_partitions(unmatched, [batch_id, *no_longer_needed])
     return dated.dropna(subset=["order_date"])
 
 

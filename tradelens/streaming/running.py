@@ -29,13 +29,14 @@ def replayed(extract: Extract, table: str, warehouse: Warehouse) -> DataFrame:
     A batch is made of whole files. A table with enough files is read where it lies. Any other is first cut
     into more files inside the warehouse, once, so that a restarted job finds the same files again.
     """
-    rows, copy = extract[table], warehouse.folder / "replayed" / table
-    if len(rows.inputFiles()) < REPLAY_BATCHES and not copy.is_finished():
+    spark, rows, copy = extract.spark, extract[table], warehouse.folder / "replayed" / table
+    folder, files = extract.path(table), len(rows.inputFiles())
+    if files < REPLAY_BATCHES and not copy.is_finished():
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(copy.url, "append")
         copy.mark_finished()
-    folder = copy.url if copy.is_finished() else extract.path(table)
-    files = extract.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return arrivals(extract.spark, folder, table, min(math.ceil(len(files) / REPLAY_BATCHES), MOST_FILES_PER_BATCH))
+    if copy.is_finished():
+        folder, files = copy.url, sum(name.endswith(".parquet") for name in copy.names())
+    return arrivals(spark, folder, table, min(math.ceil(files / REPLAY_BATCHES), MOST_FILES_PER_BATCH))
 
 
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
