@@ -106,7 +106,7 @@ def test_a_retention_delete_that_stops_between_the_tables_can_be_repeated(extrac
         invoices=[{"invoice_id": key, "confirmed_delivery_time": time} for key, time in times.items()],
         invoice_lines=[{"invoice_line_id": key, "invoice_id": key} for key in (1, 2, 3, 404)],
     )
-    invoices, lines = (warehouse.save(table, extract[table]) for table in ("invoices", "invoice_lines"))
+    invoices, lines = records.store_invoices(extract, warehouse)
     with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
         patch.setattr(records, "delete_where", crash)
         records.delete_delivered_before(cutoff, invoices, lines)

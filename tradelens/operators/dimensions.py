@@ -28,6 +28,11 @@ class Role:
     key_column: str
     required: bool = True
 
+    @property
+    def count_column(self) -> str:
+        """The column that :func:`with_version_counts` adds for the role."""
+        return f"{self.key_column}_count"
+
 
 def all_members(dimension_keys: DataFrame) -> DataFrame:
     """The key table in long form, with the columns ``dimension_name`` and ``business_id``."""
@@ -55,10 +60,9 @@ def with_keys(facts: DataFrame, dimension_keys: DataFrame, *roles: Role) -> Data
 
 
 def with_version_counts(facts: DataFrame, dimension_keys: DataFrame, *roles: Role) -> DataFrame:
-    """Add ``<key column>_count``: the number of keys that :func:`with_keys` would find, or null for none."""
+    """Add, for each role, the number of keys that :func:`with_keys` would find, or null for none."""
     for role in roles:
-        counts = keys_for(dimension_keys, role).groupBy(role.id_column)
-        counts = counts.agg(F.count("*").alias(f"{role.key_column}_count"))
+        counts = keys_for(dimension_keys, role).groupBy(role.id_column).agg(F.count("*").alias(role.count_column))
         facts = skew_join(facts, counts, role.id_column, "left")
     return facts
 

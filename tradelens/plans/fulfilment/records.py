@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import in_period, instant
 from tradelens.operators.changes import append_with_identity, delete_where, replace_keys
 from tradelens.sources.extract import Extract
+from tradelens.sources.schemas import SOURCE_SCHEMAS
 from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
 
 INVOICE_REGISTER = TableDefinition(
@@ -17,6 +18,12 @@ INVOICE_REGISTER = TableDefinition(
     "register_id bigint, batch_no int, invoice_id bigint, customer_id bigint, invoice_date date",
 )
 
+# Both are split by the year in which the invoice was delivered, so a delete leaves the later years untouched.
+RETAINED_INVOICES, RETAINED_LINES = (
+    TableDefinition(table, f"{SOURCE_SCHEMAS[table]}, delivery_year int", partition_by="delivery_year")
+    for table in ("invoices", "invoice_lines")
+)
+
 
 def register_invoices(invoices: DataFrame, register: Table, batch_no: int) -> None:
     """Append a batch in order of customer and invoice, numbering on from the register's last entry."""
@@ -39,6 +46,15 @@ def invoice_register(
     return register.read()
 
 
+def store_invoices(extract: Extract, warehouse: Warehouse) -> tuple[Table, Table]:
+    """Rebuild the warehouse's copies of the invoices and of their lines."""
+    invoices, lines = warehouse.open(RETAINED_INVOICES), warehouse.open(RETAINED_LINES)
+    dated = extract["invoices"].withColumn("delivery_year", F.year("confirmed_delivery_time"))
+    invoices.refresh(dated)
+    lines.refresh(extract["invoice_lines"].join(dated, "invoice_id", "left"))
+    return invoices, lines
+
+
 def delete_delivered_before(cutoff: datetime, invoices: Table, lines: Table) -> None:
     """Delete the invoices confirmed before the cutoff, and their lines. Unconfirmed invoices always stay.
 
@@ -57,9 +73,7 @@ def invoice_retention_delete(
     cutoff: datetime = datetime(2014, 1, 1),
 ) -> DataFrame:
     """Copy invoices and lines to the warehouse, delete the expired ones, and list what stays, with line counts."""
-    extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
-    invoices = warehouse.save("invoices", extract["invoices"])
-    lines = warehouse.save("invoice_lines", extract["invoice_lines"])
+    invoices, lines = store_invoices(Extract(spark, source_dir), Warehouse(spark, warehouse_dir))
     delete_delivered_before(cutoff, invoices, lines)
 
     line_counts = lines.read().groupBy("invoice_id").agg(F.count("*").alias("line_count"))

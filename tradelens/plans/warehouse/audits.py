@@ -21,6 +21,7 @@ from tradelens.plans.warehouse.order_facts import (
 )
 from tradelens.sources.extract import Extract
 from tradelens.sources.schemas import SOURCE_SCHEMAS
+from tradelens.sources.scratch import written
 from tradelens.sources.warehouse import Warehouse
 
 
@@ -115,16 +116,23 @@ def source_link_audit(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return sizes.join(damage, "link_name", "left").fillna(0)
 
 
-def _lines_with_outcome(extract: Extract) -> DataFrame:
-    """Every order line with the ``outcome`` that the fact load has for it and the ``fact_rows`` it yields."""
-    keys, lines = extract["dimension_keys"], extract["order_lines"]
+def _match_counts_by_order(extract: Extract) -> DataFrame:
+    """Each order's ``city_id``, null for an unknown customer, and how many keys each of its ids would find."""
+    keys = extract["dimension_keys"]
     known_customers = with_version_counts(customer_cities(extract), keys, CITY, CUSTOMER)
     orders = with_version_counts(extract["sales_orders"], keys, SALESPERSON, PICKER_AS_CUSTOMER)
-    orders = skew_join(orders, known_customers, "customer_id", "left")
-    counted = with_version_counts(lines, keys, STOCK_ITEM).join(orders, "order_id", "left")
+    counted = skew_join(orders, known_customers, "customer_id", "left")
+    counts = [role.count_column for role in (CITY, CUSTOMER, SALESPERSON, PICKER_AS_CUSTOMER)]
+    return counted.select("order_id", "order_date", "city_id", *counts)
+
+
+def _lines_with_outcome(extract: Extract) -> DataFrame:
+    """Every order line with the ``outcome`` that the fact load has for it and the ``fact_rows`` it yields."""
+    lines, orders = extract["order_lines"], written(_match_counts_by_order(extract), "order-match-counts")
+    counted = with_version_counts(lines, extract["dimension_keys"], STOCK_ITEM).join(orders, "order_id", "left")
 
     roles = (CITY, CUSTOMER, STOCK_ITEM, SALESPERSON, PICKER_AS_CUSTOMER)
-    matches = {role.key_column: F.col(f"{role.key_column}_count") for role in roles}
+    matches = {role.key_column: F.col(role.count_column) for role in roles}
     fact_rows = prod(matches.values())
     outcome = F.when(F.col("order_date").isNull(), "no_order").when(F.col("city_id").isNull(), "no_customer")
     for key, count in matches.items():

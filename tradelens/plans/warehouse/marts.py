@@ -67,11 +67,12 @@ def staff_and_contacts(spark: SparkSession, source_dir: str, warehouse_dir: str
 def purchase_order_headers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append to ``purchase_orders`` the header of each purchase order that it lacks.
 
-    Lines that disagree on their order's supplier or date repeat its key, and then nothing is appended.
+    An order whose lines disagree on the supplier or the date is left out until they are put right.
     """
     headers = Warehouse(spark, warehouse_dir).open(PURCHASE_ORDERS)
     lines = Extract(spark, source_dir)["purchase_order_lines"]
-    found = lines.groupBy("purchase_order_id", "supplier_id", "order_date").agg(F.count("*").alias("line_count"))
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ("supplier_id", "order_date")]
+    found = lines.groupBy("purchase_order_id").agg(*agreed, F.count("*").alias("line_count")).dropna()
     append_unique(headers, found.join(headers.read(), "purchase_order_id", "left_anti"), "purchase_order_id")
     return headers.read()
 

@@ -1,4 +1,4 @@
-WITH headers AS (
-    SELECT purchase_order_id, supplier_id, order_date, count(*) AS line_count FROM purchase_order_lines GROUP BY ALL
-)
-SELECT * FROM headers WHERE (SELECT count(*) = count(DISTINCT purchase_order_id) FROM headers)
+SELECT purchase_order_id, supplier_id, order_date, count(*) AS line_count
+FROM purchase_order_lines
+GROUP BY purchase_order_id, supplier_id, order_date
+QUALIFY count(*) OVER (PARTITION BY purchase_order_id) = 1
