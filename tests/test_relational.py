@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_COALESCING, bag, configured, values
+from tests.helpers import NO_COALESCING, bag, configured, physical_plan, values
 from tradelens.operators import grouping, joins
 from tradelens.operators.numbering import number_rows
 from tradelens.sources.literals import literal_rows
@@ -76,3 +76,13 @@ def test_numbering_is_gapless_and_sorted_across_partitions(spark, size):
         numbered = number_rows(spark.createDataFrame([(item,) for item in items], "x int"), ["x"], "n", start=2**60)
     in_order = sorted(items, key=lambda item: (item is not None, item))
     assert numbered.collect() == list(enumerate(in_order, start=2**60))
+
+
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    with configured(spark, NO_COALESCING):
+        numbered = number_rows(spark.range(1000, numPartitions=4).withColumn("x", F.col("id") % 7), ["x"], "n")
+    before = numbered.collect()
+    scheduler = spark._jvm.org.apache.spark.SparkEnv.get()
+    scheduler.mapOutputTracker().removeOutputsOnExecutor(scheduler.executorId())
+    assert numbered.collect() == before
+    assert "Exchange" not in physical_plan(numbered)

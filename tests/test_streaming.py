@@ -21,7 +21,7 @@ class Inbox:
         self.spark, self.folder = spark, folder
 
     def deliver(self, table, rows):
-        folder = self.folder / table
+        folder = self.folder / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
@@ -32,7 +32,7 @@ class Inbox:
             self.deliver(table, rows[start::3])
 
     def stream(self, table):
-        return running.arrivals(self.spark, str(self.folder / table), table, files_per_batch=1)
+        return running.arrivals(self.spark, str(self.folder / f"{table}.parquet"), table, files_per_batch=1)
 
 
 @pytest.fixture
