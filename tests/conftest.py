@@ -14,6 +14,7 @@ from tradelens.sources.extract import Extract
 from tradelens.sources.warehouse import Warehouse
 
 SHORT_RUN_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:MetaspaceSize=512m",

@@ -53,7 +53,6 @@ def pivot_sum(
     Values that are not listed get no column, and a cell without rows is null. Conditional sums need a single
     aggregation, where ``pivot`` plans two.
     """
-    cells = [
-        F.sum(F.when(F.col(column) == value, as_column(measure))).alias(label) for value, label in labels.items()
-    ]
+    across, measure = F.col(column), as_column(measure)
+    cells = [F.sum(F.when(across == value, measure)).alias(label) for value, label in labels.items()]
     return rows.groupBy(*keys).agg(*cells)
