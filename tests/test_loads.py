@@ -142,3 +142,10 @@ def test_a_restatement_recomputes_whole_days_and_leaves_the_others(spark, extrac
         extract = extract_of(sales_orders=orders, order_lines=lines)
         sales = marts.daily_sales_restatement(spark, extract.folder, warehouse.folder.url, edited_since=since)
     assert bag(sales) == bag([(DAY, 2, 20), (date(2015, 6, 2), 1, 1)])
+
+
+def test_the_link_audit_stores_each_orphan_id_with_its_rows(spark, extract_of, warehouse):
+    extract = extract_of(stock_items=[{}], order_lines=[{"order_id": 404}, {"order_id": 404, "stock_item_id": 9}])
+    audits.source_link_audit(spark, extract.folder, warehouse.folder.url)
+    orphans = [("order_lines.order_id", 404, 2), ("order_lines.stock_item_id", 9, 1)]
+    assert bag(stored(warehouse, "orphan_ids")) == bag(orphans)

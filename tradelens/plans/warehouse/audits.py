@@ -74,12 +74,13 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _link_values(extract: Extract, table: str) -> DataFrame:
+    """A row for each filled link of each row. Links and targets go by number to keep the shuffle narrow."""
     values = [
-        F.struct(link.name, F.lit(link.target).alias("target"), F.col(link.column).alias("orphan_id"))
-        for link in LINKS
+        F.struct(F.lit(link_no), F.lit(_TARGET_TABLES.index(link.target)), F.col(link.column).alias("id"))
+        for link_no, link in enumerate(LINKS)
         if link.table == table
     ]
-    return extract[table].select(F.inline(F.array(*values))).dropna()
+    return extract[table].select(F.inline(F.array(*values))).toDF("link_no", "target_no", "orphan_id").dropna()
 
 
 def _link_sizes(extract: Extract, table: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _link_sizes(extract: Extract, table: str) -> DataFrame:
 def _target_ids(extract: Extract, table: str) -> DataFrame:
     rows = extract[table]
     ids = current(rows).select(rows.columns[0]).distinct() if "valid_to" in rows.columns else rows
-    return ids.select(F.lit(table).alias("target"), F.col(rows.columns[0]).alias("orphan_id"))
+    return ids.select(F.lit(_TARGET_TABLES.index(table)), rows.columns[0]).toDF("target_no", "orphan_id")
 
 
 def source_link_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -106,9 +107,11 @@ def source_link_audit(spark: SparkSession, source_dir: str, warehouse_dir: str |
     extract.check(*sorted({*_REFERRING_TABLES, *_TARGET_TABLES}))
     values = reduce(DataFrame.union, [_link_values(extract, table) for table in _REFERRING_TABLES])
     targets = reduce(DataFrame.union, [_target_ids(extract, table) for table in _TARGET_TABLES])
-    counted = values.groupBy("link_name", "target", "orphan_id").agg(F.count("*").alias("row_count"))
-    unmatched = counted.join(targets, ["target", "orphan_id"], "left_anti").drop("target")
-    orphans = Warehouse(spark, warehouse_dir).save("orphan_ids", unmatched)
+    counted = values.groupBy("link_no", "target_no", "orphan_id").agg(F.count("*").alias("row_count"))
+    link_name = F.array(*[link.name for link in LINKS])[F.col("link_no")].alias("link_name")
+    unmatched = counted.join(targets, ["target_no", "orphan_id"], "left_anti")
+    warehouse = Warehouse(spark, warehouse_dir)
+    orphans = warehouse.save("orphan_ids", unmatched.select(link_name, "orphan_id", "row_count"))
 
     sizes = reduce(DataFrame.union, [_link_sizes(extract, table) for table in _REFERRING_TABLES])
     per_link = orphans.read().groupBy("link_name")
