@@ -17,6 +17,7 @@ from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, document_parts,
 from tradelens.plans.fulfilment import archive
 from tradelens.plans.sales import exports, pivots
 from tradelens.sources.extract import Extract
+from tradelens.sources.literals import literal_rows
 
 
 def as_archived(row):
@@ -100,3 +101,13 @@ def test_pivot_exports_show_the_rows_of_the_view(spark, odd_dir, tmp_path):
     (as_xml,) = [file.read_text() for file in tmp_path.glob("xml/part-*")]
     assert json.loads(as_json) == [dict(zip(["years", *pivots.GROUPS], row, strict=True)) for row in view]
     assert [[int(cell.text) for cell in row] for row in ElementTree.fromstring(f"<all>{as_xml}</all>")] == view
+
+
+def test_a_day_archived_in_parts_is_stored_as_one_whole_document(spark, odd_dir, warehouse):
+    by_day, table = invoices_by_day(odd_dir), warehouse.create(archive.INVOICE_ARCHIVE)
+    busiest = max(by_day, key=lambda day: len(by_day[day]))
+    days = literal_rows(spark, [(busiest,)], "invoice_date date")
+    archive.archive_days(Extract(spark, odd_dir), days, table, rows_per_part=2)
+    (row,) = table.read().collect()
+    assert len(by_day[busiest]) > 2
+    assert json.loads(row.document, parse_float=Decimal) == by_day[busiest]

@@ -86,3 +86,10 @@ def test_numbers_survive_the_loss_of_all_shuffle_output(spark):
     scheduler.mapOutputTracker().removeOutputsOnExecutor(scheduler.executorId())
     assert numbered.collect() == before
     assert "Exchange" not in physical_plan(numbered)
+
+
+def test_the_number_of_ranges_is_capped(spark, monkeypatch):
+    monkeypatch.setattr("tradelens.operators.numbering._MOST_RANGES", 2)
+    numbered = number_rows(spark.range(100), [F.desc("id")], "n")
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 2
+    assert numbered.collect() == list(enumerate(range(99, -1, -1), start=1))

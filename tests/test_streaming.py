@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and survive a crash at the worst moment."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,6 +92,17 @@ def test_delivery_days(spark, odd_dir, inbox, warehouse, run_with_crash):
     assert bag(figures.drop("last_batch_id")) == expected(invoices.stream_delivery_days, odd_dir)
 
 
+def test_an_invoice_waits_for_its_order_over_many_batches(spark, extract_of, inbox, warehouse):
+    states = customer_states(extract_of(companies=[{}], city_versions=[{}]))
+    inbox.deliver("invoices", [{"order_id": 4, "confirmed_delivery_time": datetime(2015, 6, 4, 9)}])
+    for order_ids in ([0, 1, 2, 3], [4]):
+        for order_id in order_ids:
+            inbox.deliver("sales_orders", [{"order_id": order_id, "order_date": date(2015, 6, 1)}])
+        streams = inbox.stream("sales_orders"), inbox.stream("invoices")
+        running.catch_up(spark, invoices.keep_delivery_days(*streams, states, after_restart(warehouse)))
+    assert bag(warehouse.open(invoices.STATE_DELIVERY_DAYS).read().drop("last_batch_id")) == bag([(1, 1, 3, 3)])
+
+
 def test_purchase_records_and_their_quarantine(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "purchase_documents")
     inbox.deliver("purchase_documents", read_rows(odd_dir, "purchase_documents"))
