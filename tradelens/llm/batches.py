@@ -33,7 +33,7 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, parts)
 
 
-def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def chunks(batch: pa.RecordBatch, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that its last column holds about ``chunk_bytes``, or one longer value."""
     _, offsets = buffers(batch.columns[-1])
     start = 0
@@ -70,7 +70,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch, chunk_bytes):
+            for chunk in chunks(batch, chunk_bytes):
                 *kept, texts = chunk.columns
                 computed = _batch(compute(texts), added_in_arrow)
                 yield pa.RecordBatch.from_arrays(kept + computed.columns, chunk.schema.names[:-1] + added.names)

@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.bpe import BytePairCodec, decode, encode, load_codec
+from tradelens.llm.chosen_path import find_near_duplicates
 from tradelens.llm.digest_index import DigestIndex, find_copies
+from tradelens.llm.extraction.main_text import composed_examples, extract_main_text, fit_extractor, self_labelled_examples
 from tradelens.llm.language_id import fit_languages, identify_languages
 from tradelens.llm.packing import pack
 from tradelens.llm.pii import find_personal_data
+from tradelens.llm.quality import ImportanceModel, fit_importance, rate_quality
 from tradelens.llm.sampling import fold
+from tradelens.llm.toxicity import fit_toxicity, score_toxicity
+from tradelens.llm.vector_tiles import find_similar_vectors
 from tradelens.sources.scratch import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -40,6 +45,42 @@ def with_checksums(pieces: DataFrame, *more_columns: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more_columns)
 
 
+def quality_model(documents: DataFrame, corpus_dir: str) -> ImportanceModel:
+    """The importance weights that lead from these documents to those among them that are labelled as good."""
+    labels = read_table(documents.sparkSession, corpus_dir, "labels")
+    return fit_importance(documents, labels.where(F.col("quality") == 1).select("doc_id"))
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document with its group of near copies, by five-word shingles and a similarity of 0.75."""
+    return find_near_duplicates(read_table(spark, corpus_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The toxicity of every document. The labels of a fifth of them are ``held_out`` from training."""
+    documents, labels = (read_table(spark, corpus_dir, table) for table in ("documents", "labels"))
+    model = fit_toxicity(documents, labels.where(fold("doc_id", 5) != 0).select("doc_id", "toxic"))
+    held_out = fold("doc_id", 5).eqNullSafe(0).alias("held_out")
+    return score_toxicity(documents, model).select("doc_id", held_out, "score", "predicted")
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, corpus_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_extractor(composed_examples(spark).union(self_labelled_examples(pages))))
+
+
+def quality_weights(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The importance weight of every document, and whether resampling towards the good ones keeps it."""
+    documents = read_table(spark, corpus_dir, "documents")
+    return rate_quality(documents, quality_model(documents, corpus_dir))
+
+
+def similar_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding with its links and its group, among those of its label and from a cosine of 0.93 on."""
+    return find_similar_vectors(read_table(spark, corpus_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of them are ``held_out`` from training."""
     documents = read_table(spark, corpus_dir, "documents")
