@@ -95,6 +95,18 @@ def test_demand_forecast_ignores_later_orders(spark, sample, altered):
     assert before == after
 
 
+def test_demand_forecast_learns_from_the_oldest_month_too(spark, extract_of):
+    def forecast(oldest_quantity):
+        extract = extract_of(
+            sales_orders=[{"order_id": year, "order_date": date(year, 10, 1)} for year in range(2012, 2016)],
+            order_lines=[{"order_id": 2012, "quantity": oldest_quantity}, {"order_id": 2015, "quantity": 100}],
+            stock_items=[{"stock_groups": [{"stock_group_id": 1}]}],
+        )
+        return bag(group_demand_forecast(spark, extract.folder))
+
+    assert forecast(1) != forecast(50)
+
+
 @pytest.mark.parametrize("first_order", [date(2014, 12, 30), date(2015, 12, 31)], ids=["one example", "no examples"])
 def test_models_give_usable_numbers_with_hardly_any_history(spark, extract_of, first_order):
     folder = extract_of(

@@ -12,8 +12,11 @@ from tradelens.sources.scratch import written
 
 MONTHS = 12
 
-# Sales older than this say little about next year's level or seasons.
-_MONTHS_LEARNED_FROM = 3 * MONTHS
+# Every month of the history counts, but only half as much as one that is so many months more recent.
+_HALF_LIFE_MONTHS = 18
+
+# Slopes shrink towards zero by this much weighted spread of the months, which is about that of one year of history.
+_SLOPE_SHRINKAGE = 100.0
 
 # Growth rarely goes on undiminished, so only this share of the past trend is carried into the future.
 _TREND_DAMPING = 0.8
@@ -31,15 +34,20 @@ def _season() -> Column:
     return F.pmod("month_no", F.lit(MONTHS)).alias("season")
 
 
+def _recency(month_no: Column) -> Column:
+    return F.pow(2.0, month_no / _HALF_LIFE_MONTHS)
+
+
 def _seasonal_factors(history: DataFrame) -> DataFrame:
     """Each calendar month's ``factor`` against an average month.
 
-    All groups share one pattern, which is far steadier than any group's own. Only whole years count, so that
-    every calendar month is seen equally often.
+    All groups share one pattern, which is far steadier than any group's own. It comes from whole years, each weighted
+    as one, so that every calendar month is seen equally often.
     """
     whole_years = history.where(F.col("month_no") >= F.ceil(F.col("first_month") / MONTHS) * MONTHS)
-    average_month = whole_years.agg(F.sum("units") / MONTHS).scalar()
-    per_season = whole_years.groupBy(_season()).agg(F.sum("units").alias("units"))
+    weighted_units = F.sum(F.col("units") * _recency(F.col("month_no") - _season()))
+    average_month = whole_years.agg(weighted_units / MONTHS).scalar()
+    per_season = whole_years.groupBy(_season()).agg(weighted_units.alias("units"))
     return per_season.select("season", F.try_divide("units", average_month).alias("factor")).where("factor > 0")
 
 
@@ -49,10 +57,16 @@ def _with_factor(months: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Per group, the line through its seasonally adjusted months. Under two years of history give no slope."""
-    adjusted = F.col("units") / F.col("factor")
-    slope = F.when(F.count("*") >= 2 * MONTHS, F.regr_slope(adjusted, "month_no")).otherwise(0.0)
-    level = F.avg(adjusted) - slope * F.avg("month_no")
+    """Per group, the line through all its seasonally adjusted months, by weighted ridge regression."""
+    month, adjusted = F.col("month_no"), F.col("units") / F.col("factor")
+    total_weight = F.sum(_recency(month))
+
+    def mean(value: Column) -> Column:
+        return F.sum(_recency(month) * value) / total_weight
+
+    covariance = mean(month * adjusted) - mean(month) * mean(adjusted)
+    slope = covariance / (mean(month * month) - mean(month) ** 2 + _SLOPE_SHRINKAGE / total_weight)
+    level = mean(adjusted) - slope * mean(month)
     return history.groupBy("stock_group_id").agg(level.alias("level"), slope.alias("slope"))
 
 
@@ -60,8 +74,7 @@ def group_demand_forecast(spark: SparkSession, source_dir: str, *, year: int = 2
     """Forecast every month of the year for each group with earlier sales, from those alone, beside the outcome."""
     monthly = written(_monthly_units(Extract(spark, source_dir), year), "monthly-units")
     is_past = F.col("month_no") < 0
-    first_month = F.greatest(F.min("month_no"), F.lit(-_MONTHS_LEARNED_FROM)).alias("first_month")
-    starts = monthly.where(is_past).groupBy("stock_group_id").agg(first_month)
+    starts = monthly.where(is_past).groupBy("stock_group_id").agg(F.min("month_no").alias("first_month"))
     calendar = starts.withColumn("month_no", F.explode(F.sequence("first_month", F.lit(MONTHS - 1))))
     months = calendar.join(monthly, ["stock_group_id", "month_no"], "left").fillna(0, ["units"])
 
