@@ -55,3 +55,10 @@ def test_keys_on_a_day_match_a_search_through_all_versions(spark, extract_of):
     timeline = key_timeline(extract_of(dimension_keys=versions)["dimension_keys"])
     found = with_keys_on_day(spark.createDataFrame(probes, "buyer_id bigint, day date"), timeline, "day", BUYER)
     assert bag(found) == bag((*probe, key_in_force(*probe)) for probe in probes)
+
+
+def test_thousands_of_overlapping_versions_of_one_member_flatten_to_a_span_each(extract_of):
+    versions = [{"dimension_key": n, "customer_id": 1, "valid_from": NEW_YEAR + timedelta(n)} for n in range(5_000)]
+    timeline = key_timeline(extract_of(dimension_keys=versions)["dimension_keys"])
+    spans = timeline.select("first_day", "dimension_key")
+    assert bag(spans) == bag((version["valid_from"].date(), version["dimension_key"]) for version in versions)

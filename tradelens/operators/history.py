@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import first_midnight_from, instant
+from tradelens.sources.scratch import written
 
 BEGINNING_OF_TIME = date.min
 END_OF_TIME = date.max
@@ -42,31 +43,50 @@ def latest(versions: DataFrame, key: str, precedence: Sequence[str]) -> DataFram
     return versions.groupBy(key).agg(F.max(F.struct(*precedence)).alias("_latest")).select(key, "_latest.*")
 
 
+def _block_sizes(count: Column) -> Column:
+    """Generator: the powers of two up to a positive count."""
+    exponents = F.sequence(F.lit(0), F.length(F.bin(count)) - 1)
+    return F.explode(F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))).alias("_size")
+
+
 def daily_timeline(versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Flatten versions into spans ``[first_day, end_day)`` that do not overlap, each with its ``value``.
 
     A day belongs to the version valid at its starting midnight; among several, the latest ``valid_from`` wins,
-    then the largest value. A join on the spans can therefore never multiply a row. Versions that cover the
-    same days are reduced to their winner first, so the calendar bounds the work per key, not the history.
+    then the largest value. A join on the spans can therefore never multiply a row.
+
+    The days on which any version starts or ends cut a key's time into numbered spans, at most one for each day of the
+    calendar. Versions and spans then meet in aligned blocks of 1, 2, 4, ... spans: a version claims the first and the
+    last block of each size that it covers, and a span looks at the blocks around it. However the versions overlap, the
+    work is ``n log n``, and it is spread by block.
     """
-    ranges = (
-        versions.groupBy(
-            *keys,
-            first_midnight_from("valid_from").alias("_from"),
-            first_midnight_from("valid_to").alias("_to"),
-        )
-        .agg(F.max(F.struct("valid_from", value)).alias("_version"))
-        .where(F.col("_from") < F.col("_to"))
-        .repartition(*keys)
-    )
+    days = [first_midnight_from(name).alias(name.removeprefix("valid")) for name in ("valid_from", "valid_to")]
+    ranges = versions.groupBy(*keys, *days).agg(F.max(F.struct("valid_from", value)).alias("_version"))
+    ranges = written(ranges.where(F.col("_from") < F.col("_to")), "version-ranges")
+    in_order = Window.partitionBy(*keys).orderBy("first_day")
+    places = {
+        "end_day": F.lead("first_day").over(in_order),
+        "_span": F.row_number().over(in_order) - 1,
+        "_spans": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1,
+    }
     turning_points = ranges.select(*keys, F.explode(F.array("_from", "_to")).alias("first_day")).distinct()
-    winners = (
-        turning_points.join(ranges, list(keys))
-        .where((F.col("_from") <= F.col("first_day")) & (F.col("first_day") < F.col("_to")))
-        .groupBy(*keys, "first_day")
-        .agg(F.max(F.struct("_version", "_to")).alias("_winner"))
+    spans = written(turning_points.withColumns(places), "spans")
+
+    for day, number in (("_from", "_first"), ("_to", "_end")):
+        ranges = ranges.join(spans.select(*keys, "first_day", "_span").toDF(*keys, day, number), [*keys, day])
+    first, last = F.ceil(F.col("_first") / F.col("_size")), F.floor(F.col("_end") / F.col("_size")) - 1
+    claims = (
+        ranges.select("*", _block_sizes(F.col("_end") - F.col("_first")))
+        .where(first <= last)
+        .withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
+        .groupBy(*keys, "_size", "_block")
+        .agg(F.max("_version").alias("_version"))
     )
-    next_turn = F.lead("first_day").over(Window.partitionBy(*keys).orderBy("first_day"))
-    return winners.select(
-        *keys, "first_day", F.least(next_turn, "_winner._to").alias("end_day"), f"_winner._version.{value}"
+    return (
+        spans.where(F.col("end_day").isNotNull())
+        .select("*", _block_sizes(F.col("_spans")))
+        .withColumn("_block", F.floor(F.col("_span") / F.col("_size")))
+        .join(claims, [*keys, "_size", "_block"])
+        .groupBy(*keys, "first_day", "end_day")
+        .agg(F.max("_version")[value].alias(value))
     )
