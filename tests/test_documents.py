@@ -10,14 +10,15 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.extracts import read_rows
 from tests.helpers import NO_COALESCING, bag, configured
-from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, document_parts, documents, whole_documents
+from tradelens.operators.documents import JSON_ARRAY, ROWS_PER_PART, XML_ROWS, documents, with_part_numbers
 from tradelens.plans.fulfilment import archive
+from tradelens.plans.purchasing import outbox
 from tradelens.plans.sales import exports, pivots
 from tradelens.sources.extract import Extract
-from tradelens.sources.literals import literal_rows
 
 
 def as_archived(row):
@@ -42,14 +43,44 @@ def invoices_by_day(folder):
 
 
 @pytest.mark.parametrize("layout", [JSON_ARRAY, XML_ROWS], ids=["json", "xml"])
-def test_oversized_documents_are_built_in_bounded_parts_with_the_same_text(spark, layout):
+def test_parts_are_bounded_count_from_zero_and_add_up_to_the_whole_text(spark, layout):
     chance = random.Random(8)
     items = [(chance.choice([1, 1, 1, 2, n]), chance.choice([None, "🧩", "]", "copy", "copy"])) for n in range(3, 200)]
     rows = spark.createDataFrame(items, "key int, x string")
-    parts = document_parts(rows, ["key"], ["x"], layout.render(rows, "x"), layout, rows_per_part=10)
-    assert max(row.row_count for row in parts.collect()) == 10
-    in_one_piece = documents(rows.repartition(3), ["key"], ["x"], layout.render(rows, "x"), layout)
-    assert bag(whole_documents(parts, ["key"], layout)) == bag(in_one_piece)
+    text = layout.render(rows, "x")
+    numbered = with_part_numbers(rows, ["key"], ["x"], rows_per_part=10)
+    parts = sorted(documents(numbered, ["key", "part_no"], ["x"], text, layout).collect())
+    assert max(part.row_count for part in parts) == 10
+    for whole in documents(rows.repartition(3), ["key"], ["x"], text, layout).collect():
+        own = [part for part in parts if part.key == whole.key]
+        assert [part.part_no for part in own] == list(range((whole.row_count + 9) // 10))
+        bodies = [part.document.removeprefix(layout.opener).removesuffix(layout.closer) for part in own]
+        assert layout.opener + layout.separator.join(bodies) + layout.closer == whole.document
+
+
+def test_a_document_that_cannot_fit_is_reported_by_its_key(spark):
+    rows = spark.createDataFrame([(1, "small")] + [(7, "large")] * 9, "key int, x string")
+    with pytest.raises(SparkRuntimeException, match='{"key":7} exceeds 100 bytes'):
+        documents(rows, ["key"], ["x"], JSON_ARRAY.render(rows, "x"), JSON_ARRAY, max_bytes=100).collect()
+
+
+def test_an_export_stores_one_document_however_many_rows_it_has(spark, extract_of, tmp_path):
+    extract = extract_of(sales_orders=[{"order_id": order_id} for order_id in range(ROWS_PER_PART + 1)])
+    exports.customer_orders_json_export(spark, extract.folder, str(tmp_path / "export"))
+    (document,) = pq.read_table(tmp_path / "export")["document"].to_pylist()
+    assert [order["order_id"] for order in json.loads(document)] == list(range(ROWS_PER_PART + 1))
+
+
+def test_the_parts_of_supplier_statements_give_back_every_purchase_line(spark, odd_dir):
+    parts = outbox.supplier_statements(spark, odd_dir, rows_per_part=3).collect()
+    restored = [
+        (order["purchase_order_id"], part.supplier_id, date.fromisoformat(order["order_date"]), *line.values())
+        for part in parts
+        for order in json.loads(part.document)
+        for line in order["lines"]
+    ]
+    assert max(part.document.count("stock_item_id") for part in parts) == 3
+    assert bag(restored) == bag(Extract(spark, odd_dir)["purchase_order_lines"].drop("description"))
 
 
 def test_the_archive_holds_all_invoices_of_each_day_on_which_the_customer_was_invoiced(spark, odd_dir):
@@ -76,7 +107,7 @@ def test_archiving_a_day_again_appends_the_same_document_under_a_new_id(spark, o
 
 def test_days_and_invoices_that_had_to_be_split_are_restored_exactly(spark, odd_dir, warehouse, tmp_path):
     extract, folder = Extract(spark, odd_dir), tmp_path / "archive"
-    archive.write_archive_files(extract, str(folder), rows_per_part=2)
+    archive.write_archive_files(extract, str(folder), lines_per_part=2)
     arrays = [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
     assert max(len(array) for array in arrays) == max(len(invoice["il"]) for array in arrays for invoice in array) == 2
 
@@ -103,11 +134,14 @@ def test_pivot_exports_show_the_rows_of_the_view(spark, odd_dir, tmp_path):
     assert [[int(cell.text) for cell in row] for row in ElementTree.fromstring(f"<all>{as_xml}</all>")] == view
 
 
-def test_a_day_archived_in_parts_is_stored_as_one_whole_document(spark, odd_dir, warehouse):
-    by_day, table = invoices_by_day(odd_dir), warehouse.create(archive.INVOICE_ARCHIVE)
-    busiest = max(by_day, key=lambda day: len(by_day[day]))
-    days = literal_rows(spark, [(busiest,)], "invoice_date date")
-    archive.archive_days(Extract(spark, odd_dir), days, table, rows_per_part=2)
-    (row,) = table.read().collect()
-    assert len(by_day[busiest]) > 2
-    assert json.loads(row.document, parse_float=Decimal) == by_day[busiest]
+def test_the_parts_of_the_archive_hold_each_days_lines_in_order(spark, odd_dir):
+    def flattened(invoices):
+        return [invoice | {"il": line} for invoice in invoices for line in invoice["il"]]
+
+    by_day, restored = invoices_by_day(odd_dir), defaultdict(list)
+    for part in sorted(archive.invoice_json_archive_parts(spark, odd_dir, lines_per_part=2).collect()):
+        lines = restored[part.delivery_date.date()]
+        assert len(lines) == 2 * part.part_no and part.line_count <= 2
+        lines += flattened(json.loads(part.document or "[]", parse_float=Decimal))
+    assert max(map(len, restored.values())) > 2
+    assert restored == {day: flattened(by_day[day]) for day in restored}

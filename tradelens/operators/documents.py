@@ -1,27 +1,27 @@
 """Turning groups of rows into JSON or XML documents, and opening JSON back into rows.
 
-A group may be far too large for one task. So a document is built in *parts* of a bounded number of rows, each
-well-formed by itself. Nearly every document is a single part with ``part_no`` 0. A larger one has several
-parts with rising positive numbers, sorted and rendered in parallel, which :func:`whole_documents` joins for
-readers that need one text.
+A document is one value, built by one task. Where a group may outgrow that, :func:`with_part_numbers` first cuts it
+into *parts* of a bounded number of rows, which are rendered in parallel and are each well-formed by themselves.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tradelens.functions import json, xml
 from tradelens.functions.amounts import whole_quotient
 from tradelens.functions.columns import ColumnOrName, as_column, quoted
-from tradelens.operators.joins import skew_join
-from tradelens.operators.numbering import number_rows
+from tradelens.operators.numbering import number_within
 from tradelens.sources.scratch import written
 
 ROWS_PER_PART = 50_000
 
+# Spark cannot hold a value of 2 GB, and needs room beside a document for the rows that it is made of.
+MAX_DOCUMENT_BYTES = 1024**3
+
 # Spark's default would cut timestamps to milliseconds.
 JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -44,11 +44,6 @@ class Layout:
         body = F.array_join(F.sort_array(F.collect_list(entry))["text"], self.separator)
         return F.concat(F.lit(self.opener), body, F.lit(self.closer))
 
-    def body(self, document: Column) -> Column:
-        """A document without its opener and closer."""
-        length = F.length(document) - len(self.opener) - len(self.closer)
-        return F.substr(document, F.lit(len(self.opener) + 1), length)
-
 
 def _json_object(columns: Iterable[StructField]) -> Column:
     return F.to_json(F.struct(*[quoted(column.name) for column in columns]), JSON_OPTIONS)
@@ -74,62 +69,57 @@ def summary_document(rows: DataFrame, order_by: Sequence[ColumnOrName], layout:
     return rows.agg(layout.join(_entry(order_by, layout.render(rows))).alias("document"))
 
 
-def document_parts(
+def with_part_numbers(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Add a ``part_no`` that counts from 0 in each group and rises every ``rows_per_part`` rows of the given order.
+
+    The keys must not be null. No group, however large, passes through one task.
+    """
+    # Equal rows get a fixed serial number, so that even a flood of copies spreads over many tasks.
+    told_apart = written(rows.withColumn("_copy", F.monotonically_increasing_id()), "document-rows")
+    numbered = number_within(told_apart, keys, [*order_by, "_copy"], "_row")
+    return numbered.select(*rows.columns, whole_quotient("_row", F.lit(rows_per_part)).alias("part_no"))
+
+
+def documents(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
     text: Column,
     layout: Layout,
-    rows_per_part: int = ROWS_PER_PART,
+    max_bytes: int = MAX_DOCUMENT_BYTES,
 ) -> DataFrame:
-    """Join each group's ``text`` values in ascending order, nulls first. The keys must not be null.
+    """Join each group's ``text`` values in ascending order, nulls first: the keys, ``row_count`` and ``document``.
 
-    Returns the keys, ``part_no``, ``row_count`` and ``document``.
+    A group is measured while its rows can still spill to disk, and the job fails naming its key if it is too large.
     """
+    # The rows are shuffled before they are rendered, because their text is several times their size.
+    entries = rows.repartition(*keys).select(*keys, _entry(order_by, text).alias("_entry"))
+    size = F.sum(F.octet_length("_entry.text") + len(layout.separator)).over(Window.partitionBy(*keys))
+    complaint = F.format_string(
+        f"The document for %s exceeds {max_bytes} bytes and can only be written in parts", F.to_json(F.struct(*keys))
+    )
+    entry = F.when(size <= max_bytes, F.col("_entry")).otherwise(F.raise_error(complaint))
+    checked = entries.withColumn("_entry", entry)
+    return checked.groupBy(*keys).agg(F.count("*").alias("row_count"), layout.join(F.col("_entry")).alias("document"))
 
-    def parts(members: DataFrame, *part_keys: str) -> DataFrame:
-        # The rows are shuffled before they are rendered, because their text is several times their size.
-        entries = members.repartition(*part_keys).select(*part_keys, _entry(order_by, text).alias("_entry"))
-        document = layout.join(F.col("_entry")).alias("document")
-        return entries.groupBy(*part_keys).agg(F.count("*").alias("row_count"), document)
-
-    def single_parts(members: DataFrame) -> DataFrame:
-        part_no = F.lit(0).cast("bigint").alias("part_no")
-        return parts(members, *keys).select(*keys, part_no, "row_count", "document")
-
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > rows_per_part).select(*keys)
-    if oversized.isEmpty():
-        return single_parts(rows)
-
-    oversized = written(oversized, "oversized-documents")
-    # Equal rows get a fixed serial number, so that even a flood of copies spreads over many tasks.
-    large = skew_join(rows, oversized, keys, "left_semi").withColumn("_copy", F.monotonically_increasing_id())
-    numbered = number_rows(written(large, "oversized-rows"), [*keys, *order_by, "_copy"], "_position", start=0)
-    split = numbered.withColumn("part_no", whole_quotient("_position", F.lit(rows_per_part)) + 1)
-    return single_parts(skew_join(rows, oversized, keys, "left_anti")).union(parts(split, *keys, "part_no"))
 
+def _named_members(node: Column) -> Column:
+    return F.transform(
+        F.map_entries(json.members(node)),
+        lambda entry: F.struct(json.string(entry["key"]).alias("member_name"), entry["value"].alias("_node")),
+    )
 
-def whole_documents(parts: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
-    """One row per document, with ``row_count`` and ``document``. Only split documents are shuffled.
 
-    A document must fit in a single Spark value of 2 GB. Read the parts of anything larger one by one.
-    """
-    single = parts.where(F.col("part_no") == 0).select(*keys, "row_count", "document")
-    split = parts.where(F.col("part_no") > 0).groupBy(*keys)
-    piece = _entry(["part_no"], layout.body(F.col("document")))
-    return single.union(split.agg(F.sum("row_count"), layout.join(piece)))
+def _member_rows(rows: DataFrame, column: str, members: Column) -> DataFrame:
+    opened, node = rows.select(*rows.drop(column).columns, F.inline(members)), F.col("_node")
+    return opened.withColumns({"member_value": json.as_text(node), "member_type": json.type_of(node)}).drop("_node")
 
 
-def documents(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    text: Column,
-    layout: Layout,
-    rows_per_part: int = ROWS_PER_PART,
-) -> DataFrame:
-    """The :func:`whole_documents` of :func:`document_parts`."""
-    return whole_documents(document_parts(rows, keys, order_by, text, layout, rows_per_part), keys, layout)
+def open_object(rows: DataFrame, column: str) -> DataFrame:
+    """Do as :func:`open_json` for a column of nodes that are parsed already. Only objects give rows."""
+    return _member_rows(rows, column, _named_members(F.col(column)))
 
 
 def open_json(rows: DataFrame, column: str) -> DataFrame:
@@ -138,19 +128,9 @@ def open_json(rows: DataFrame, column: str) -> DataFrame:
     Adds ``member_name`` (an element's index), ``member_value`` and ``member_type``, a ``JsonType`` code.
     Scalars, nulls and invalid texts give no rows.
     """
-    others = [name for name in rows.columns if name != column]
-    root, node = F.col("_root"), F.col("_node")
-    named = F.transform(
-        F.map_entries(json.members(root)),
-        lambda entry: F.struct(json.string(entry["key"]).alias("member_name"), entry["value"].alias("_node")),
-    )
     indexed = F.transform(
-        json.elements(root),
+        json.elements(F.col(column)),
         lambda value, index: F.struct(index.cast("string").alias("member_name"), value.alias("_node")),
     )
-    return (
-        rows.withColumn("_root", json.parse(column))
-        .select(*others, F.inline(F.coalesce(named, indexed)))
-        .withColumns({"member_value": json.as_text(node), "member_type": json.type_of(node)})
-        .drop("_node")
-    )
+    parsed = rows.withColumn(column, json.parse(column))
+    return _member_rows(parsed, column, F.coalesce(_named_members(F.col(column)), indexed))

@@ -1,13 +1,18 @@
-"""Gapless row numbers for tables of any size."""
+"""Row numbers, running totals and neighbours' values for tables and groups of any size.
+
+A window function would send a whole table or group to one task. Here the rows are sorted into ranges, each range is
+worked on by itself, and only one figure for each range is collected.
+"""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import ColumnOrName
+from tradelens.operators.joins import skew_join
 from tradelens.sources.scratch import checkpointed
 
 # monotonically_increasing_id() holds the position within a partition in its low bits, the partition above.
@@ -25,20 +30,53 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(*order_by)
 
 
+def _placed(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows with their ``_range`` and ``_position`` in it, fixed so that losing an executor cannot change them."""
+    in_order = _in_ranges(rows, order_by).sortWithinPartitions(*order_by)
+    return checkpointed(in_order.withColumn("_place", F.monotonically_increasing_id())).withColumns(
+        {
+            "_range": F.shiftright("_place", _POSITION_BITS).cast("int"),
+            "_position": F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1),
+        }
+    )
+
+
+def _before_range(placed: DataFrame, amount: ColumnOrName) -> Column:
+    """The sum of an amount over all ranges before a row's own."""
+    sums = dict(placed.groupBy("_range").agg(F.sum(amount)).collect())
+    running = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    return F.from_json(F.lit(json.dumps(list(running))), "array<bigint>")[F.col("_range")]
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a column in front that counts up from ``start`` in the given order. The result is sorted by it.
 
-    ``row_number`` over the whole table would run in one task. Instead the rows are sorted into ranges, each
-    range is numbered by itself, and the sizes of the ranges before it are added; only those sizes are
-    collected. A checkpoint fixes the ranges, so losing an executor cannot change a number. Rows that tie on
-    all of ``order_by`` share a range: where very many may, end the order with a column that tells them apart.
+    Rows that tie on all of ``order_by`` share a range: where very many may, end the order with a column that tells
+    them apart.
     """
-    in_order = _in_ranges(rows, order_by).sortWithinPartitions(*order_by)
-    placed = checkpointed(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_place", _POSITION_BITS).cast("int")
-    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
-
-    sizes = dict(placed.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_numbers = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")
-    return placed.select((first_numbers[range_no] + position).alias(name), *rows.columns)
+    placed = _placed(rows, order_by)
+    return placed.select((_before_range(placed, F.lit(1)) + F.col("_position") + start).alias(name), *rows.columns)
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Put a column in front that counts up from 0 within each group. The keys must not be null."""
+    numbered = number_rows(rows, [*keys, *order_by], name)
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    return skew_join(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
+
+
+def running_totals(rows: DataFrame, order_by: Sequence[ColumnOrName], totals: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of a non-null integer column up to and including each row."""
+    placed = _placed(rows, order_by)
+    so_far = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [(_before_range(placed, amount) + F.sum(amount).over(so_far)).alias(name) for name, amount in totals.items()]
+    return placed.select(*rows.columns, *sums)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], column: str, name: str
+) -> DataFrame:
+    """Add the value that ``column`` has in the row before, or null in a group's first row. Keys must not be null."""
+    numbered = number_rows(rows, [*keys, *order_by], "_row")
+    earlier = numbered.select((F.col("_row") + 1).alias("_row"), *keys, F.col(column).alias(name))
+    return numbered.join(earlier, ["_row", *keys], "left").select(*rows.columns, name)

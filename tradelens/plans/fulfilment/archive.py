@@ -1,27 +1,24 @@
-"""Each day's invoices, with their lines nested, as JSON documents, and the way back from them."""
+"""Each day's invoices, with their lines nested, as JSON documents, and the way back from them.
+
+A day is either one document, or a series of *parts* with a bounded number of lines each. An invoice that a cut runs
+through appears in both parts with its share of the lines. Only parts can hold a day of any size.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tradelens.operators.changes import next_id
-from tradelens.operators.documents import (
-    JSON_ARRAY,
-    ROWS_PER_PART,
-    document_parts,
-    documents,
-    whole_documents,
-    with_nested_json,
-)
-from tradelens.operators.joins import without_broadcast
+from tradelens.operators.documents import JSON_ARRAY, ROWS_PER_PART, documents, with_nested_json, with_part_numbers
+from tradelens.operators.joins import skew_join, without_broadcast
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.common import narrowed
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
 from tradelens.sources.schemas import SOURCE_SCHEMAS
-from tradelens.sources.scratch import new_folder, written
+from tradelens.sources.scratch import new_folder
 from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
 
 # The member of an invoice's JSON object that holds its lines.
@@ -30,62 +27,65 @@ LINES_MEMBER = "il"
 INVOICE_ARCHIVE = TableDefinition(
     "invoice_archive", "archive_id bigint, delivery_date timestamp_ntz, document string"
 )
+INVOICE_ARCHIVE_PARTS = TableDefinition(
+    "invoice_archive_parts", "archive_id bigint, delivery_date timestamp_ntz, part_no bigint, document string"
+)
 
 
-def _line_arrays(lines: DataFrame, rows_per_part: int) -> DataFrame:
-    text = JSON_ARRAY.render(lines, *StructType.fromDDL(SOURCE_SCHEMAS["invoice_lines"]).names)
-    return document_parts(lines, ["invoice_id"], ["invoice_line_id"], text, JSON_ARRAY, rows_per_part)
-
-
-def _invoice_objects(invoices: DataFrame, line_arrays: DataFrame, *kept: str) -> DataFrame:
-    """The ``invoice_json`` of each invoice that has lines."""
-    text = with_nested_json(JSON_ARRAY.render(invoices), LINES_MEMBER, F.col("document")).alias("invoice_json")
+def _daily_documents(invoices: DataFrame, lines: DataFrame, lines_per_part: int | None) -> DataFrame:
+    """The ``document`` of each ``invoice_date`` that has lines, or with ``lines_per_part`` of each ``part_no``."""
+    line_text, part = JSON_ARRAY.render(lines), []
+    lines = skew_join(lines, invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    if lines_per_part:
+        lines = with_part_numbers(lines, ["invoice_date"], ["invoice_id", "invoice_line_id"], lines_per_part)
+        part = ["part_no"]
+    line_arrays = documents(lines, ["invoice_id", *part], ["invoice_line_id"], line_text, JSON_ARRAY)
     with_lines = invoices.join(without_broadcast(line_arrays), "invoice_id")
-    return with_lines.select("invoice_id", "invoice_date", *kept, text)
+    text = with_nested_json(JSON_ARRAY.render(invoices), LINES_MEMBER, F.col("document"))
+    return documents(with_lines, ["invoice_date", *part], ["invoice_id"], text, JSON_ARRAY)
 
 
-def archive_days(extract: Extract, days: DataFrame, archive: Table, rows_per_part: int = ROWS_PER_PART) -> None:
-    """Append a row for each distinct ``invoice_date`` in ``days``, all in one job, under ids that go on.
+def archive_days(extract: Extract, days: DataFrame, archive: Table, lines_per_part: int | None = None) -> int:
+    """Archive each distinct ``invoice_date`` in ``days``, all in one job, under ids that go on. Returns the first.
 
-    Its document holds every customer's invoices of that day, and is null if none of them has lines. A day too
-    large for one value belongs in :func:`write_archive_files`.
+    A day's document holds every customer's invoices of that day, and is null if none of them has lines.
+    ``lines_per_part`` is for a table of parts.
     """
     first_id = next_id(archive.read(), "archive_id")
     days = number_rows(days.distinct(), ["invoice_date"], "archive_id", start=first_id)
     invoices = extract["invoices"]
     # Distinct dates are bounded by the calendar, so they can always be broadcast.
     invoices = invoices.join(F.broadcast(days), "invoice_date", "left_semi").select(*invoices.columns)
-    nearby_lines = narrowed(extract, "invoice_lines", invoices, "invoice_id")
-    lines = written(nearby_lines.join(invoices, "invoice_id", "left_semi"), "archived-lines")
-
-    line_arrays = whole_documents(_line_arrays(lines, rows_per_part), ["invoice_id"], JSON_ARRAY)
-    objects = _invoice_objects(invoices, line_arrays)
-    daily = documents(objects, ["invoice_date"], ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
-    rows = days.join(without_broadcast(daily), "invoice_date", "left")
+    daily = _daily_documents(invoices, narrowed(extract, "invoice_lines", invoices, "invoice_id"), lines_per_part)
+    rows = days.join(without_broadcast(daily), "invoice_date", "left").fillna(0)
     archive.append(rows.withColumnRenamed("invoice_date", "delivery_date"))
+    return first_id
 
 
-def archive_day(extract: Extract, day: date, archive: Table) -> None:
-    """Append one day's document to the archive."""
-    archive_days(extract, literal_rows(extract.spark, [(day,)], "invoice_date date"), archive)
+def archive_day(extract: Extract, day: date, archive: Table) -> int:
+    """Append one day's document to the archive, and return its id."""
+    return archive_days(extract, literal_rows(extract.spark, [(day,)], "invoice_date date"), archive)
 
 
-def archive_days_of_customer(extract: Extract, customer_id: int, archive: Table) -> None:
-    """Append the document of every day on which the customer was invoiced."""
+def archive_days_of_customer(
+    extract: Extract, customer_id: int, archive: Table, lines_per_part: int | None = None
+) -> None:
+    """Archive every day on which the customer was invoiced."""
     invoiced = extract["invoices"].where(F.col("customer_id") == customer_id)
-    archive_days(extract, invoiced.select("invoice_date"), archive)
+    archive_days(extract, invoiced.select("invoice_date"), archive, lines_per_part)
 
 
 def with_document_counts(archived: DataFrame) -> DataFrame:
-    """Add the ``invoice_count`` and ``line_count`` found in each stored document."""
-    outline = f"array<struct<{LINES_MEMBER}: array<struct<invoice_line_id: bigint>>>>"
-    lines_per_invoice = F.transform(F.from_json("document", outline), lambda row: F.array_size(row[LINES_MEMBER]))
-    line_count = F.aggregate("_sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)
-    return archived.withColumn("_sizes", lines_per_invoice).select(
-        *archived.columns,
-        F.zeroifnull(F.array_size("_sizes")).cast("bigint").alias("invoice_count"),
-        F.zeroifnull(line_count).alias("line_count"),
-    )
+    """Add the ``invoice_count`` and ``line_count`` found in each stored document.
+
+    Quotes within JSON strings are escaped, so a member's quoted name can be counted without parsing anything.
+    """
+
+    def occurrences(member: str) -> Column:
+        return F.zeroifnull(F.regexp_count("document", F.lit(f'"{member}":'))).cast("bigint")
+
+    counts = {"invoice_count": occurrences(LINES_MEMBER), "line_count": occurrences("invoice_line_id")}
+    return archived.withColumns(counts)
 
 
 def invoice_json_archive(
@@ -97,17 +97,24 @@ def invoice_json_archive(
     return with_document_counts(archive.read())
 
 
-def write_archive_files(extract: Extract, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
-    """Write every day's document as one line of the JSON files in a new folder.
+def invoice_json_archive_parts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    customer_id: int = 1,
+    lines_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """Rebuild the table ``invoice_archive_parts``: the days of :func:`invoice_json_archive`, in parts from 0."""
+    archive = Warehouse(spark, warehouse_dir).create(INVOICE_ARCHIVE_PARTS)
+    archive_days_of_customer(Extract(spark, source_dir), customer_id, archive, lines_per_part)
+    return with_document_counts(archive.read())
 
-    A day with more than ``rows_per_part`` invoices goes on in further lines, and an invoice with more lines
-    than that is repeated with each share of them, so no task ever holds a whole large day or invoice.
-    """
-    shares = _line_arrays(extract["invoice_lines"], rows_per_part).withColumnRenamed("part_no", "share")
-    objects = _invoice_objects(extract["invoices"], shares, "share")
-    keys = ["invoice_date", "share"]
-    parts = document_parts(objects, keys, ["invoice_id"], F.col("invoice_json"), JSON_ARRAY, rows_per_part)
-    parts.select("document").write.text(folder)
+
+def write_archive_files(extract: Extract, folder: str, lines_per_part: int | None = None) -> None:
+    """Write every day's document, or with ``lines_per_part`` every part, as one line of JSON files in a new folder."""
+    daily = _daily_documents(extract["invoices"], extract["invoice_lines"], lines_per_part)
+    daily.select("document").write.text(folder)
 
 
 def restore_archive_files(folder: str, warehouse: Warehouse) -> tuple[Table, Table]:
@@ -120,10 +127,15 @@ def restore_archive_files(folder: str, warehouse: Warehouse) -> tuple[Table, Tab
 
 
 def invoice_archive_restore(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, archive_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    archive_dir: str | None = None,
+    *,
+    lines_per_part: int | None = None,
 ) -> DataFrame:
     """Archive all invoices as JSON files, restore them from those files, and return each line with its invoice."""
     archive_dir = archive_dir or new_folder(spark, "invoice-archive")
-    write_archive_files(Extract(spark, source_dir), archive_dir)
+    write_archive_files(Extract(spark, source_dir), archive_dir, lines_per_part)
     invoices, lines = (table.read() for table in restore_archive_files(archive_dir, Warehouse(spark, warehouse_dir)))
     return lines.join(invoices, "invoice_id").select(*lines.columns, *invoices.drop("invoice_id").columns)

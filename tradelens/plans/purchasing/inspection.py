@@ -1,25 +1,30 @@
 """Looking inside purchase documents without assuming anything about their members."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions import json
 from tradelens.functions.columns import evaluated_once
-from tradelens.operators.documents import open_json
+from tradelens.operators.documents import open_object
 from tradelens.plans.purchasing.records import RECORDS_PATH, delivered_once, split_records
 from tradelens.sources.extract import Extract
 from tradelens.sources.views import define_view
 
 
+def _extracted(spark: SparkSession, source_dir: str, part: Column) -> DataFrame:
+    """A part of each document, once. It is cut out first, so dropping redeliveries shuffles no whole payloads."""
+    return delivered_once(Extract(spark, source_dir)["purchase_documents"].select("document_id", part))
+
+
 def leading_purchase_records(
     spark: SparkSession, source_dir: str, *, path: str = RECORDS_PATH, count: int = 2
 ) -> DataFrame:
     """Each document's first ``count`` records as rows of JSON text; null where there is no object or array."""
-    documents = delivered_once(Extract(spark, source_dir)["purchase_documents"])
     leading = evaluated_once(
         json.json_elements("payload", path), lambda nodes: F.array(*[F.get(nodes, index) for index in range(count)])
     )
-    rows = documents.select("document_id", F.posexplode(leading).alias("record_index", "record"))
+    documents = _extracted(spark, source_dir, leading.alias("records"))
+    rows = documents.select("document_id", F.posexplode("records").alias("record_index", "record"))
     return rows.select("document_id", "record_index", json.container(F.col("record")).alias("record_json"))
 
 
@@ -31,9 +36,9 @@ def shred_purchase_records(
     The first two records, or as many as ``element`` needs, stay readable in the view ``staged_purchase_records``.
     """
     records = leading_purchase_records(spark, source_dir, path=path, count=max(2, element + 1))
-    chosen = define_view(records, "staged_purchase_records").where(F.col("record_index") == element)
-    text = evaluated_once(F.col("record_json"), lambda record: F.when(record.startswith("{"), record))
-    return open_json(chosen.select("document_id", text.alias("object_json")), "object_json")
+    define_view(records, "staged_purchase_records")
+    chosen = _extracted(spark, source_dir, F.get(json.json_elements("payload", path), element).alias("record"))
+    return open_object(chosen, "record")
 
 
 def purchase_member_profile(spark: SparkSession, source_dir: str) -> DataFrame:

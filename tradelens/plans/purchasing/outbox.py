@@ -1,21 +1,33 @@
-"""The documents that go out to suppliers."""
+"""The documents that go out to suppliers.
+
+Those that grow with a supplier come in parts of at most ``rows_per_part`` rows, numbered from 0 by ``part_no``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import month_start
-from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, documents, with_nested_json
+from tradelens.operators.documents import (
+    JSON_ARRAY,
+    ROWS_PER_PART,
+    XML_ROWS,
+    documents,
+    with_nested_json,
+    with_part_numbers,
+)
 from tradelens.sources.extract import Extract
 
 _ORDER_KEYS = ["supplier_id", "order_date", "purchase_order_id"]
 _LINE_FIELDS = ["stock_item_id", "ordered_outers", "description"]
 
 
-def supplier_price_lists(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each supplier to confirm, a JSON array of its items with the prices that the catalogue holds."""
-    items = Extract(spark, source_dir)["stock_items"]
-    text = JSON_ARRAY.render(items, "stock_item_id", "barcode", "unit_price", "recommended_retail_price")
-    return documents(items, ["supplier_id"], ["stock_item_id"], text, JSON_ARRAY)
+def supplier_price_lists(spark: SparkSession, source_dir: str, *, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """For each supplier to confirm, JSON arrays of its items with the prices that the catalogue holds."""
+    fields = ["stock_item_id", "barcode", "unit_price", "recommended_retail_price"]
+    items = Extract(spark, source_dir)["stock_items"].select("supplier_id", *fields)
+    items = with_part_numbers(items, ["supplier_id"], ["stock_item_id"], rows_per_part)
+    text = JSON_ARRAY.render(items, *fields)
+    return documents(items, ["supplier_id", "part_no"], ["stock_item_id"], text, JSON_ARRAY)
 
 
 def purchase_orders_as_xml(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,11 +36,15 @@ def purchase_orders_as_xml(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents(lines, _ORDER_KEYS, _LINE_FIELDS, XML_ROWS.render(lines, *_LINE_FIELDS), XML_ROWS)
 
 
-def supplier_statements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per supplier and month, a JSON array of the purchase orders, each with its ``lines`` nested."""
-    lines = Extract(spark, source_dir)["purchase_order_lines"]
+def supplier_statements(spark: SparkSession, source_dir: str, *, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Per supplier and month, JSON arrays of the purchase orders, each with its ``lines`` nested.
+
+    Parts are cut by lines, and an order that a cut runs through appears in both with its share of them.
+    """
     fields = ["stock_item_id", "ordered_outers"]
-    orders = documents(lines, _ORDER_KEYS, fields, JSON_ARRAY.render(lines, *fields), JSON_ARRAY)
-    dated = orders.withColumn("month_start", month_start("order_date"))
-    text = with_nested_json(JSON_ARRAY.render(dated, "purchase_order_id", "order_date"), "lines", F.col("document"))
-    return documents(dated, ["supplier_id", "month_start"], ["order_date", "purchase_order_id"], text, JSON_ARRAY)
+    statement, order = ["supplier_id", "month_start"], ["order_date", "purchase_order_id"]
+    lines = Extract(spark, source_dir)["purchase_order_lines"].withColumn("month_start", month_start("order_date"))
+    lines = with_part_numbers(lines.select(*statement, *order, *fields), statement, [*order, *fields], rows_per_part)
+    orders = documents(lines, [*statement, "part_no", *order], fields, JSON_ARRAY.render(lines, *fields), JSON_ARRAY)
+    text = with_nested_json(JSON_ARRAY.render(orders, "purchase_order_id", "order_date"), "lines", F.col("document"))
+    return documents(orders, [*statement, "part_no"], order, text, JSON_ARRAY)

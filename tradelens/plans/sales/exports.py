@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.functions.dates import month_start
 from tradelens.functions.text import folded
-from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, Layout, document_parts, whole_documents
+from tradelens.operators.documents import JSON_ARRAY, XML_ROWS, Layout, documents, with_part_numbers
 from tradelens.operators.numbering import number_rows
 from tradelens.plans.common import customers
 from tradelens.sources.extract import Extract
@@ -19,17 +19,18 @@ def _exported(rows: DataFrame, export_dir: str | None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _exported_documents(
+def _rendered(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
     fields: Sequence[str],
     layout: Layout,
-    export_dir: str | None,
+    rows_per_part: int | None,
 ) -> DataFrame:
-    """Write the documents, oversized ones in parts, and read them back whole."""
-    parts = document_parts(rows, keys, order_by, layout.render(rows, *fields), layout)
-    return whole_documents(_exported(parts, export_dir), keys, layout)
+    """One document for each key, or with ``rows_per_part`` one for each key and ``part_no``."""
+    if rows_per_part:
+        rows, keys = with_part_numbers(rows, keys, order_by, rows_per_part), [*keys, "part_no"]
+    return documents(rows, keys, order_by, layout.render(rows, *fields), layout)
 
 
 def sorted_order_export(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
@@ -45,19 +46,28 @@ def sorted_order_export(spark: SparkSession, source_dir: str, export_dir: str |
     return _exported(numbered.select("row_no", *columns), export_dir)
 
 
-def customer_orders_json_export(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export each customer's orders of each month as a JSON array, by date and id."""
+def customer_orders_json_export(
+    spark: SparkSession, source_dir: str, export_dir: str | None = None, *, rows_per_part: int | None = None
+) -> DataFrame:
+    """Export each customer's orders of each month as a JSON array, by date and id.
+
+    With ``rows_per_part``, every document is written as numbered parts, so that none can be too large.
+    """
     orders = Extract(spark, source_dir)["sales_orders"].withColumn("order_month", month_start("order_date"))
     fields = ["order_id", "order_date", "expected_delivery_date", "backorder_order_id", "picked_by_person_id"]
-    documents = _exported_documents(
-        orders, ["customer_id", "order_month"], ["order_date", "order_id"], fields, JSON_ARRAY, export_dir
-    )
-    return documents.withColumnRenamed("row_count", "order_count")
+    keys, order_by = ["customer_id", "order_month"], ["order_date", "order_id"]
+    arrays = _rendered(orders, keys, order_by, fields, JSON_ARRAY, rows_per_part)
+    return _exported(arrays.withColumnRenamed("row_count", "order_count"), export_dir)
 
 
-def order_lines_xml_export(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export each order's lines as XML rows, sorted by their content so that the text is reproducible."""
+def order_lines_xml_export(
+    spark: SparkSession, source_dir: str, export_dir: str | None = None, *, rows_per_part: int | None = None
+) -> DataFrame:
+    """Export each order's lines as XML rows, sorted by their content so that the text is reproducible.
+
+    With ``rows_per_part``, every document is written as numbered parts, so that none can be too large.
+    """
     lines = Extract(spark, source_dir)["order_lines"]
     fields = ["stock_item_id", "description", "quantity", "unit_price"]
-    documents = _exported_documents(lines, ["order_id"], fields, fields, XML_ROWS, export_dir)
-    return documents.withColumnRenamed("row_count", "line_count")
+    texts = _rendered(lines, ["order_id"], fields, fields, XML_ROWS, rows_per_part)
+    return _exported(texts.withColumnRenamed("row_count", "line_count"), export_dir)
