@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.extracts import write_extract
 from tests.odd_rows import ODD_ROWS
@@ -43,6 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +60,12 @@ def extract_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return lambda **tables: Extract(spark, write_extract(tmp_path_factory.mktemp("extract"), **tables))
 
 
+@pytest.fixture
+def run(spark: SparkSession, extract_of: Callable[..., Extract]) -> Callable[..., DataFrame]:
+    """Runs a job over an extract of a few rows per table."""
+    return lambda job, **tables: job(spark, extract_of(**tables).folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

@@ -32,11 +32,16 @@ _DEFAULTS = {"backorder_order_id": None, "alternate_contact_person_id": None, "v
 _NO_DIMENSION = dict.fromkeys(["city_id", "customer_id", "employee_id", "stock_item_id"])
 
 
+def rows_of(columns: str, *values: object) -> list[dict]:
+    """Rows from the values of a few columns: a tuple for each row, or a plain value if there is one column."""
+    return [dict(zip(columns.split(), row if isinstance(row, tuple) else [row], strict=True)) for row in values]
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """The rows with all of the table's columns, filling in those that they leave out."""
     columns = re.findall(r"(\w+) (decimal\(\d+,\d\)|\w+)", SOURCE_SCHEMAS[table].split("<")[0])
     defaults = {name: _DEFAULTS.get(name, _TYPES[data_type][1]) for name, data_type in columns}
-    if table == "dimension_keys":
+    if table in ("dimension_keys", "member_changes"):
         defaults |= _NO_DIMENSION
     assert all(row.keys() <= defaults.keys() for row in rows), f"unknown column in {table}"
     schema = pa.schema([(name, _TYPES[data_type][0]) for name, data_type in columns])
@@ -49,7 +54,7 @@ def read_rows(folder: Path | str, table: str) -> list[dict]:
 
 
 def write_extract(folder: Path, base: Path | None = None, **tables: list[dict]) -> str:
-    """Write all twelve tables, each with the rows of the ``base`` extract, if any, and then the given ones."""
+    """Write all tables, each with the rows of the ``base`` extract, if any, and then the given ones."""
     assert tables.keys() <= SOURCE_SCHEMAS.keys()
     for table in SOURCE_SCHEMAS:
         rows = (read_rows(base, table) if base else []) + tables.get(table, [])

@@ -51,8 +51,10 @@ def stored(warehouse: Warehouse, table: str) -> DataFrame:
 
 def after_restart(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new application without a metastore finds it: nothing but folders."""
-    for table in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary").collect():
-        warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{table.tableName}")
+    for kind in ("VIEW", "TABLE"):
+        for _, name, is_temporary in warehouse.spark.sql(f"SHOW {kind}S IN {warehouse.database}").collect():
+            if not is_temporary:
+                warehouse.spark.sql(f"DROP {kind} {warehouse.qualified(name)}")
     return Warehouse(warehouse.spark, warehouse.folder.url)
 
 

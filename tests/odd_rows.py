@@ -47,6 +47,7 @@ ODD_ROWS = {
         *[{"order_id": -3, "stock_item_id": -1, "quantity": 2**31 - 1, "unit_price": Decimal("999999.99")}] * 2,
         {"order_id": -3, "stock_item_id": -1, "quantity": -(2**31), "description": "🧩" * 9 + "   "},
         {"order_id": -404, "stock_item_id": -2, "description": "\tten chars"},
+        {"order_id": -404, "description": "🧩" * 51, "package_type_name": "TEXT "},
     ],
     "invoices": [
         {"invoice_id": BIG, "order_id": BIG, "customer_id": BIG, "delivery_instructions": f"{AWKWARD_TEXT}\n\r\x00}}"},
@@ -65,6 +66,7 @@ ODD_ROWS = {
     "purchase_order_lines": [
         *[{"purchase_order_id": -1, "stock_item_id": BIG, "ordered_outers": 2**31 - 1, "description": "<&>"}] * 2,
         {"purchase_order_id": -1, "stock_item_id": -404, "ordered_outers": 0},
+        *({"purchase_order_id": -2, "supplier_id": supplier_id} for supplier_id in (1, 900)),
     ],
     "purchase_documents": [
         *[{"document_id": BIG, "payload": _payload(_record(Dock={"z": [True, None], "a": AWKWARD_TEXT}))}] * 3,
@@ -127,4 +129,23 @@ ODD_ROWS = {
         {"dimension_key": -5, "stock_item_id": BIG, "valid_from": datetime(2014, 1, 1)},
         {"dimension_key": -6},
     ],
+    "purchase_quantities": [
+        *[{"document_id": -3, "record_index": 0, "ordered_outers": 4}] * 2,
+        {"document_id": -3, "record_index": 9},
+    ],
+    "order_line_revisions": [
+        *[{"revision_line_id": BIG, "order_id": BIG, "revision_no": 2, "unit_price": None}] * 2,
+        {"revision_line_id": -1, "order_id": BIG, "revision_no": 2, "unit_price": None},
+        {"revision_line_id": -2, "order_id": BIG, "is_withdrawn": True},
+        {"revision_line_id": -3, "order_id": -2, "is_withdrawn": True},
+        {"revision_line_id": -4, "order_id": -404},
+    ],
+    "member_changes": [
+        {"change_id": -1, "stock_item_id": BIG, "changed_at": NEW_YEAR, "member_name": None, "member_detail": None},
+        *[{"change_id": BIG, "stock_item_id": BIG, "changed_at": NEW_YEAR, "member_name": AWKWARD_TEXT}] * 2,
+        {"change_id": -2, "stock_item_id": BIG},
+        {"change_id": -3, "city_id": BIG},
+        {"change_id": -4, "city_id": BIG, "customer_id": BIG, "is_deleted": True},
+        {"change_id": -5},
+    ],
 }

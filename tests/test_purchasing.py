@@ -73,14 +73,19 @@ def test_migration_groups_records_into_new_orders_once(extract_of, warehouse):
         companies=[{"company_id": 5, "is_supplier": True}, {"company_id": 6, "is_supplier": True}, {"company_id": 7}],
         purchase_order_lines=[{"purchase_order_id": 40}],
         purchase_documents=[
-            document(1, record(), record(Supplier=6), record(), record(Supplier=7), record(StockItemName="jug"))
+            document(1, record(), record(Supplier=6), record(), record(Supplier=7), record(StockItemName="jug")),
+            document(2, record()),
+        ],
+        purchase_quantities=[
+            *({"record_index": index, "ordered_outers": 3} for index in (0, 0, 1, 2)),
+            *({"document_id": 2, "record_index": 0, "ordered_outers": outers} for outers in (5, -5)),
         ],
     )
     lines = warehouse.save("purchase_order_lines", extract["purchase_order_lines"])
     lines.add_columns(migration.PROVENANCE_COLUMNS)
     for _ in range(2):
         migration.migrate_documents(extract, lines, warehouse)
-        orders = lines.read().select("purchase_order_id", "record_index")
-        assert bag(orders) == bag([(40, None), (41, 0), (41, 2), (42, 1)])
+        orders = lines.read().select("purchase_order_id", "record_index", "ordered_outers")
+        assert bag(orders) == bag([(40, None, 1), (41, 0, 6), (41, 2, 3), (42, 1, 3)])
         rejects = stored(warehouse, "migration_rejects").select("record_index", "record_status")
-        assert bag(rejects) == bag([(3, "unknown_supplier"), (4, "unknown_item")])
+        assert bag(rejects) == bag([(3, "unknown_supplier"), (4, "unknown_item"), (0, "no_quantity")])

@@ -14,21 +14,23 @@ from tradelens.sources.warehouse import Table, Warehouse
 
 PROVENANCE_COLUMNS = "document_id bigint, record_index int"
 
-# A record states no quantity, so it orders a single outer pack.
-_OUTERS_PER_RECORD = 1
 _ORDER_KEYS = ["sent_at", "document_id", "supplier_id", "order_date"]
 
 
 def _resolved(records: DataFrame, extract: Extract) -> DataFrame:
-    """Add each record's ``stock_item_id``, and fail those that name no known supplier or item."""
+    """Add each record's item id and packs, and fail those that name no known supplier or item, or order nothing."""
+    record_keys = ["document_id", "record_index"]
+    packs = extract["purchase_quantities"].groupBy(*record_keys).agg(F.sum("ordered_outers").alias("ordered_outers"))
     suppliers = extract["companies"].select(F.col("company_id").alias("supplier_id"), "is_supplier")
     items = extract["stock_items"].groupBy(folded("stock_item_name").alias("name_key"))
     first_items = items.agg(F.min("stock_item_id").alias("stock_item_id"))
-    named = records.withColumn("name_key", folded("stock_item_name")).join(suppliers, "supplier_id", "left")
+    counted = records.join(packs, record_keys, "left")
+    named = counted.withColumn("name_key", folded("stock_item_name")).join(suppliers, "supplier_id", "left")
     status = (
         F.when(F.col("record_status") != "ok", F.col("record_status"))
         .when(~F.col("is_supplier").eqNullSafe(True), "unknown_supplier")
         .when(F.col("stock_item_id").isNull(), "unknown_item")
+        .when(F.zeroifnull(F.col("ordered_outers").try_cast("int")) <= 0, "no_quantity")
         .otherwise("ok")
     )
     resolved = skew_join(named, first_items, "name_key", "left").withColumn("record_status", status)
@@ -38,9 +40,9 @@ def _resolved(records: DataFrame, extract: Extract) -> DataFrame:
 def migrate_documents(extract: Extract, purchase_lines: Table, warehouse: Warehouse) -> None:
     """Append a purchase line for each sound record that has none yet.
 
-    A document's records for one supplier and date form one purchase order. Order ids go on from the largest
-    stored, in order of sending. Records that cannot be used are listed in ``migration_rejects``, and are tried
-    again by the next run, when their supplier or item may be known.
+    A record orders the sum of its entries in ``purchase_quantities``. A document's records for one supplier and date
+    form one purchase order. Order ids go on from the largest stored, in order of sending. Records that cannot be used
+    are listed in ``migration_rejects``, and are tried again by the next run, when what they lack may have come.
     """
     stored = purchase_lines.read()
     sent = typed_records(delivered_once(extract["purchase_documents"]))
@@ -53,9 +55,7 @@ def migrate_documents(extract: Extract, purchase_lines: Table, warehouse: Wareho
     first_id = next_id(stored, "purchase_order_id")
     orders = number_rows(sound.select(*_ORDER_KEYS).distinct(), _ORDER_KEYS, "purchase_order_id", start=first_id)
     lines = skew_join(sound, orders, _ORDER_KEYS)
-    purchase_lines.append(
-        lines.withColumns({"ordered_outers": F.lit(_OUTERS_PER_RECORD), "description": F.col("stock_item_name")})
-    )
+    purchase_lines.append(lines.withColumn("description", F.col("stock_item_name")))
 
 
 def purchase_order_migration(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,3 +11,6 @@ UNION ALL SELECT 'people', count(*), min(#1), max(#1) FROM people
 UNION ALL SELECT 'city_versions', count(*), min(#1), max(#1) FROM city_versions
 UNION ALL SELECT 'countries', count(*), min(#1), max(#1) FROM countries
 UNION ALL SELECT 'dimension_keys', count(*), min(#1), max(#1) FROM dimension_keys
+UNION ALL SELECT 'purchase_quantities', count(*), min(#1), max(#1) FROM purchase_quantities
+UNION ALL SELECT 'order_line_revisions', count(*), min(#1), max(#1) FROM order_line_revisions
+UNION ALL SELECT 'member_changes', count(*), min(#1), max(#1) FROM member_changes

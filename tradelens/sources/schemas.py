@@ -1,4 +1,4 @@
-"""The declared columns of the twelve extracted tables."""
+"""The declared columns of the extracted tables."""
 
 SOURCE_SCHEMAS = {
     "sales_orders": """
@@ -41,4 +41,11 @@ SOURCE_SCHEMAS = {
     "dimension_keys": """
         dimension_key bigint, city_id bigint, customer_id bigint, employee_id bigint, stock_item_id bigint,
         valid_from timestamp_ntz, valid_to timestamp_ntz""",
+    "purchase_quantities": "document_id bigint, record_index int, ordered_outers int",
+    "order_line_revisions": """
+        revision_line_id bigint, order_id bigint, revision_no int, received_at timestamp_ntz, is_withdrawn boolean,
+        stock_item_id bigint, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3)""",
+    "member_changes": """
+        change_id bigint, changed_at timestamp_ntz, city_id bigint, customer_id bigint, employee_id bigint,
+        stock_item_id bigint, is_deleted boolean, member_name string, member_detail string""",
 }
