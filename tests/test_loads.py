@@ -73,6 +73,26 @@ def test_an_increment_replaces_edited_orders_and_can_be_repeated(extract_of, war
         assert bag(log) == bag([(8, datetime(2015, 3, 31), 5), (9, datetime(2015, 7, 5), 3)])
 
 
+def test_a_restart_runs_only_the_increments_that_are_not_logged(spark, extract_of, warehouse, monkeypatch):
+    folder, started = extract_of(sales_orders=[{}], order_lines=[{}]).folder, []
+    cutoffs = [datetime(2015, 1, 1), datetime(2016, 1, 1)]
+    increments.order_fact_incremental_load(spark, folder, warehouse.folder.url, cutoffs=cutoffs)
+    monkeypatch.setattr(increments, "load_increment", lambda *arguments: started.append(arguments[2:]))
+    increments.order_fact_incremental_load(spark, folder, after_restart(warehouse).folder.url)
+    assert started == [(None, 10)]
+
+
+def test_a_disputed_purchase_order_is_set_aside_until_it_is_put_right(spark, extract_of, warehouse):
+    def load(*suppliers_of_second):
+        lines = [{}, *({"purchase_order_id": 2, "supplier_id": supplier_id} for supplier_id in suppliers_of_second)]
+        folder = extract_of(purchase_order_lines=lines).folder
+        return bag(marts.purchase_order_headers(spark, folder, warehouse.folder.url))
+
+    assert load(5, 6) == bag([(1, 1, DAY, 1, True), (2, None, DAY, 2, False)])
+    assert values(stored(warehouse, "purchase_order_rejects")) == [2]
+    assert load(5, 5) == bag([(1, 1, DAY, 1, True), (2, 5, DAY, 2, True)])
+
+
 def test_the_nightly_run_resumes_at_the_stage_that_failed(spark, odd_dir, warehouse, monkeypatch):
     report = expected(nightly.warehouse_nightly_run, odd_dir)
 

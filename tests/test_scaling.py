@@ -4,11 +4,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCAST, NO_COALESCING, bag, configured, expected, physical_plan
+from tests.helpers import NO_BROADCAST, NO_COALESCING, configured, physical_plan
+from tradelens.functions.dates import on_days
 from tradelens.operators import joins
-from tradelens.plans.sales import items, origins, rankings, totals
+from tradelens.plans.common import totals_of
+from tradelens.plans.parties.accounts import account_statements
+from tradelens.plans.purchasing.inspection import shred_purchase_records
+from tradelens.plans.sales import items, rankings, totals
+from tradelens.plans.warehouse.audits import order_fact_lookup_audit
 from tradelens.plans.warehouse.order_facts import ORDER_LINE_STAGING, stage_order_lines
-from tradelens.sources.extract import Extract
 
 # Makes a few kilobytes look as large to adaptive execution as hundreds of megabytes do by default.
 EASILY_SKEWED = NO_BROADCAST | {
@@ -49,14 +53,13 @@ def test_a_year_and_the_needed_columns_reach_the_scans(spark, odd_dir):
     assert "ReadSchema: struct<order_id:bigint,stock_item_id:bigint,quantity:int>" in plan
 
 
-def test_dates_and_their_range_of_ids_reach_the_scans_through_a_stage(spark, extract_of, monkeypatch):
-    monkeypatch.setattr(joins, "NARROWING_BYTES", 0)
+def test_dates_and_their_range_of_ids_reach_the_scans_through_a_stage(spark, extract_of):
     extract = extract_of(sales_orders=[{"order_id": day, "order_date": date(2015, 3, day)} for day in range(1, 20)])
     with configured(spark, FULL_PLAN_TEXT):
         plan = physical_plan(totals.next_week_orders(spark, extract.folder, day=date(2015, 3, 1)))
     assert "GreaterThan(order_date,2015-03-01), LessThanOrEqual(order_date,2015-03-08)" in plan
-    (lines_scan,) = [line for line in plan.splitlines() if "order_lines.parquet" in line]
-    assert "GreaterThanOrEqual(order_id,2), LessThanOrEqual(order_id,8)" in lines_scan
+    (scan,) = [line for line in plan.splitlines() if "order_lines.parquet" in line]
+    assert "GreaterThanOrEqual(order_id,2), LessThanOrEqual(order_id,8)" in scan
 
 
 def test_a_constant_order_id_reaches_the_scans_through_the_table_function(spark, odd_dir):
@@ -69,9 +72,43 @@ def test_rankings_drop_losers_before_the_shuffle(spark, odd_dir):
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan.splitlines())
 
 
-def test_a_middling_catalogue_is_spread_before_its_json_is_parsed(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(Extract, "size", lambda self, table: 50 * 1024**2)
-    result = origins.items_by_origin(spark, odd_dir)
-    after_shuffle, before_shuffle = physical_plan(result).split("Exchange")
-    assert "from_json" in after_shuffle and "from_json" not in before_shuffle
-    assert bag(result) == expected(origins.items_by_origin, odd_dir)
+def lines_scan(rows):
+    with configured(rows.sparkSession, FULL_PLAN_TEXT):
+        (scan,) = [line for line in physical_plan(rows).splitlines() if "order_lines.parquet" in line]
+    return scan
+
+
+def test_each_of_several_days_gets_its_own_range_of_ids(extract_of):
+    extract = extract_of(sales_orders=[{"order_id": n, "order_date": date(2015, 3, n // 10)} for n in range(10, 300)])
+    orders = extract["sales_orders"].where(on_days("order_date", [date(2015, 3, 2), date(2015, 3, 28)]))
+    scan = lines_scan(totals_of(extract, orders))
+    for first, last in ((20, 29), (280, 289)):
+        assert f"And(GreaterThanOrEqual(order_id,{first}),LessThanOrEqual(order_id,{last}))" in scan
+
+
+def test_a_few_ranges_cover_keys_of_any_spread(spark):
+    keys = [-(2**63), 2**63 - 1, 0, *(sign * 3**power for power in range(39) for sign in (1, -1))]
+    ranges = joins.key_ranges(spark.createDataFrame([(key,) for key in [*keys, None]], "key bigint"), "key")
+    assert 1 < len(ranges) <= 24
+    assert all(any(first <= key <= last for first, last in ranges) for key in keys)
+
+
+def test_a_statement_reads_only_the_lines_of_its_period(spark, extract_of):
+    extract = extract_of(sales_orders=[{"order_id": n, "order_date": date(2014 + n // 5, 1, 1)} for n in range(20)])
+    scan = lines_scan(account_statements(spark, extract.folder))
+    assert "GreaterThanOrEqual(order_id,10), LessThanOrEqual(order_id,14)" in scan
+
+
+def test_only_the_lines_of_backorders_are_summed(spark, odd_dir):
+    with configured(spark, NO_BROADCAST):
+        assert "LeftSemi" in physical_plan(totals.backorder_values(spark, odd_dir)).partition("partial_sum")[2]
+
+
+def test_shredding_parses_each_payload_once_and_shuffles_none(spark, odd_dir):
+    after_shuffle, before_shuffle = physical_plan(shred_purchase_records(spark, odd_dir)).split("Exchange")
+    assert "payload" not in after_shuffle
+    assert before_shuffle.count("regexp_replace") == 1
+
+
+def test_the_lookup_audit_does_not_join_the_lines_again_for_its_summary(spark, odd_dir):
+    assert "Join" not in physical_plan(order_fact_lookup_audit(spark, odd_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import sum_or_zero
 from tradelens.functions.columns import ColumnOrName
-from tradelens.operators.joins import skew_join, where_absent, where_in, within_range_of
+from tradelens.operators.joins import skew_join, where_absent, where_in, within_ranges_of
 from tradelens.operators.numbering import number_rows
 from tradelens.sources.scratch import checkpointed, written
 from tradelens.sources.warehouse import Table
@@ -37,7 +37,7 @@ class KeyCheck:
 
 def check_keys(table: Table, batch: DataFrame, key: str) -> KeyCheck:
     """Count the batch's null, repeated and already stored keys."""
-    stored = within_range_of(table.read(), table.size(), batch, key).select(key, F.lit(True).alias("_stored"))
+    stored = within_ranges_of(table.read(), batch, key).select(key, F.lit(True).alias("_stored"))
     keys = batch.groupBy(key).agg(F.count("*").alias("_rows")).join(stored, key, "left")
     counts = keys.agg(
         sum_or_zero("_rows").alias("batch_rows"),
@@ -48,13 +48,13 @@ def check_keys(table: Table, batch: DataFrame, key: str) -> KeyCheck:
     return KeyCheck(**counts.first().asDict())
 
 
-def append_unique(table: Table, batch: DataFrame, key: str) -> KeyCheck:
+def append_unique(table: Table, batch: DataFrame, key: str, *, is_stored: bool = False) -> KeyCheck:
     """Append the whole batch, or none of it if that would break the key.
 
-    A key violation is logged and reported in the result; any other error is raised. The batch is computed
-    once, so the rows written are the rows checked.
+    A key violation is logged and reported in the result; any other error is raised. Unless the batch ``is_stored``
+    already, it is computed once and for all, so the rows written are the rows checked.
     """
-    batch = checkpointed(batch)
+    batch = batch if is_stored else checkpointed(batch)
     check = check_keys(table, batch, key)
     if not check.accepted:
         logger.warning("Rejected a batch for %s: %s", table.name, check)

@@ -19,6 +19,11 @@ def distinct_folded(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_comparable(rows)).agg(smallest).select("_row.*")
 
 
+def group_folded(rows: DataFrame, text: str, *figures: Column) -> DataFrame:
+    """Aggregate by a text column, ignoring case and trailing spaces. A group shows its smallest spelling."""
+    return rows.groupBy(folded(text).alias("_folded")).agg(F.min(text).alias(text), *figures).drop("_folded")
+
+
 def except_folded(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows of :func:`distinct_folded` that ``others`` lacks. Nulls compare equal. Takes one shuffle."""
     both = rows.withColumn("_other", F.lit(False)).union(others.withColumn("_other", F.lit(True)))

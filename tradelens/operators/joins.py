@@ -1,14 +1,18 @@
 """Joins that stay equi-joins and stay splittable, whatever the size and skew of their inputs."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import ColumnOrName, quoted
 
-# A table smaller than this is joined faster than a range of keys for it can be looked up.
-NARROWING_BYTES = 256 * 1024**2
+# Keys are summarised in bands that each span this fraction of their magnitude: at most 22,400 bands for any bigints.
+_BAND_WIDTH = 1 / 256
+_MOST_RANGES = 24
 
 _ROUTE = "_route"
 
@@ -55,15 +59,26 @@ def where_absent(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return skew_join(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
-def within_range_of(rows: DataFrame, size_in_bytes: int, other: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, cut a large table to the rows between the least and the greatest key of ``other``.
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges, both ends included, that cover all values of an integer column and skip its widest gaps."""
+    value = F.col(key).cast("double")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) / _BAND_WIDTH)
+    bands = sorted(row[1:] for row in rows.select(key).dropna().groupBy(band).agg(F.min(key), F.max(key)).collect())
+    if not bands:
+        return []
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(bands) if first - last > 1 + abs(last) * _BAND_WIDTH]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    ends = sorted([bands[0][0], *(end for gap in widest for end in gap), bands[-1][1]])
+    return list(zip(ends[::2], ends[1::2]))
 
-    The two keys are looked up right away, because only constants reach the Parquet reader and let it skip files.
+
+def within_ranges_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, cut a table to the rows within the :func:`key_ranges` of ``other``.
+
+    The ranges are looked up right away, because only constants reach the Parquet reader and let it skip files.
     """
-    if size_in_bytes <= NARROWING_BYTES:
-        return rows
-    least, greatest = other.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(least, greatest))
+    ranges = [F.col(key).between(first, last) for first, last in key_ranges(other, key)]
+    return rows.where(reduce(or_, ranges, F.lit(False)))
 
 
 def has_rows(rows: DataFrame) -> Column:

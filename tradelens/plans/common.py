@@ -7,7 +7,7 @@ from tradelens.functions.amounts import net_amount
 from tradelens.functions.dates import days_between, in_years
 from tradelens.functions.json import json_value
 from tradelens.operators.history import current
-from tradelens.operators.joins import skew_join, within_range_of
+from tradelens.operators.joins import skew_join, within_ranges_of
 from tradelens.sources.extract import Extract
 
 _TOTAL_COLUMNS = ("order_id", "order_date", "order_total", "customer_id")
@@ -39,9 +39,9 @@ def narrowed(extract: Extract, table: str, chosen: DataFrame, key: str) -> DataF
     """A table without most of the rows that cannot belong to the chosen orders or invoices.
 
     Lines carry no date, so a report on one day or year would shuffle those of all years. But ids are issued in
-    order of entry, and a period's range of ids leaves out nearly all the others before the shuffle.
+    order of entry, and a period's ranges of ids leave out nearly all the others before the shuffle.
     """
-    return within_range_of(extract[table], extract.size(table), chosen, key)
+    return within_ranges_of(extract[table], chosen, key)
 
 
 def sold_lines(extract: Extract, orders_where: Column | None = None) -> DataFrame:

@@ -5,15 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.plans.common import customers, order_totals, order_year
+from tradelens.plans.common import customers, order_year, totals_of
 from tradelens.sources.extract import Extract
 
-_STATEMENTS = """
-    SELECT customer_id, count(*) AS order_count, sum(order_total) AS amount_ordered
-    FROM {totals}
-    WHERE order_date BETWEEN :first_day AND :last_day
-    GROUP BY customer_id
-"""
+_ORDERS_OF_PERIOD = "SELECT * FROM {orders} WHERE order_date BETWEEN :first_day AND :last_day"
 
 
 def last_order_of_each_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,8 +50,10 @@ def account_statements(
     spark: SparkSession, source_dir: str, *, first_day: date = date(2016, 1, 1), last_day: date = date(2016, 12, 31)
 ) -> DataFrame:
     """How many orders with lines each customer placed in a period, and for how much."""
-    totals = order_totals(Extract(spark, source_dir))
-    return spark.sql(_STATEMENTS, args={"first_day": first_day, "last_day": last_day}, totals=totals)
+    extract, period = Extract(spark, source_dir), {"first_day": first_day, "last_day": last_day}
+    totals = totals_of(extract, spark.sql(_ORDERS_OF_PERIOD, args=period, orders=extract["sales_orders"]))
+    accounts = totals.groupBy("customer_id")
+    return accounts.agg(F.count("*").alias("order_count"), F.sum("order_total").alias("amount_ordered"))
 
 
 def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import sum_or_zero
-from tradelens.functions.text import equals_any, folded
+from tradelens.functions.text import equals_any
+from tradelens.operators.grouping import group_folded
 from tradelens.plans.common import origin, sold_in, units_by_item
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
@@ -12,16 +13,14 @@ from tradelens.sources.literals import literal_rows
 
 def _by_origin(extract: Extract, item_figures: DataFrame, how: str, figure: Column) -> DataFrame:
     """Roll figures per item up to origins. Spellings that differ only in case or padding are one origin."""
-    items = extract.spread("stock_items").select("stock_item_id", origin().alias("country"))
-    origins = items.join(item_figures, "stock_item_id", how).groupBy(folded("country").alias("_origin"))
-    return origins.agg(F.min("country").alias("country"), figure).drop("_origin")
+    items = extract["stock_items"].select("stock_item_id", origin().alias("country"))
+    return group_folded(items.join(item_figures, "stock_item_id", how), "country", figure)
 
 
 def items_by_origin(spark: SparkSession, source_dir: str, *, country: str = "China") -> DataFrame:
     """The items whose custom fields name the given country of manufacture."""
-    # Exploding a single value keeps Spark from moving the filter, and the parsing in it, back to the scan.
-    items = Extract(spark, source_dir).spread("stock_items").withColumn("origin", F.explode(F.array(origin())))
-    return items.where(equals_any("origin", country)).select("stock_item_id", "stock_item_name")
+    items = Extract(spark, source_dir)["stock_items"]
+    return items.where(equals_any(origin(), country)).select("stock_item_id", "stock_item_name")
 
 
 def order_lines_by_origin(

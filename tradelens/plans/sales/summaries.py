@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import MONEY_TOTAL, line_amounts, net_amount
 from tradelens.functions.dates import month_start
+from tradelens.operators.grouping import group_folded
 from tradelens.plans.common import order_year, sold_lines
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
@@ -34,8 +35,10 @@ def tax_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_package_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """The units and net value ordered in each type of package."""
-    packages = Extract(spark, source_dir)["order_lines"].groupBy("package_type_name")
-    return packages.agg(F.sum("quantity").alias("units_sold"), F.sum(net_amount()).alias("net_amount"))
+    # Summing by exact spelling first leaves only a handful of rows to fold.
+    spellings = Extract(spark, source_dir)["order_lines"].groupBy("package_type_name")
+    sums = spellings.agg(F.sum("quantity").alias("units_sold"), F.sum(net_amount()).alias("net_amount"))
+    return group_folded(sums, "package_type_name", *[F.sum(name).alias(name) for name in ("units_sold", "net_amount")])
 
 
 def sales_and_returns_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.changes import without
 from tradelens.operators.grouping import top_rows
-from tradelens.operators.joins import skew_join, within_range_of
+from tradelens.operators.joins import skew_join, where_in, within_ranges_of
 from tradelens.plans.common import order_totals, selective_totals
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import written
 from tradelens.sources.views import define_view, staged
 
-_DEFINE_ORDER_TOTAL = """
-    CREATE OR REPLACE TEMPORARY FUNCTION order_total(wanted_id BIGINT)
+_DEFINE_TOTAL_FUNCTION = """
+    CREATE OR REPLACE {lifetime} FUNCTION {name}(wanted_id BIGINT)
     RETURNS TABLE (total_order_id BIGINT, order_total DECIMAL(38, 2))
-    RETURN SELECT order_id, order_total FROM order_totals WHERE order_id = wanted_id
+    RETURN SELECT order_id, order_total FROM {totals} WHERE order_id = wanted_id
 """
 
 _APPLY_ORDER_TOTAL = """
@@ -26,17 +26,22 @@ _APPLY_ORDER_TOTAL = """
 
 _APPLY_TO_BACKORDERS = """
     SELECT backorders.backorder_order_id, total.order_total AS backorder_total
-    FROM {backorders} AS backorders LEFT JOIN LATERAL order_total(backorders.backorder_order_id) AS total
+    FROM {backorders} AS backorders LEFT JOIN LATERAL backorder_total(backorders.backorder_order_id) AS total
 """
 
 
+def define_total_function(spark: SparkSession, name: str, totals_view: str, *, lasting: bool = False) -> None:
+    """Define a table function of an order id that gives that order's row in a view of totals, if there is one."""
+    spark.sql(_DEFINE_TOTAL_FUNCTION.format(lifetime="" if lasting else "TEMPORARY", name=name, totals=totals_view))
+
+
 def define_order_total(extract: Extract) -> None:
     """Offer SQL the table function ``order_total(id)``: one row if the order exists and has lines, else none.
 
     Its argument may be a constant or, in a lateral join, a column of another table.
     """
     define_view(order_totals(extract), "order_totals")
-    extract.spark.sql(_DEFINE_ORDER_TOTAL)
+    define_total_function(extract.spark, "order_total", "order_totals")
 
 
 def total_of_order(spark: SparkSession, source_dir: str, *, order_id: int) -> DataFrame:
@@ -55,9 +60,12 @@ def order_total_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def backorder_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order that has a backorder, with the value of that backorder, or null if it is missing or empty."""
     extract = Extract(spark, source_dir)
-    define_order_total(extract)
     orders = extract["sales_orders"].select("order_id", "backorder_order_id").dropna()
-    values = spark.sql(_APPLY_TO_BACKORDERS, backorders=orders.select("backorder_order_id").distinct())
+    backorders = written(orders.select("backorder_order_id").distinct(), "backorders")
+    wanted = where_in(extract["sales_orders"], "order_id", backorders)
+    define_view(selective_totals(extract["order_lines"], wanted), "backorder_totals")
+    define_total_function(spark, "backorder_total", "backorder_totals")
+    values = spark.sql(_APPLY_TO_BACKORDERS, backorders=backorders)
     return skew_join(orders, values, "backorder_order_id")
 
 
@@ -81,7 +89,7 @@ def next_week_orders(
     is_upcoming = (order_date > day) & (order_date <= F.date_add(F.lit(day), days))
     with staged(selective_totals(extract["order_lines"], orders), "order_totals") as totals:
         upcoming = without(totals, order_date < day).where(is_upcoming)
-        return within_range_of(upcoming, extract.size("order_lines"), orders.where(is_upcoming), "order_id")
+        return within_ranges_of(upcoming, orders.where(is_upcoming), "order_id")
 
 
 def largest_orders(spark: SparkSession, source_dir: str, *, count: int = 100) -> DataFrame:

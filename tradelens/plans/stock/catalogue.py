@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import json
 from tradelens.functions.columns import evaluated_once
 from tradelens.operators.documents import open_json
+from tradelens.operators.grouping import group_folded
 from tradelens.plans.common import origin
 from tradelens.sources.extract import Extract
 from tradelens.sources.warehouse import Warehouse
@@ -38,27 +39,29 @@ def with_custom_fields(items: DataFrame) -> DataFrame:
 
 def item_custom_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's custom fields as columns, and whether its JSON is ``ok``, ``invalid`` or ``missing``."""
-    items = Extract(spark, source_dir).spread("stock_items").select("stock_item_id", "custom_fields")
+    items = Extract(spark, source_dir)["stock_items"].select("stock_item_id", "custom_fields")
     return with_custom_fields(items).drop("custom_fields")
 
 
 def custom_field_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """A row of name, value and type for every custom field of every item, known or not."""
-    items = Extract(spark, source_dir).spread("stock_items")
+    items = Extract(spark, source_dir)["stock_items"]
     return open_json(items.select("stock_item_id", "custom_fields"), "custom_fields")
 
 
 def item_shelf_lives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's shelf life as its custom fields state it, beside whether it is kept chilled."""
     shelf_life = json.json_value("custom_fields", "$.ShelfLife").alias("shelf_life")
-    return Extract(spark, source_dir).spread("stock_items").select("stock_item_id", "is_chiller_stock", shelf_life)
+    return Extract(spark, source_dir)["stock_items"].select("stock_item_id", "is_chiller_stock", shelf_life)
 
 
 def prices_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of items and their span of prices in each product range that the custom fields name."""
     item_range = json.json_value("custom_fields", "$.Range").alias("item_range")
-    items = Extract(spark, source_dir).spread("stock_items").select(item_range, "unit_price")
-    return items.groupBy("item_range").agg(
+    items = Extract(spark, source_dir)["stock_items"].select(item_range, "unit_price")
+    return group_folded(
+        items,
+        "item_range",
         F.count("*").alias("item_count"),
         F.min("unit_price").alias("lowest_price"),
         F.max("unit_price").alias("highest_price"),
@@ -67,7 +70,7 @@ def prices_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the flat table ``item_snapshot``, then give it two empty columns for range and shelf life."""
-    items = Extract(spark, source_dir).spread("stock_items")
+    items = Extract(spark, source_dir)["stock_items"]
     flat = items.withColumn("country_of_manufacture", origin()).drop("custom_fields", "stock_groups")
     snapshot = Warehouse(spark, warehouse_dir).save("item_snapshot", flat)
     snapshot.add_columns(ADDED_COLUMNS)

@@ -149,17 +149,13 @@ def order_fact_lookup_audit(spark: SparkSession, source_dir: str, warehouse_dir:
 
     Matches are counted, not joined, so nothing multiplies here. Dropped lines go to ``order_line_quarantine``.
     """
-    lines = _lines_with_outcome(Extract(spark, source_dir))
     is_dropped = F.col("fact_rows").isNull()
-    warehouse = Warehouse(spark, warehouse_dir)
-    quarantine = warehouse.save("order_line_quarantine", lines.where(is_dropped).drop("fact_rows"))
-    return (
-        lines.where(~is_dropped)
-        .unionByName(quarantine.read(), allowMissingColumns=True)
-        .groupBy("outcome")
-        .agg(
-            F.count("*").alias("line_count"),
-            sum_or_zero("fact_rows").alias("fact_rows"),
-            F.sum(net_amount()).alias("net_amount"),
-        )
+    # The outcomes are stored so that the lines are joined only once. Just the quarantine needs their texts.
+    texts = {name: F.when(is_dropped, F.col(name)) for name in ("description", "package_type_name")}
+    lines = written(_lines_with_outcome(Extract(spark, source_dir)).withColumns(texts), "line-outcomes")
+    Warehouse(spark, warehouse_dir).save("order_line_quarantine", lines.where(is_dropped).drop("fact_rows"))
+    return lines.groupBy("outcome").agg(
+        F.count("*").alias("line_count"),
+        sum_or_zero("fact_rows").alias("fact_rows"),
+        F.sum(net_amount()).alias("net_amount"),
     )

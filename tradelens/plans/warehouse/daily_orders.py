@@ -43,7 +43,8 @@ def load_day(extract: Extract, day: date, target: Table) -> KeyCheck:
 def load_days(extract: Extract, days: Sequence[date], target: Table) -> list[KeyCheck]:
     """Do as :func:`load_day` for several days in turn, reading the order lines only once for all of them."""
     totals = checkpointed(totals_of(extract, extract["sales_orders"].where(on_days("order_date", days))))
-    return [append_unique(target, totals.where(F.col("order_date") == day), "order_id") for day in days]
+    batches = (totals.where(F.col("order_date") == day) for day in days)
+    return [append_unique(target, batch, "order_id", is_stored=True) for batch in batches]
 
 
 def daily_order_load(

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import instant
@@ -29,10 +29,12 @@ def countries_of_manufacture(extract: Extract) -> DataFrame:
 
     There is a row for each spelling in use, so a country named both in full and by its code has two.
     """
-    origins = distinct_folded(extract.spread("stock_items").select(origin().alias("origin")))
+    origins = distinct_folded(extract["stock_items"].select(origin().alias("origin")))
     in_use = origins.select(folded("origin").alias("spelling"))
     named = join_any_key(extract["countries"], country_spellings(), in_use, "spelling").drop("spelling")
-    return number_rows(named, [F.lower("country_name"), "country_id"], "country_key")
+    # At most two rows for each of the world's countries, so one task can number them.
+    country_key = F.row_number().over(Window.orderBy(F.lower("country_name"), "country_id")).cast("bigint")
+    return named.select(country_key.alias("country_key"), "*")
 
 
 def country_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

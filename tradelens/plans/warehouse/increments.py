@@ -60,8 +60,13 @@ def order_fact_incremental_load(
     cutoffs: Sequence[datetime | None] = (datetime(2015, 1, 1), datetime(2016, 1, 1), None),
     first_lineage_key: int = 8,
 ) -> DataFrame:
-    """Run an increment for each cutoff, under rising lineage keys, and return ``incremental_order_fact``."""
+    """Run an increment for each cutoff, under rising lineage keys, and return ``incremental_order_fact``.
+
+    Lineage keys that the log shows as finished are skipped, so a restart goes on from the last stored cutoff.
+    """
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
+    last_finished = warehouse.open(LOAD_LOG).read().agg(F.max("lineage_key")).first()[0]
     for lineage_key, cutoff in enumerate(cutoffs, start=first_lineage_key):
-        load_increment(extract, warehouse, cutoff, lineage_key)
+        if last_finished is None or lineage_key > last_finished:
+            load_increment(extract, warehouse, cutoff, lineage_key)
     return warehouse.open(INCREMENTAL_FACT).read().drop("order_month")

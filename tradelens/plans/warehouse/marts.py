@@ -12,6 +12,7 @@ from tradelens.operators.changes import append_unique, append_with_identity, del
 from tradelens.operators.joins import skew_join
 from tradelens.plans.common import customers, order_totals, totals_of
 from tradelens.sources.extract import Extract
+from tradelens.sources.scratch import written
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 
 SUPPLIER_DIRECTORY = TableDefinition(
@@ -20,6 +21,7 @@ SUPPLIER_DIRECTORY = TableDefinition(
 PURCHASE_ORDERS = TableDefinition(
     "purchase_orders", "purchase_order_id bigint, supplier_id bigint, order_date date, line_count bigint"
 )
+PURCHASE_ORDER_REJECTS = TableDefinition("purchase_order_rejects", PURCHASE_ORDERS.columns)
 MONTHLY_VOLUMES = TableDefinition(
     "monthly_volumes", "source_table string, period_start timestamp_ntz, row_count decimal(20,0)"
 )
@@ -65,16 +67,20 @@ def staff_and_contacts(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def purchase_order_headers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append to ``purchase_orders`` the header of each purchase order that it lacks.
+    """Append to ``purchase_orders`` the header of each purchase order that it lacks, and account for every order.
 
-    An order whose lines disagree on the supplier or the date is left out until they are put right.
+    An order whose lines disagree on the supplier or the date has no one header. Until they are put right, it is listed
+    in ``purchase_order_rejects`` with null for what is disputed, and is returned with ``accepted`` false.
     """
-    headers = Warehouse(spark, warehouse_dir).open(PURCHASE_ORDERS)
+    headers, rejects = map(Warehouse(spark, warehouse_dir).open, (PURCHASE_ORDERS, PURCHASE_ORDER_REJECTS))
     lines = Extract(spark, source_dir)["purchase_order_lines"]
     agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ("supplier_id", "order_date")]
-    found = lines.groupBy("purchase_order_id").agg(*agreed, F.count("*").alias("line_count")).dropna()
-    append_unique(headers, found.join(headers.read(), "purchase_order_id", "left_anti"), "purchase_order_id")
-    return headers.read()
+    found = lines.groupBy("purchase_order_id").agg(*agreed, F.count("*").alias("line_count"))
+    missing = written(found.join(headers.read(), "purchase_order_id", "left_anti"), "purchase-orders")
+    is_agreed = F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()
+    append_unique(headers, missing.where(is_agreed), "purchase_order_id", is_stored=True)
+    rejects.refresh(missing.where(~is_agreed))
+    return headers.read().withColumn("accepted", F.lit(True)).union(rejects.read().withColumn("accepted", F.lit(False)))
 
 
 def monthly_volumes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

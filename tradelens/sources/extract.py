@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradelens.sources.folders import Folder
 from tradelens.sources.schemas import SOURCE_SCHEMAS
 
-_TRIVIAL_BYTES = 1024**2
-_ROW_GROUP_BYTES = 128 * 1024**2
-
 
 class SourceSchemaError(ValueError):
     """Extracted tables lack declared columns or hold them under other types."""
@@ -31,19 +27,6 @@ class Extract:
         """Where the table's file or folder lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def size(self, table: str) -> int:
-        """The bytes that the table's files take up."""
-        return Folder(self.spark, self.path(table)).size()
-
-    def spread(self, table: str) -> DataFrame:
-        """The table, for work that costs far more per row than reading does, such as parsing JSON.
-
-        A table of middling size would be read by too few tasks, so it is first dealt out by its leading id.
-        """
-        rows, cores = self[table], self.spark.sparkContext.defaultParallelism
-        is_middling = _TRIVIAL_BYTES < self.size(table) < cores * _ROW_GROUP_BYTES
-        return rows.repartition(cores, rows.columns[0]) if is_middling else rows
-
     def check(self, *tables: str) -> None:
         """Fail unless the files hold every declared column under its declared type.
 
