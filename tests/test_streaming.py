@@ -11,7 +11,9 @@ from tests.extracts import arrow_table, read_rows
 from tests.helpers import SimulatedCrash, after_restart, bag, expected, values
 from tradelens.plans.common import customer_states
 from tradelens.sources.extract import Extract
-from tradelens.streaming import cities, invoices, orders, purchases, running
+from tradelens.sources.folders import Folder
+from tradelens.streaming import cities, corrections, invoices, orders, purchases, running, sinks
+from tradelens.streaming.sinks import LiveDefinition, LiveTable
 
 
 class Inbox:
@@ -42,7 +44,11 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def run_with_crash(spark, warehouse, monkeypatch):
-    """Runs a job that dies after writing its second batch but before Spark notes that, then restarts it."""
+    """Runs a job that dies after writing its second batch but before Spark notes that, then restarts it.
+
+    Tables are compacted at every second batch here, so the batch that comes again is one that compacts.
+    """
+    monkeypatch.setattr(sinks, "FAN_IN", 2)
 
     def each_batch_then_crash(stream, target, name, apply):
         def apply_then_crash(batch, batch_id):
@@ -64,22 +70,22 @@ def run_with_crash(spark, warehouse, monkeypatch):
 def test_order_totals(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "order_lines")
     run_with_crash(orders, lambda target: orders.keep_order_totals(inbox.stream("order_lines"), odd_dir, target))
-    table = warehouse.open(orders.LIVE_ORDER_TOTALS).read()
-    assert bag(table.drop("last_batch_id", "order_month")) == expected(orders.stream_order_totals, odd_dir)
+    table = LiveTable(warehouse, orders.LIVE_ORDER_TOTALS).read()
+    assert bag(table) == expected(orders.stream_order_totals, odd_dir)
 
 
 def test_order_facts(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "order_lines")
     run_with_crash(orders, lambda target: orders.append_order_facts(inbox.stream("order_lines"), odd_dir, target))
-    table = warehouse.open(orders.LIVE_ORDER_FACT).read()
-    assert bag(table.drop("batch_id")) == expected(orders.stream_order_fact_append, odd_dir)
+    table = LiveTable(warehouse, orders.LIVE_ORDER_FACT).read()
+    assert bag(table) == expected(orders.stream_order_fact_append, odd_dir)
 
 
 def test_upcoming_order_counts(odd_dir, inbox, warehouse, run_with_crash):
     inbox.deliver_shuffled(odd_dir, "sales_orders")
     run_with_crash(orders, lambda target: orders.keep_upcoming_order_counts(inbox.stream("sales_orders"), target))
     table = warehouse.open(orders.UPCOMING_ORDER_COUNTS).read()
-    assert bag(table.drop("last_batch_id")) == expected(orders.stream_next_week_order_counts, odd_dir)
+    assert bag(table) == expected(orders.stream_next_week_order_counts, odd_dir)
 
 
 def test_delivery_days(spark, odd_dir, inbox, warehouse, run_with_crash):
@@ -89,7 +95,7 @@ def test_delivery_days(spark, odd_dir, inbox, warehouse, run_with_crash):
     states = customer_states(Extract(spark, odd_dir))
     run_with_crash(invoices, lambda target: invoices.keep_delivery_days(*map(inbox.stream, tables), states, target))
     figures = warehouse.open(invoices.STATE_DELIVERY_DAYS).read()
-    assert bag(figures.drop("last_batch_id")) == expected(invoices.stream_delivery_days, odd_dir)
+    assert bag(figures) == expected(invoices.stream_delivery_days, odd_dir)
 
 
 def test_an_invoice_waits_for_its_order_over_many_batches(spark, extract_of, inbox, warehouse):
@@ -100,7 +106,7 @@ def test_an_invoice_waits_for_its_order_over_many_batches(spark, extract_of, inb
             inbox.deliver("sales_orders", [{"order_id": order_id, "order_date": date(2015, 6, 1)}])
         streams = inbox.stream("sales_orders"), inbox.stream("invoices")
         running.catch_up(spark, invoices.keep_delivery_days(*streams, states, after_restart(warehouse)))
-    assert bag(warehouse.open(invoices.STATE_DELIVERY_DAYS).read().drop("last_batch_id")) == bag([(1, 1, 3, 3)])
+    assert bag(warehouse.open(invoices.STATE_DELIVERY_DAYS).read()) == bag([(1, 1, 3, 3)])
 
 
 def test_purchase_records_and_their_quarantine(odd_dir, inbox, warehouse, run_with_crash):
@@ -108,9 +114,9 @@ def test_purchase_records_and_their_quarantine(odd_dir, inbox, warehouse, run_wi
     inbox.deliver("purchase_documents", read_rows(odd_dir, "purchase_documents"))
     documents = inbox.stream("purchase_documents")
     run_with_crash(purchases, lambda target: purchases.append_purchase_records(documents, target))
-    records = warehouse.open(purchases.ARRIVED_RECORDS).read()
-    assert bag(records.drop("batch_id")) == expected(purchases.stream_purchase_records, odd_dir)
-    quarantine = warehouse.open(purchases.UNUSABLE_DOCUMENTS).read()
+    records = LiveTable(warehouse, purchases.ARRIVED_RECORDS).read()
+    assert bag(records) == expected(purchases.stream_purchase_records, odd_dir)
+    quarantine = LiveTable(warehouse, purchases.UNUSABLE_DOCUMENTS).read()
     assert sorted(values(quarantine.where("document_id < 0"))) == [-10, -9, -8, -7]
 
 
@@ -128,13 +134,13 @@ def test_the_alert_comes_once_with_the_second_invoice(spark, inbox, warehouse, r
     deliver(1)
     running.catch_up(spark, job(warehouse))
 
-    alerts = warehouse.open(invoices.MULTI_INVOICE_ALERTS).read()
+    alerts = LiveTable(warehouse, invoices.MULTI_INVOICE_ALERTS).read()
     assert bag(alerts.select("order_id", "batch_id")) == bag([(2, 0), (1, 1)])
-    counts = warehouse.open(invoices.MULTI_INVOICE_ORDERS).read()
+    counts = LiveTable(warehouse, invoices.MULTI_INVOICE_ORDERS).read()
     assert bag(counts.select("order_id", "invoice_count")) == bag([(1, 3), (2, 3)])
 
 
-def test_a_late_old_version_neither_overwrites_nor_deletes_a_city(spark, inbox, warehouse, run_with_crash):
+def test_only_the_end_of_its_open_version_deletes_a_city_and_for_good(spark, inbox, warehouse, run_with_crash):
     def job(target):
         return cities.keep_current_cities(inbox.stream("city_versions"), target)
 
@@ -145,6 +151,7 @@ def test_a_late_old_version_neither_overwrites_nor_deletes_a_city(spark, inbox,
             {"city_id": 1, "city_name": "newest", "valid_from": change},
             {"city_id": 2, "city_name": "outdated"},
             {"city_id": 3, "city_name": "deleted", "valid_to": change},
+            {"city_id": 4, "city_name": "deleted later"},
         ],
     )
     running.catch_up(spark, job(warehouse))
@@ -154,10 +161,13 @@ def test_a_late_old_version_neither_overwrites_nor_deletes_a_city(spark, inbox,
             {"city_id": 1, "city_name": "straggler", "valid_to": change},
             {"city_id": 2, "city_name": "renamed", "valid_from": change},
             {"city_id": 3, "city_name": "straggler", "valid_to": datetime(2013, 1, 1)},
+            {"city_id": 3, "city_name": "as it was while open"},
+            {"city_id": 4, "valid_to": change},
+            {"city_id": 1, "city_name": "momentary", "valid_from": change, "valid_to": change},
         ],
     )
     run_with_crash(cities, job)
-    table = warehouse.open(cities.CURRENT_CITIES).read()
+    table = LiveTable(warehouse, cities.CURRENT_CITIES).read()
     assert bag(table.select("city_id", "city_name")) == bag([(1, "newest"), (2, "renamed")])
 
 
@@ -171,9 +181,47 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, odd_dir, warehou
     assert sum(sizes) == extract["people"].count()
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, inbox, warehouse):
-    for order_id in range(4):
-        inbox.deliver("sales_orders", [{"order_id": order_id}])
-    counts = orders.stream_next_week_order_counts(spark, str(inbox.folder), warehouse.folder.url, days=2)
-    assert values(counts.select("order_count")) == [4, 4]
-    assert "replayed" not in warehouse.folder.names()
+@pytest.mark.parametrize("files_at_first", [1, 2])
+def test_a_restarted_replay_takes_in_the_files_that_came_meanwhile(spark, inbox, warehouse, files_at_first):
+    for order_ids in (range(files_at_first), range(files_at_first, 7)):
+        for order_id in order_ids:
+            inbox.deliver("sales_orders", [{"order_id": order_id}])
+        target = after_restart(warehouse).folder.url
+        counts = orders.stream_next_week_order_counts(spark, str(inbox.folder), target, days=2)
+        assert values(counts.select("order_count")) == [order_ids.stop] * 2
+
+
+def test_the_latest_revision_wins_whatever_comes_late_or_twice(extract_of, inbox, warehouse, run_with_crash):
+    def revised(line_id, order_id, revision_no, **more):
+        return dict(more, revision_line_id=line_id, order_id=order_id, revision_no=revision_no, quantity=line_id)
+
+    def job(target):
+        streams = inbox.stream("order_lines"), inbox.stream("order_line_revisions")
+        return corrections.keep_corrected_order_facts(*streams, source_dir, target)
+
+    source_dir = extract_of(sales_orders=[{"order_id": order_id} for order_id in (1, 2, 3, 4)]).folder
+    inbox.deliver("order_line_revisions", [revised(10, 1, 2), revised(30, 3, 1, is_withdrawn=True)])
+    inbox.deliver("order_line_revisions", [revised(10, 1, 2), revised(11, 1, 1), revised(20, 2, 1, is_withdrawn=True)])
+    inbox.deliver("order_line_revisions", [revised(11, 1, 1), revised(12, 1, 2), revised(31, 3, 2)])
+    for order_ids in ([2, 4], [1, 4, 404], [2, 3]):
+        inbox.deliver("order_lines", [{"order_id": order_id} for order_id in order_ids])
+    run_with_crash(corrections, job)
+    facts = LiveTable(warehouse, corrections.CORRECTED_ORDER_FACT).read().select("order_id", "revision_no", "quantity")
+    assert bag(facts) == bag([(1, 2, 10), (1, 2, 12), (3, 2, 31), (4, 0, 1), (4, 0, 1)])
+
+
+def test_a_batch_costs_the_same_however_many_came_before(spark, warehouse, tmp_path, monkeypatch):
+    table = LiveTable(warehouse, LiveDefinition("events", "id bigint"))
+    list_folder, listed, files, costs = Folder.names, [], set(), []
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(list_folder(folder)) or listed[-1])
+    for batch_id in range(24):
+        listed.clear()
+        table.apply(spark.range(10 * batch_id, 10 * batch_id + 10, numPartitions=1), batch_id)
+        new_files = set(tmp_path.rglob("*.parquet")) - files
+        files |= new_files
+        costs.append((sum(pq.read_metadata(file).num_rows for file in new_files), sum(map(len, listed))))
+
+    assert [rows_written for rows_written, _ in costs] == ([10] * 7 + [80]) * 3
+    assert costs[16:] == costs[8:16]
+    assert len(table.changes.read().inputFiles()) == 3
+    assert sorted(values(table.read())) == list(range(240))

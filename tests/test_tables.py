@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import after_restart, bag, values
+from tests.helpers import SimulatedCrash, after_restart, bag, crash, values
 from tradelens.operators import changes
 from tradelens.operators.changes import KeyCheck
 from tradelens.sources.literals import literal_rows
@@ -82,6 +82,29 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(filled, things, tmp_pat
     assert [Path(url).parts[-2:] for url in table.superseded_folders()] == [("v00000001", f"day={MONDAY}")]
 
 
+def test_no_partition_is_missing_at_any_step_of_a_switch(spark, filled, monkeypatch):
+    table, run_statement, seen = filled(BY_DAY), spark.sql, []
+
+    def run_then_read(statement):
+        result = run_statement(statement)
+        seen.append(sorted(values(spark.table(table.name))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_then_read)
+    table.refresh(table.read().withColumn("name", F.lit("new")))
+    assert len(seen) > 3 and all(ids == [1, 2, 3] for ids in seen)
+
+
+@both_layouts
+def test_opening_completes_a_switch_that_was_cut_short(warehouse, filled, things, monkeypatch, definition):
+    table = filled(definition)
+    monkeypatch.setattr(table, "_relocate", crash)
+    with pytest.raises(SimulatedCrash):
+        table.refresh(things((9, "z", FRIDAY)), load=4)
+    reopened = warehouse.open(definition)
+    assert (bag(reopened.read()), reopened.last_load()) == (bag([(9, "z", FRIDAY)]), 4)
+
+
 @both_layouts
 def test_delete_keeps_rows_whose_condition_is_unknown(spark, filled, definition):
     table = filled(definition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._jvm = spark._jvm
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -27,15 +29,33 @@ class Folder:
         """The path with its scheme, which means the same to every session and executor."""
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if the folder is not there."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # One string for all of them, because each call into the JVM takes far longer than listing an entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def read_text(self) -> str:
+        """The contents of the small file at the path."""
+        with closing(self._files.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def write_text(self, text: str) -> None:
+        """Make a small file at the path, where there must be none yet."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(text.encode())
 
     def add_folder(self, name: str) -> None:
         """Make an empty folder inside, along with any missing parents."""

@@ -7,8 +7,9 @@ catalog is pointed at it once it is complete::
     <warehouse>/order_staging/v00000001/    superseded
     <warehouse>/order_staging/v00000002/    current
 
-A partitioned table is switched partition by partition, so a change rewrites only the partitions it touches.
-Because the newest finished folder always wins, a new session finds its tables again even without a metastore.
+A partitioned table is switched partition by partition, so a change rewrites only the partitions it touches. Each
+folder has a manifest of the partitions that it takes over from earlier ones. The newest finished folder therefore
+describes the whole table, and a new session finds its tables again even without a metastore.
 Nothing is ever deleted; :meth:`Table.superseded_folders` tells housekeeping what may go. A table must have
 one writer at a time.
 """
@@ -16,10 +17,12 @@ one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +33,7 @@ from tradelens.sources.literals import conform
 from tradelens.sources.scratch import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,18 @@ def _partition_clause(name: str) -> str:
     return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _sql_string(value)})"
 
 
-def _version_names(table_folder: Folder) -> list[str]:
-    return [name for name in table_folder.names() if re.fullmatch(r"v\d{8}", name)]
+def _version(table_folder: Folder, number: int) -> Folder:
+    return table_folder / f"v{number:08d}"
 
 
-def _finished_versions(table_folder: Folder) -> list[Folder]:
-    versions = [table_folder / name for name in _version_names(table_folder)]
-    return [version for version in versions if version.is_finished()]
+def _number(version: Folder | None) -> int:
+    return int(version.name[1:]) if version else 0
+
+
+def _finished_versions(table_folder: Folder) -> Iterator[Folder]:
+    """The folders of a table's completed writes, the newest first."""
+    versions = (table_folder / name for name in reversed(table_folder.names()) if re.fullmatch(r"v\d{8}", name))
+    return filter(Folder.is_finished, versions)
 
 
 class Warehouse:
@@ -72,6 +81,10 @@ class Warehouse:
         self.database = database or f"tradelens_{hashlib.sha256(self.folder.url.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_sql_string(self.folder.url)}")
 
+    def qualified(self, name: str) -> str:
+        """The name of a table, view or function of this warehouse, as SQL needs it."""
+        return f"{quoted(self.database)}.{quoted(name)}"
+
     def open(self, definition: TableDefinition) -> Table:
         """The table as earlier runs left it, or a new empty one."""
         table = Table(self, definition)
@@ -92,10 +105,10 @@ class Warehouse:
 
     def saved(self, name: str) -> Table:
         """A table that an earlier run made with :meth:`save`, with the columns that its files hold."""
-        versions = _finished_versions(self.folder / name)
-        if not versions:
+        newest = next(_finished_versions(self.folder / name), None)
+        if not newest:
             raise LookupError(f"There is no table {name} in {self.folder.url}")
-        schema = self.spark.read.parquet(versions[-1].url, mergeSchema=True).schema
+        schema = self.spark.read.parquet(newest.url, mergeSchema=True).schema
         return self.open(TableDefinition(name, schema.toDDL()))
 
 
@@ -104,10 +117,11 @@ class Table:
 
     def __init__(self, warehouse: Warehouse, definition: TableDefinition) -> None:
         self.spark = warehouse.spark
-        self.name = f"{quoted(warehouse.database)}.{quoted(definition.name)}"
+        self.name = warehouse.qualified(definition.name)
         self.partition_by = definition.partition_by
         self._columns = definition.columns
         self._folder = warehouse.folder / definition.name
+        self._newest_known = next(_finished_versions(self._folder), None)
 
     @property
     def schema(self) -> StructType:
@@ -119,24 +133,24 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def size(self) -> int:
-        """The bytes that the table's folders take up, superseded ones included."""
-        return self._folder.size()
+    def last_load(self) -> int | None:
+        """The number that the latest replacement of rows gave as its ``load``. Both are stored in one step."""
+        return self._manifest().get("load")
 
     def append(self, rows: DataFrame, *, by_position: bool = False) -> None:
         """Add rows, cast to the table's types. If the write fails, none of them is added."""
         self._clustered(conform(rows, self.schema, by_position=by_position)).write.insertInto(self.name)
 
-    def refresh(self, rows: DataFrame) -> None:
+    def refresh(self, rows: DataFrame, load: int | None = None) -> None:
         """Replace all rows and keep the schema. The new rows may be derived from the old."""
         rows = self._clustered(conform(rows, self.schema))
-        self._switch_to(self._write_version(rows, self._current_partitions()))
+        self._switch_to(self._write_version(rows, self._current_partitions(), load))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | None]) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | None], load: int | None = None) -> None:
         """Make the partitions with the given values hold exactly these rows. One without rows becomes empty."""
         names = [f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values]
         rows = conform(rows, self.schema)
-        self._switch_to(self._write_version(self._clustered(rows) if len(names) > 1 else rows, names))
+        self._switch_to(self._write_version(self._clustered(rows) if len(names) > 1 else rows, names, load))
 
     def add_columns(self, columns: str) -> None:
         """Add nullable columns without rewriting a file. Rows stored earlier read null in them."""
@@ -146,69 +160,97 @@ class Table:
 
     def recreate(self, rows: DataFrame | None = None) -> None:
         """Start over under the table's definition, with the given rows or none."""
-        version = self._write_version(rows, self._current_partitions())
+        self._write_version(rows, self._current_partitions(), None)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._register(version)
-        self._add_partitions(self._partitions_in(version))
+        self._register()
 
     def attach(self) -> None:
         """Bring the catalog in line with the folders, which also completes a switch that a crash cut short."""
-        versions = _finished_versions(self._folder)
-        if not versions:
+        if not self._newest():
             self.recreate()
-            return
-        self._register(versions[-1])
-        self._relocate(versions[-1], self._current_partitions())
+        elif not self.spark.catalog.tableExists(self.name):
+            self._register()
+        elif not self._location().endswith(f"/{self._newest().name}"):
+            self._relocate(self._newest(), self._current_partitions())
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows have been replaced. They may be removed once no query still reads them."""
-        versions = _finished_versions(self._folder)
+        _, *earlier = _finished_versions(self._folder)
         if not self.partition_by:
-            return [version.url for version in versions[:-1]]
-        stored = {url for version in versions for url in self._partitions_in(version).values()}
-        return sorted(stored - set(self._current_partitions().values()))
+            return sorted(version.url for version in earlier)
+        stored = {partition for version in earlier for partition in self._partitions_in(version).items()}
+        return sorted(self._partition_url(*partition) for partition in stored - self._current_partitions().items())
+
+    def _later_versions(self) -> Iterator[Folder]:
+        """The folders begun since this object last looked. They are probed one by one, so nothing is listed."""
+        numbers = count(_number(self._newest_known) + 1)
+        return takewhile(Folder.exists, (_version(self._folder, number) for number in numbers))
 
-    def _partitions_in(self, version: Folder) -> dict[str, str]:
-        """The locations of a version's partitions, by their ``column=value`` names."""
-        names = version.names() if self.partition_by else []
-        return {name: f"{version.url}/{name}" for name in names if name.startswith(f"{self.partition_by}=")}
+    def _newest(self) -> Folder | None:
+        for version in filter(Folder.is_finished, self._later_versions()):
+            self._newest_known = version
+        return self._newest_known
+
+    def _manifest(self) -> dict:
+        newest = self._newest()
+        return json.loads((newest / _MANIFEST).read_text()) if newest else {}
+
+    def _partitions_in(self, version: Folder | None) -> dict[str, str]:
+        """The ``column=value`` names of the partitions in a version's own folder, each with that version's name."""
+        names = version.names() if self.partition_by and version else []
+        return {name: version.name for name in names if name.startswith(f"{self.partition_by}=")}
 
     def _current_partitions(self) -> dict[str, str]:
-        versions = _finished_versions(self._folder) if self.partition_by else []
-        return {name: url for version in versions for name, url in self._partitions_in(version).items()}
+        inherited = self._manifest().get("inherited", {}) if self.partition_by else {}
+        return inherited | self._partitions_in(self._newest())
+
+    def _partition_url(self, name: str, version_name: str) -> str:
+        return f"{self._folder.url}/{version_name}/{name}"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows to avoid tiny files. Spark splits a large partition over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _write_version(self, rows: DataFrame | None, replaced_partitions: Iterable[str]) -> Folder:
-        number = max((int(name[1:]) for name in _version_names(self._folder)), default=0) + 1
-        version = self._folder / f"v{number:08d}"
+    def _write_version(self, rows: DataFrame | None, replaced_partitions: Iterable[str], load: int | None) -> Folder:
+        inherited = self._current_partitions()
+        version = _version(self._folder, max(map(_number, [self._newest(), *self._later_versions()])) + 1)
         for name in replaced_partitions:
+            inherited.pop(name, None)
             version.add_folder(name)
+        (version / _MANIFEST).write_text(json.dumps({"inherited": inherited, "load": load}))
         if rows is not None:
             rows.write.parquet(version.url, mode="append", partitionBy=self.partition_by)
         version.mark_finished()
         return version
 
-    def _register(self, version: Folder) -> None:
+    def _register(self) -> None:
+        """List the table. Its location is the newest folder only once all of its partitions are listed too."""
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        location = self._folder if self.partition_by else self._newest()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) "
-            f"USING parquet {partitioning} LOCATION {_sql_string(version.url)}"
+            f"CREATE TABLE {self.name} ({self._columns}) "
+            f"USING parquet {partitioning} LOCATION {_sql_string(location.url)}"
         )
+        if self.partition_by:
+            self._relocate(self._newest(), self._current_partitions())
+
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return [row.data_type for row in details if row.col_name == "Location"][-1]
 
     def _switch_to(self, version: Folder) -> None:
         self._relocate(version, self._partitions_in(version))
 
     def _relocate(self, version: Folder, partitions: dict[str, str]) -> None:
+        """Point the catalog at other folders. A listed partition is moved, never dropped, so no reader misses it."""
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()} if partitions else set()
+        additions = []
+        for name, version_name in partitions.items():
+            location = f"LOCATION {_sql_string(self._partition_url(name, version_name))}"
+            if name in listed:
+                self.spark.sql(f"ALTER TABLE {self.name} {_partition_clause(name)} SET {location}")
+            else:
+                additions.append(f"{_partition_clause(name)} {location}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_string(version.url)}")
-        if partitions:
-            clauses = ", ".join(_partition_clause(name) for name in partitions)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
-            self._add_partitions(partitions)
-
-    def _add_partitions(self, partitions: dict[str, str]) -> None:
-        clauses = [f"{_partition_clause(name)} LOCATION {_sql_string(url)}" for name, url in partitions.items()]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")

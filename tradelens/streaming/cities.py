@@ -1,37 +1,46 @@
 """The current city table, kept up from a stream of row versions that arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelens.operators import history
-from tradelens.operators.changes import replace_keys
+from tradelens.operators.history import is_current
 from tradelens.sources.extract import Extract
-from tradelens.sources.scratch import checkpointed
-from tradelens.sources.warehouse import TableDefinition, Warehouse
+from tradelens.sources.warehouse import Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-
-CURRENT_CITIES = TableDefinition(
-    "current_cities", "city_id bigint, city_name string, state_province_id bigint, valid_from timestamp_ntz"
+from tradelens.streaming.sinks import LiveDefinition, LiveTable
+
+CURRENT_CITIES = LiveDefinition(
+    "current_cities",
+    """city_id bigint, valid_from timestamp_ntz, is_closed boolean,
+    opened struct<valid_to: timestamp_ntz, valid_from: timestamp_ntz, city_name: string, state_province_id: bigint>""",
+    merge="""
+        SELECT city_id, valid_from, bool_or(is_closed) AS is_closed, max(opened) AS opened, max(batch_id) AS batch_id
+        FROM {changes} GROUP BY ALL""",
+    show="""
+        SELECT city_id, latest.city_name, latest.state_province_id, latest.valid_from
+        FROM (SELECT city_id, max(opened) AS latest FROM {merged} WHERE NOT is_closed GROUP BY ALL)""",
 )
 
 
 def keep_current_cities(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Insert, update and delete rows of ``current_cities`` so that it shows each city's latest open version.
 
-    The stream remembers the latest version of deleted cities too, so a straggler cannot bring one back.
+    A row that ends a version deletes the open row with the same start, whichever comes first. That is remembered, so
+    a straggler cannot bring a city back. Versions that last no time end nothing.
     """
-    table = warehouse.open(CURRENT_CITIES)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        replace_keys(table, changed.select("city_id"), history.current(changed))
-
-    latest = history.latest(versions, "city_id", ["valid_to", "valid_from", "city_name", "state_province_id"])
-    return each_batch(latest, warehouse, CURRENT_CITIES.name, apply).outputMode("update")
+    table = LiveTable(warehouse, CURRENT_CITIES)
+    changes = versions.where(is_current() | (F.col("valid_to") > F.col("valid_from"))).select(
+        "city_id",
+        "valid_from",
+        (~is_current()).alias("is_closed"),
+        F.when(is_current(), F.struct("valid_to", "valid_from", "city_name", "state_province_id")).alias("opened"),
+    )
+    return each_batch(changes, warehouse, CURRENT_CITIES.name, table.apply)
 
 
 def stream_current_cities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the city versions and return the current cities."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, keep_current_cities(replayed(extract, "city_versions", warehouse), warehouse))
-    return warehouse.open(CURRENT_CITIES).read()
+    return LiveTable(warehouse, CURRENT_CITIES).read()

@@ -6,52 +6,46 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradelens.functions.amounts import whole_quotient
 from tradelens.functions.dates import days_between
-from tradelens.operators.changes import upsert
-from tradelens.operators.joins import within_range_of
 from tradelens.plans.common import customer_states
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import checkpointed, written
-from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
+from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-from tradelens.streaming.sinks import accumulate, append_batch, earlier_rows
+from tradelens.streaming.sinks import LiveDefinition, LiveTable, accumulate
 
 STATE_DELIVERY_DAYS = TableDefinition(
-    "state_delivery_days",
-    "state_province_id bigint, delivery_count bigint, total_days bigint, avg_days bigint, last_batch_id bigint",
+    "state_delivery_days", "state_province_id bigint, delivery_count bigint, total_days bigint, avg_days bigint"
 )
-ARRIVED_ORDERS = TableDefinition(
-    "arrived_orders", "order_id bigint, order_date date, batch_id bigint", partition_by="batch_id"
+ARRIVED_ORDERS = LiveDefinition("arrived_orders", "order_id bigint, order_date date")
+EARLY_INVOICES = LiveDefinition(
+    "invoices_ahead_of_order", "order_id bigint, customer_id bigint, confirmed_delivery_time timestamp_ntz"
 )
-WAITING_INVOICES = TableDefinition(
-    "invoices_awaiting_order",
-    "order_id bigint, customer_id bigint, confirmed_delivery_time timestamp_ntz, batch_id bigint",
-    partition_by="batch_id",
-)
-MULTI_INVOICE_ORDERS = TableDefinition(
+MULTI_INVOICE_ORDERS = LiveDefinition(
     "multi_invoice_orders",
-    "order_id bigint, invoice_count bigint, first_invoice_date date, last_invoice_date date, invoice_year int",
-    partition_by="invoice_year",
+    "order_id bigint, invoice_count bigint, first_invoice_date date, last_invoice_date date",
+    merge="""
+        SELECT order_id, max(invoice_count) AS invoice_count, min(first_invoice_date) AS first_invoice_date,
+               max(last_invoice_date) AS last_invoice_date, max(batch_id) AS batch_id
+        FROM {changes} GROUP BY ALL""",
 )
-MULTI_INVOICE_ALERTS = TableDefinition(
-    "multi_invoice_alerts", "order_id bigint, invoice_count bigint, batch_id bigint", partition_by="batch_id"
+MULTI_INVOICE_ALERTS = LiveDefinition(
+    "multi_invoice_alerts", "order_id bigint, invoice_count bigint", show="SELECT * FROM {merged}"
 )
 
 
-def _match_with_orders(batch: DataFrame, batch_id: int, arrived: Table, waiting: Table) -> DataFrame:
-    """Store the batch's orders, and return the new and waiting invoices whose ``order_date`` is now known.
+def _match_with_orders(batch: DataFrame, batch_id: int, arrived: LiveTable, early: LiveTable) -> DataFrame:
+    """The pairs of an invoice and its order that this batch completes.
 
-    The others are stored for the next batch. Those of the previous batch are kept too, in case of a repeat.
+    An invoice that comes ahead of its order is stored once, and from then on is only looked up by new orders.
     """
-    is_order = F.col("order_date").isNotNull()
-    append_batch(arrived, batch.where(is_order), batch_id)
-    carried_over = waiting.read().where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-    candidates = carried_over.unionByName(batch.where(~is_order).drop("order_date"))
-    known_orders = within_range_of(arrived.read(), arrived.size(), candidates, "order_id").drop("batch_id")
-    dated = checkpointed(candidates.join(known_orders, "order_id", "left"))
-    unmatched = dated.where(F.col("order_date").isNull()).withColumn("batch_id", F.lit(batch_id))
-    no_longer_needed = [batch_id - 2] if batch_id >= 2 else []
-    waiting.replace_partitions(unmatched, [batch_id, *no_longer_needed])
-    return dated.dropna(subset=["order_date"])
+    has_date = F.col("order_date").isNotNull()
+    orders, invoices = batch.where(has_date).select("order_id", "order_date"), batch.where(~has_date).drop("order_date")
+    known_orders = arrived.earlier(invoices, batch_id, "order_id").select(*orders.columns).union(orders)
+    dated = checkpointed(invoices.join(known_orders, "order_id", "left"))
+    arrived.apply(orders, batch_id)
+    early.apply(dated.where(~has_date), batch_id)
+    awaited = early.earlier(orders, batch_id, "order_id").join(orders, "order_id")
+    return dated.where(has_date).union(awaited.select(*dated.columns))
 
 
 def keep_delivery_days(
@@ -60,14 +54,15 @@ def keep_delivery_days(
     """Match two streams, of which either may come first, and keep the figures in ``state_delivery_days``.
 
     ``states`` is the static result of :func:`tradelens.plans.common.customer_states`. A join of the streams
-    could never drop a row of either from its state. Here only the orders' dates are kept, in a table, and an
-    invoice no longer than until its order comes.
+    could never drop a row of either from its state. Here only the orders' dates are kept, in a table, and
+    the few invoices that come ahead of their order.
     """
-    figures, arrived, waiting = map(warehouse.open, (STATE_DELIVERY_DAYS, ARRIVED_ORDERS, WAITING_INVOICES))
+    figures = warehouse.open(STATE_DELIVERY_DAYS)
+    arrived, early = LiveTable(warehouse, ARRIVED_ORDERS), LiveTable(warehouse, EARLY_INVOICES)
     average = {"avg_days": whole_quotient("total_days", "delivery_count")}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        located = _match_with_orders(batch, batch_id, arrived, waiting).join(states, "customer_id")
+        located = _match_with_orders(batch, batch_id, arrived, early).join(states, "customer_id")
         increments = located.select(
             "state_province_id",
             F.col("versions").alias("delivery_count"),
@@ -86,7 +81,7 @@ def stream_delivery_days(spark: SparkSession, source_dir: str, warehouse_dir: st
     states = written(customer_states(extract), "customer-states")
     orders, invoices = replayed(extract, "sales_orders", warehouse), replayed(extract, "invoices", warehouse)
     catch_up(spark, keep_delivery_days(orders, invoices, states, warehouse))
-    return warehouse.open(STATE_DELIVERY_DAYS).read().drop("last_batch_id")
+    return warehouse.open(STATE_DELIVERY_DAYS).read()
 
 
 def keep_multi_invoice_orders(invoices: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -94,13 +89,13 @@ def keep_multi_invoice_orders(invoices: DataFrame, warehouse: Warehouse) -> Data
 
     The alert goes to ``multi_invoice_alerts`` in the batch that brings the second invoice.
     """
-    table, alerts = warehouse.open(MULTI_INVOICE_ORDERS), warehouse.open(MULTI_INVOICE_ALERTS)
+    table, alerts = LiveTable(warehouse, MULTI_INVOICE_ORDERS), LiveTable(warehouse, MULTI_INVOICE_ALERTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = checkpointed(batch)
-        alerted = earlier_rows(alerts, changed, batch_id, "order_id")
-        append_batch(alerts, changed.join(alerted, "order_id", "left_anti"), batch_id)
-        upsert(table, changed.withColumn("invoice_year", F.year("first_invoice_date")), "order_id")
+        alerted = alerts.earlier(changed, batch_id, "order_id")
+        alerts.apply(changed.join(alerted, "order_id", "left_anti"), batch_id)
+        table.apply(changed, batch_id)
 
     repeated = (
         invoices.where(F.col("order_id").isNotNull())
@@ -119,6 +114,6 @@ def stream_multi_invoice_orders(spark: SparkSession, source_dir: str, warehouse_
     """Replay the invoices and return the orders that have several, each with the number of alerts it raised."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, keep_multi_invoice_orders(replayed(extract, "invoices", warehouse), warehouse))
-    alerts = warehouse.open(MULTI_INVOICE_ALERTS).read().groupBy("order_id").agg(F.count("*").alias("alert_count"))
-    orders = warehouse.open(MULTI_INVOICE_ORDERS).read().drop("invoice_year")
-    return orders.join(alerts, "order_id", "left").fillna(0, ["alert_count"])
+    orders, alerts = (LiveTable(warehouse, table).read() for table in (MULTI_INVOICE_ORDERS, MULTI_INVOICE_ALERTS))
+    alert_counts = alerts.groupBy("order_id").agg(F.count("*").alias("alert_count"))
+    return orders.join(alert_counts, "order_id", "left").fillna(0, ["alert_count"])

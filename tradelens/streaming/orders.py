@@ -5,31 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelens.functions.amounts import line_amounts, net_amount
-from tradelens.functions.dates import month_start
 from tradelens.operators.dimensions import with_current_keys
 from tradelens.plans.common import narrowed
 from tradelens.plans.warehouse.order_facts import AMOUNT_COLUMNS, CUSTOMER, STOCK_ITEM
 from tradelens.sources.extract import Extract
-from tradelens.sources.scratch import checkpointed
 from tradelens.sources.warehouse import TableDefinition, Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-from tradelens.streaming.sinks import accumulate, append_batch
+from tradelens.streaming.sinks import LiveDefinition, LiveTable, accumulate
 
-LIVE_ORDER_TOTALS = TableDefinition(
+LIVE_ORDER_TOTALS = LiveDefinition(
     "live_order_totals",
-    """order_id bigint, order_date date, customer_id bigint, line_count bigint, order_total decimal(38,2),
-    last_batch_id bigint, order_month date""",
-    partition_by="order_month",
+    "order_id bigint, order_date date, customer_id bigint, line_count bigint, order_total decimal(38,2)",
+    merge="""
+        SELECT order_id, order_date, customer_id, sum(line_count) AS line_count, sum(order_total) AS order_total,
+               max(batch_id) AS batch_id
+        FROM {changes} GROUP BY ALL""",
 )
-LIVE_ORDER_FACT = TableDefinition(
+LIVE_ORDER_FACT = LiveDefinition(
     "live_order_fact",
-    f"""order_id bigint, order_date_key date, customer_key bigint, stock_item_key bigint, quantity int,
-    {AMOUNT_COLUMNS}, batch_id bigint""",
-    partition_by="batch_id",
+    f"order_id bigint, order_date_key date, customer_key bigint, stock_item_key bigint, quantity int, {AMOUNT_COLUMNS}",
 )
 UPCOMING_ORDER_COUNTS = TableDefinition(
-    "upcoming_order_counts",
-    "as_of_date date, order_count bigint, unpicked_count bigint, backordered_count bigint, last_batch_id bigint",
+    "upcoming_order_counts", "as_of_date date, order_count bigint, unpicked_count bigint, backordered_count bigint"
 )
 
 
@@ -38,7 +35,7 @@ def keep_order_totals(lines: DataFrame, source_dir: str, warehouse: Warehouse) -
 
     Each batch reads the sales orders afresh from the extract, and ignores the lines of orders that it lacks.
     """
-    table = warehouse.open(LIVE_ORDER_TOTALS)
+    table = LiveTable(warehouse, LIVE_ORDER_TOTALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         orders = narrowed(Extract(warehouse.spark, source_dir), "sales_orders", batch, "order_id")
@@ -46,9 +43,8 @@ def keep_order_totals(lines: DataFrame, source_dir: str, warehouse: Warehouse) -
             batch.groupBy("order_id")
             .agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("order_total"))
             .join(orders.select("order_id", "order_date", "customer_id"), "order_id")
-            .withColumn("order_month", month_start("order_date"))
         )
-        accumulate(table, checkpointed(increments), batch_id, ["line_count", "order_total"])
+        table.apply(increments, batch_id)
 
     return each_batch(lines.select("order_id", "quantity", "unit_price"), warehouse, LIVE_ORDER_TOTALS.name, apply)
 
@@ -57,18 +53,22 @@ def stream_order_totals(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Replay the order lines and return each order's line count and total."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, keep_order_totals(replayed(extract, "order_lines", warehouse), source_dir, warehouse))
-    return warehouse.open(LIVE_ORDER_TOTALS).read().drop("last_batch_id", "order_month")
+    return LiveTable(warehouse, LIVE_ORDER_TOTALS).read()
+
+
+def as_facts(lines: DataFrame, extract: Extract) -> DataFrame:
+    """The lines of known orders, priced and with the current keys of their customer and item."""
+    sold = lines.join(narrowed(extract, "sales_orders", lines, "order_id"), "order_id")
+    keyed = with_current_keys(sold, extract["dimension_keys"], CUSTOMER, STOCK_ITEM)
+    return keyed.withColumns({"order_date_key": F.col("order_date")} | line_amounts())
 
 
 def append_order_facts(lines: DataFrame, source_dir: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving line of a known order to ``live_order_fact`` once, priced and with current keys."""
-    table = warehouse.open(LIVE_ORDER_FACT)
+    table = LiveTable(warehouse, LIVE_ORDER_FACT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        extract = Extract(warehouse.spark, source_dir)
-        sold = batch.join(narrowed(extract, "sales_orders", batch, "order_id"), "order_id")
-        keyed = with_current_keys(sold, extract["dimension_keys"], CUSTOMER, STOCK_ITEM)
-        append_batch(table, keyed.withColumns({"order_date_key": F.col("order_date")} | line_amounts()), batch_id)
+        table.apply(as_facts(batch, Extract(warehouse.spark, source_dir)), batch_id)
 
     return each_batch(lines.drop("description", "package_type_name"), warehouse, LIVE_ORDER_FACT.name, apply)
 
@@ -77,7 +77,7 @@ def stream_order_fact_append(spark: SparkSession, source_dir: str, warehouse_dir
     """Replay the order lines and return the fact table that they fill."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, append_order_facts(replayed(extract, "order_lines", warehouse), source_dir, warehouse))
-    return warehouse.open(LIVE_ORDER_FACT).read().drop("batch_id")
+    return LiveTable(warehouse, LIVE_ORDER_FACT).read()
 
 
 def keep_upcoming_order_counts(orders: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
@@ -107,4 +107,4 @@ def stream_next_week_order_counts(
     """Replay the sales orders and return, for every date, the counts of the orders in the following days."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, keep_upcoming_order_counts(replayed(extract, "sales_orders", warehouse), warehouse, days))
-    return warehouse.open(UPCOMING_ORDER_COUNTS).read().drop("last_batch_id")
+    return warehouse.open(UPCOMING_ORDER_COUNTS).read()

@@ -7,20 +7,17 @@ from tradelens.functions import json
 from tradelens.plans.purchasing.records import delivered_once, is_object, is_unusable_document, member, split_records
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import checkpointed
-from tradelens.sources.warehouse import TableDefinition, Warehouse
+from tradelens.sources.warehouse import Warehouse
 from tradelens.streaming.running import catch_up, each_batch, replayed
-from tradelens.streaming.sinks import append_batch, earlier_rows
+from tradelens.streaming.sinks import LiveDefinition, LiveTable
 
-ARRIVED_RECORDS = TableDefinition(
+ARRIVED_RECORDS = LiveDefinition(
     "arrived_purchase_records",
     """document_id bigint, record_index int, sent_at timestamp_ntz, stock_item_name string,
-    supplier_reference string, order_date_text string, batch_id bigint""",
-    partition_by="batch_id",
+    supplier_reference string, order_date_text string""",
 )
-UNUSABLE_DOCUMENTS = TableDefinition(
-    "unusable_purchase_documents",
-    "document_id bigint, sent_at timestamp_ntz, unusable_payload string, batch_id bigint",
-    partition_by="batch_id",
+UNUSABLE_DOCUMENTS = LiveDefinition(
+    "unusable_purchase_documents", "document_id bigint, sent_at timestamp_ntz, unusable_payload string"
 )
 
 
@@ -30,7 +27,7 @@ def append_purchase_records(documents: DataFrame, warehouse: Warehouse) -> DataS
     Documents without a readable array of records go to ``unusable_purchase_documents``. The two tables also
     show what has been seen, so a redelivery is dropped however late it comes.
     """
-    records, quarantine = warehouse.open(ARRIVED_RECORDS), warehouse.open(UNUSABLE_DOCUMENTS)
+    records, quarantine = LiveTable(warehouse, ARRIVED_RECORDS), LiveTable(warehouse, UNUSABLE_DOCUMENTS)
     columns = {
         "is_object": is_object(),
         "stock_item_name": json.string(member("StockItemName")),
@@ -39,12 +36,12 @@ def append_purchase_records(documents: DataFrame, warehouse: Warehouse) -> DataS
     }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored, set_aside = (earlier_rows(table, batch, batch_id, "document_id") for table in (records, quarantine))
+        stored, set_aside = (table.earlier(batch, batch_id, "document_id") for table in (records, quarantine))
         seen = stored.select("document_id").union(set_aside.select("document_id")).distinct()
         new_documents = delivered_once(batch).join(seen, "document_id", "left_anti")
         parsed = checkpointed(split_records(new_documents).withColumns(columns).drop("record", "members"))
-        append_batch(records, parsed.where("is_object"), batch_id)
-        append_batch(quarantine, parsed.where(is_unusable_document()), batch_id)
+        records.apply(parsed.where("is_object"), batch_id)
+        quarantine.apply(parsed.where(is_unusable_document()), batch_id)
 
     return each_batch(documents, warehouse, ARRIVED_RECORDS.name, apply)
 
@@ -53,4 +50,4 @@ def stream_purchase_records(spark: SparkSession, source_dir: str, warehouse_dir:
     """Replay the purchase documents and return their records."""
     extract, warehouse = Extract(spark, source_dir), Warehouse(spark, warehouse_dir)
     catch_up(spark, append_purchase_records(replayed(extract, "purchase_documents", warehouse), warehouse))
-    return warehouse.open(ARRIVED_RECORDS).read().drop("batch_id")
+    return LiveTable(warehouse, ARRIVED_RECORDS).read()

@@ -1,6 +1,7 @@
 """Feeding streaming jobs and running them."""
 
 import math
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -15,28 +16,40 @@ from tradelens.sources.warehouse import Warehouse
 REPLAY_BATCHES = 3
 MOST_FILES_PER_BATCH = 4_000
 
+# By default Spark ignores a file that is dated a week before the newest, such as one restored from a backup.
+_MAX_FILE_AGE = "36500d"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a source table."""
-    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(SOURCE_SCHEMAS[table]).parquet(folder)
+
+
+def _progress(warehouse: Warehouse, name: str) -> str:
+    return (warehouse.folder / "stream_progress" / name).url
 
 
 def replayed(extract: Extract, table: str, warehouse: Warehouse) -> DataFrame:
     """An extracted table as a stream of a few batches, or of many if it is large.
 
-    A batch is made of whole files. A table with enough files is read where it lies. Any other is first cut
-    into more files inside the warehouse, once, so that a restarted job finds the same files again.
+    A batch is made of whole files, so the rows are first cut into files of a suitable size inside the warehouse. That
+    is a stream of its own, which remembers the source files that it has taken: each call adds just the new ones.
     """
-    spark, rows, copy = extract.spark, extract[table], warehouse.folder / "replayed" / table
-    folder, files = extract.path(table), len(rows.inputFiles())
-    if files < REPLAY_BATCHES and not copy.is_finished():
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(copy.url, "append")
-        copy.mark_finished()
-    if copy.is_finished():
-        folder, files = copy.url, sum(name.endswith(".parquet") for name in copy.names())
-    return arrivals(spark, folder, table, min(math.ceil(files / REPLAY_BATCHES), MOST_FILES_PER_BATCH))
+    spark, copy = extract.spark, warehouse.folder / "replayed" / table
+    # A stream refuses the path of a single file, but takes a pattern, which matches a file and a folder alike.
+    pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", extract.path(table)).removesuffix(".parquet") + "[.]parquet"
+    reader = spark.read.schema(SOURCE_SCHEMAS[table])
+    cutting = arrivals(spark, pattern, table, MOST_FILES_PER_BATCH).writeStream.options(
+        path=copy.url,
+        checkpointLocation=_progress(warehouse, f"replayed_{table}"),
+        maxRecordsPerFile=math.ceil(reader.parquet(pattern).count() / REPLAY_BATCHES),
+    )
+    catch_up(spark, cutting.format("parquet"))
+    files = max(len(reader.parquet(copy.url).inputFiles()), 1)
+    return arrivals(spark, copy.url, table, min(math.ceil(files / REPLAY_BATCHES), MOST_FILES_PER_BATCH))
 
 
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -57,8 +70,7 @@ def each_batch(
     After a failure Spark delivers the last batch again, so ``apply`` must be safe to repeat. It runs in the
     warehouse's session, because a stateful stream's own has adaptive execution, and so skew handling, off.
     """
-    progress = warehouse.folder / "stream_progress" / name
-    return stream.writeStream.option("checkpointLocation", progress.url).foreachBatch(
+    return stream.writeStream.option("checkpointLocation", _progress(warehouse, name)).foreachBatch(
         lambda batch, batch_id: apply(_moved_to(warehouse.spark, batch), batch_id)
     )
 

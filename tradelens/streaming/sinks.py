@@ -1,22 +1,79 @@
-"""Ways of writing a micro-batch to a table that have no further effect if the batch is delivered again."""
+"""Ways of writing a micro-batch that cost what the batch holds, and have no further effect if it comes again."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.joins import within_range_of
-from tradelens.sources.warehouse import Table
+from tradelens.operators.joins import within_ranges_of
+from tradelens.sources.literals import conform
+from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
 
+# So many partitions of one size are compacted into one of the next size.
+FAN_IN = 8
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to a table that is partitioned by ``batch_id``, in place of any earlier attempt's."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
+@dataclass(frozen=True)
+class LiveDefinition:
+    """A table that a stream keeps current: the columns of its changes, and the SQL that turns them into rows.
 
-def earlier_rows(table: Table, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-    """What :func:`append_batch` stored before this batch, as far as it may share a key with the batch."""
-    return within_range_of(table.read(), table.size(), batch, key).where(F.col("batch_id") < batch_id)
+    ``merge`` reduces any set of ``{changes}`` to fewer that mean the same, with the same columns and a ``batch_id``.
+    ``show`` selects the table's rows from the ``{merged}`` changes. By default each change is simply a new row.
+    """
+
+    name: str
+    columns: str
+    merge: str = "SELECT * FROM {changes}"
+    show: str = "SELECT * EXCEPT (batch_id) FROM {merged}"
+
+
+def _slot(batch_id: int) -> tuple[int, int]:
+    """The partition that a batch writes, and the number of lower partitions that it takes in.
+
+    Partitions fill like the digits of a counter in base ``FAN_IN``: a carry compacts the digits below it.
+    """
+    count, level = batch_id + 1, 0
+    while count % FAN_IN == 0:
+        count, level = count // FAN_IN, level + 1
+    return level * FAN_IN + count % FAN_IN, level * FAN_IN
+
+
+class LiveTable:
+    """Stores each batch's inserts, updates and deletes in ``<name>_changes``, and shows their outcome as ``<name>``.
+
+    A batch never rewrites the rows that it changes. Instead every eighth batch compacts the latest eight, every
+    sixty-fourth the latest sixty-four, and so on. After ``n`` batches a row has been written ``1 + log8(n)`` times
+    at most, and there are fewer than eight partitions for each of those times.
+    """
+
+    def __init__(self, warehouse: Warehouse, definition: LiveDefinition) -> None:
+        self.spark, self.name, self._merge = warehouse.spark, warehouse.qualified(definition.name), definition.merge
+        self._columns = f"{definition.columns}, batch_id bigint"
+        changes = TableDefinition(f"{definition.name}_changes", f"{self._columns}, slot int", partition_by="slot")
+        self.changes = warehouse.open(changes)
+        merged = definition.merge.format(changes=f"(SELECT * EXCEPT (slot) FROM {self.changes.name})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {definition.show.format(merged=f'({merged})')}")
+
+    def read(self) -> DataFrame:
+        """The rows as all batches so far have left them."""
+        self.spark.catalog.refreshTable(self.changes.name)
+        return self.spark.table(self.name)
+
+    def earlier(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """The changes of earlier batches, as far as they may share a key with this one."""
+        return within_ranges_of(self.changes.read(), batch, key).where(F.col("batch_id") < batch_id)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes, unless an earlier attempt has. Every batch must call this, even an empty one."""
+        if self.changes.last_load() == batch_id:
+            return
+        slot, lower_slots = _slot(batch_id)
+        rows = conform(changes.withColumn("batch_id", F.lit(batch_id)), self._columns)
+        if lower_slots:
+            recent = self.changes.read().where(F.col("slot") < lower_slots).drop("slot")
+            rows = self.spark.sql(self._merge, changes=recent.union(rows))
+        self.changes.replace_partitions(rows.withColumn("slot", F.lit(slot)), [slot, *range(1, lower_slots)], batch_id)
 
 
 def accumulate(
@@ -26,27 +83,11 @@ def accumulate(
     sums: Sequence[str],
     derived: Mapping[str, Column] | None = None,
 ) -> None:
-    """Add a batch's ``sums`` to the running totals in a table, so that the stream needs no state of its own.
+    """Add a batch's ``sums`` to a summary whose number of rows does not grow with the data, by rewriting it.
 
     The increments' other columns identify a row, and ``derived`` columns are computed from the new totals.
-    Only the partitions that the increments fall in are read and rewritten. They change all at once, so a single
-    row whose ``last_batch_id`` has reached this batch shows that the batch is already counted.
     """
-    stored, touched = table.read(), []
-    if table.partition_by:
-        touched = [row[0] for row in increments.select(table.partition_by).distinct().collect()]
-        stored = stored.where(F.col(table.partition_by).isin(touched))
-    if not stored.where(F.col("last_batch_id") >= batch_id).isEmpty():
-        return
-
-    increments = increments.withColumn("last_batch_id", F.lit(batch_id))
-    totals = (
-        increments.union(stored.select(*increments.columns))
-        .groupBy(*increments.drop(*sums, "last_batch_id").columns)
-        .agg(*[F.sum(name).alias(name) for name in sums], F.max("last_batch_id").alias("last_batch_id"))
-        .withColumns(dict(derived or {}))
-    )
-    if table.partition_by:
-        table.replace_partitions(totals, touched)
-    else:
-        table.refresh(totals)
+    if table.last_load() != batch_id:
+        groups = increments.union(table.read().select(*increments.columns)).groupBy(*increments.drop(*sums).columns)
+        totals = groups.agg(*[F.sum(name).alias(name) for name in sums])
+        table.refresh(totals.withColumns(dict(derived or {})), batch_id)
