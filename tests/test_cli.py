@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import after_restart, bag, stored
 from tradelens import cli
 
 
@@ -26,3 +26,16 @@ def test_a_job_writes_its_result(spark, extract_of, tmp_path, monkeypatch):
     extract = extract_of(stock_items=[{"stock_item_name": "Mug"}], purchase_order_lines=[{"ordered_outers": 4}])
     cli.main(["purchased_by_item", extract.folder, "--year", "2015", "--output", str(tmp_path / "result")])
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag([(1, "Mug", 4)])
+
+
+def test_nightly_calls_add_up_and_a_repeated_day_is_only_archived_again(spark, extract_of, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    extract = extract_of(
+        sales_orders=[{"order_id": day, "order_date": date(2015, 6, day)} for day in (1, 2, 3)],
+        order_lines=[{"order_id": day, "quantity": 10 * day} for day in (1, 2, 3)],
+    )
+    for day in ("2015-06-01", "2015-06-02", "2015-06-01"):
+        cli.main(["close_day", extract.folder, "--warehouse-dir", after_restart(warehouse).folder.url, "--day", day])
+    assert bag(stored(warehouse, "daily_orders").select("order_id", "order_total")) == bag([(1, 10), (2, 20)])
+    archived = stored(warehouse, "invoice_archive").selectExpr("archive_id", "day(delivery_date)")
+    assert bag(archived) == bag([(1, 1), (2, 2), (3, 1)])

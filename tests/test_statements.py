@@ -7,7 +7,6 @@ import pytest
 from tests.extracts import query
 from tests.helpers import NO_BROADCAST, bag, configured, expected, physical_plan
 from tradelens.jobs import all_jobs
-from tradelens.operators import joins
 from tradelens.statements import statement_for
 
 JOBS = all_jobs()
@@ -59,8 +58,7 @@ def test_job_agrees_with_its_statement(runs, odd_dir, name):
         "order_batch_rejection",
     ],
 )
-def test_plan_for_large_inputs_gives_the_same_rows(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "NARROWING_BYTES", 0)
+def test_shuffled_joins_give_the_same_rows(spark, data_dir, name):
     folder = str(data_dir / "sf0.01")
     with configured(spark, NO_BROADCAST):
         assert bag(JOBS[name](spark, folder)) == expected(JOBS[name], folder)
@@ -77,6 +75,8 @@ def test_plan_for_large_inputs_gives_the_same_rows(spark, data_dir, monkeypatch,
         "country_dimension",
         "company_contact_clusters",
         "source_link_audit",
+        "stock_fifo_allocation",
+        "stream_current_cities",
     ],
 )
 def test_empty_extract(spark, extract_of, name):
@@ -88,9 +88,11 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
     assert JOBS.keys() - STATED_JOBS == {
         "approx_best_sellers",
         "approx_buyers_by_group_year",
+        "close_day",
         "customer_lapse_model",
         "delivery_days_model",
         "group_demand_forecast",
         "invoice_json_archive",
+        "invoice_json_archive_parts",
         "total_of_order",
     }
