@@ -64,18 +64,19 @@ def map_texts(
     ``text`` is a string or binary column, and its nulls arrive as empty values. With nothing to keep,
     ``compute`` may return any number of rows, such as the counts of a chunk.
     """
-    given = rows.select(*keep, F.coalesce(as_column(text), F.lit("")).alias("_text"))
+    given = rows.select(*keep, F.coalesce(as_column(text), F.lit("")))
+    by_position = given.toDF(*(f"_{place}" for place in range(len(given.columns))))
     added = StructType.fromDDL(schema)
-    added_in_arrow = to_arrow_schema(added)
+    added_in_arrow, returned = to_arrow_schema(added), StructType(given.schema.fields[:-1] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 *kept, texts = chunk.columns
                 computed = _batch(compute(texts), added_in_arrow)
-                yield pa.RecordBatch.from_arrays(kept + computed.columns, chunk.schema.names[:-1] + added.names)
+                yield pa.RecordBatch.from_arrays(kept + computed.columns, returned.names)
 
-    return given.mapInArrow(run, StructType(given.schema.fields[:-1] + added.fields))
+    return by_position.mapInArrow(run, returned)
 
 
 def map_partitions(

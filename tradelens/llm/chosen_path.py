@@ -240,7 +240,8 @@ def find_near_duplicates(
     leaves, crowds = _grow_trees(sets, settings)
     suspects = _suspects(leaves.union(_probe_blocks(crowds, settings.leaf_size)), settings.least_matches)
     full_sets = _full_sets(texts, suspects.select("id").union(crowds.select("id")), settings.shingle_words)
-    components = connected_components(copies.drop("digest").union(_confirmed_links(suspects, full_sets, settings.percent)))
+    links = _confirmed_links(suspects, full_sets, settings.percent)
+    components = connected_components(copies.drop("digest").union(links))
     if not crowds.isEmpty():
         suspects = _suspects(_remaining_tiles(crowds, components, settings.leaf_size), settings.least_matches)
         components = connected_components(components.union(_confirmed_links(suspects, full_sets, settings.percent)))

@@ -24,7 +24,8 @@ def text_digest(text: ColumnOrName) -> Column:
     text = F.coalesce(as_column(text), F.lit(""))
     # lower() is several times faster, but on anything other than ASCII it would fold more than A-Z.
     is_ascii = F.octet_length(text) == F.char_length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(is_ascii, F.lower(text)).otherwise(translated)
     return F.unhex(F.sha2(folded, 256))
 
 
@@ -90,7 +91,8 @@ def find_copies(
     digests = written(rows, "digests")
     for batch in _from_newest(digests, batches):
         index.add(batch)
-    groups = digests.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.entries().hint("merge"), "digest")
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    groups = sizes.join(index.entries().hint("merge"), "digest")
     return skew_join(digests, groups, "digest").select(
         F.col("id").alias(id_column), "keep_id", "group_size", F.equal_null("id", "keep_id").alias("kept"), "digest"
     )

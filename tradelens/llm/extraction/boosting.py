@@ -81,7 +81,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, count: int = 80, depth: int
         chances = np.minimum(errors * _ROWS_PER_TREE / errors.sum(), 1)
         drawn = random.random(len(rows)) < chances
         features = np.sort(random.permutation(len(edges))[: int(np.ceil(_FEATURE_SHARE * len(edges)))])
-        gradients, curvatures = ((values / chances)[drawn] for values in (predicted - labels, predicted * (1 - predicted)))
+        gradients = ((predicted - labels) / chances)[drawn]
+        curvatures = (predicted * (1 - predicted) / chances)[drawn]
         columns, cuts, steps = _grow(bins[drawn][:, features], gradients, curvatures, depth)
         trees.append(_Tree(features[columns], edges[features[columns], cuts], rate * steps))
         log_odds += trees[-1].apply(rows)

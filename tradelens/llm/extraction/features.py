@@ -111,7 +111,8 @@ class Outline:
         densest = self._best_of_page(np.bincount(holders, self.own_prose, len(nodes)))
         headline = np.where(candidacy[headline] > 0, headline, densest)
         story = self._best_of_page(holds(headline) & (self.prose > 0))
-        found = [candidacy[headline], _share(np.cumsum(self.lengths) - np.cumsum(self.lengths)[self.roots], self.chars[self.roots])]
+        chars_so_far = np.cumsum(self.lengths)
+        found = [candidacy[headline], _share(chars_so_far - chars_so_far[self.roots], self.chars[self.roots])]
         is_container = forest.kinds >= _KINDS["cell"]
         for landmark in (headline, story, densest):
             shared_depth = forest.above(holds(landmark))
@@ -130,7 +131,8 @@ class Outline:
         forest = self.forest
         is_candidate = self.is_article & ~self.in_furniture
         is_innermost = is_candidate & (forest.below(is_candidate) == 1)
-        is_declared = is_innermost & (forest.below(is_innermost)[self.roots] == 1) & (forest.below(self.is_headline) > 0)
+        is_only = is_innermost & (forest.below(is_innermost)[self.roots] == 1)
+        is_declared = is_only & (forest.below(self.is_headline) > 0)
         return (forest.above(is_declared) > 0) & ~self.in_furniture
 
 

@@ -59,7 +59,8 @@ class _Composer:
         return f'<a href="/">{self.words(most)}</a>'
 
     def links(self, most_words: int = 2) -> str:
-        pattern, frame = self.random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])
+        styles = [("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")]
+        pattern, frame = self.random.choice(styles)
         return frame.format(self.several(lambda: pattern.format(self.link(most_words)), 6, 2))
 
     def box(self, part: str, inner: str, always_cued: bool = False) -> str:
@@ -121,7 +122,8 @@ class _Composer:
             lambda: self.furniture("advert", True),
             lambda: self.random.choice([f"<div hidden>{self.blurb(30)}</div>", f"<div>{self.links(8)}</div>"]),
         ]
-        return self.line(tag, self.prose(self.paragraph_words)) + (self.random.choice(variety)() if self.chance(0.3) else "")
+        paragraph = self.line(tag, self.prose(self.paragraph_words))
+        return paragraph + self.random.choice(variety)() if self.chance(0.3) else paragraph
 
     def article(self, headline: str) -> str:
         title = self.line("h1" if self.chance(0.9) else "h2", headline) if self.chance(0.92) else ""
@@ -141,7 +143,8 @@ class _Composer:
         headline = self.words(10)
         title = self.random.choice([headline, f"{headline} | {self.words(2)}", self.words(5)])
         if self.chance(0.04):
-            return self.several(lambda: self.line(self.random.choice(["p", "", "div"]), self.prose(self.paragraph_words)), 3)
+            tags = ["p", "", "div"]
+            return self.several(lambda: self.line(self.random.choice(tags), self.prose(self.paragraph_words)), 3)
         main = self.some_furniture(menu=0.2, advert=0.2) + self.article(headline)
         main += self.some_furniture(social=0.25, advert=0.15, sidebar=0.15, comments=0.45, form=0.15)
         main = self.box("main", main) if self.chance(0.6) else main

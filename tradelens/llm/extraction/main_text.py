@@ -31,7 +31,9 @@ def composed_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
     return map_partitions(spark.range(count), compose, "html string, main_text string")
 
 
-def self_labelled_examples(pages: DataFrame, at_most: int = 200, id_column: str = "page_id", html: str = "html") -> DataFrame:
+def self_labelled_examples(
+    pages: DataFrame, at_most: int = 200, id_column: str = "page_id", html: str = "html"
+) -> DataFrame:
     """``html`` and ``main_text`` of those among ``at_most`` pages whose markup declares one article with a headline."""
 
     def declared(chunk: pa.Array) -> list:

@@ -128,7 +128,8 @@ def fit_languages(
 
     sample = _training_sample(documents.select(language, text).toDF("lang", "text"), sample_bytes, max_languages)
     counted = map_texts(sample, "text", count, "gram array<bigint>, n array<bigint>", ["lang"])
-    totals = counted.select("lang", F.inline(F.arrays_zip("gram", "n"))).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = counted.select("lang", F.inline(F.arrays_zip("gram", "n")))
+    totals = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = totals.toArrow()
     trees = {}
     for name in sorted(table["lang"].unique().to_pylist()):
@@ -155,6 +156,8 @@ def identify_languages(
         bits = models.code_lengths(texts)
         fewest = bits.min(axis=1)
         scores = has_letter / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        return [np.where(has_letter, names[bits.argmin(axis=1)], UNDETERMINED), scores, pa.array(fewest, mask=~has_letter)]
+        predictions = np.where(has_letter, names[bits.argmin(axis=1)], UNDETERMINED)
+        return [predictions, scores, pa.array(fewest, mask=~has_letter)]
 
-    return map_texts(documents, text, identify, "lang_pred string, score double, bits double", [id_column], _CHUNK_BYTES)
+    schema = "lang_pred string, score double, bits double"
+    return map_texts(documents, text, identify, schema, [id_column], _CHUNK_BYTES)

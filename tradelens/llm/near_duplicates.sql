@@ -11,7 +11,8 @@ placed AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+               AS shingle
     FROM placed
     QUALIFY place = 1 OR place + 4 <= n_words
 ),

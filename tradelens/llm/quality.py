@@ -76,7 +76,11 @@ class ImportanceModel:
 
 
 def fit_importance(
-    documents: DataFrame, target_ids: DataFrame, max_targets: int = 100_000, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    target_ids: DataFrame,
+    max_targets: int = 100_000,
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> ImportanceModel:
     """Count the raw model on all documents, and in the same pass the target model on at most ``max_targets`` of them.
 
@@ -94,10 +98,12 @@ def fit_importance(
                 target += np.bincount(buckets.compress(is_target, axis=1).ravel(), minlength=_BUCKETS)
         return zip(np.flatnonzero(raw).tolist(), raw[raw > 0].tolist(), target[raw > 0].tolist())
 
-    targets = bounded_sample(target_ids.toDF("id").dropna().distinct(), max_targets).withColumn("is_target", F.lit(True))
+    chosen = bounded_sample(target_ids.toDF("id").dropna().distinct(), max_targets)
+    targets = chosen.withColumn("is_target", F.lit(True))
     texts = documents.select(id_column, F.coalesce(text, F.lit(""))).toDF("id", "text")
     marked = texts.join(F.broadcast(targets), "id", "left").select("is_target", "text")
-    counts = map_partitions(marked, count, "bucket int, raw bigint, target bigint").groupBy("bucket").sum("raw", "target")
+    counted = map_partitions(marked, count, "bucket int, raw bigint, target bigint")
+    counts = counted.groupBy("bucket").sum("raw", "target")
     buckets, raw, target = (column.to_numpy() for column in counts.toArrow().columns)
 
     log_ratios = np.zeros(_BUCKETS)
@@ -139,7 +145,11 @@ def _is_drawn(keyed: DataFrame, draw: Resampling) -> Column:
 
 
 def rate_quality(
-    documents: DataFrame, model: ImportanceModel, draw: Resampling = Resampling(), id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    model: ImportanceModel,
+    draw: Resampling = Resampling(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """For every row the id column, ``log_weight``, ``gumbel_key`` and whether it is drawn and so ``kept``.
 
@@ -152,7 +162,11 @@ def rate_quality(
 
 
 def resample(
-    documents: DataFrame, model: ImportanceModel, draw: Resampling = Resampling(), id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    model: ImportanceModel,
+    draw: Resampling = Resampling(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """The rows that ``rate_quality`` keeps, with all their columns. They are weighed again, so no text is shuffled."""
     rows = documents.select(id_column, text, F.struct("*")).toDF("id", "text", "row")

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tradelens.llm.bpe import BytePairCodec, decode, encode, load_codec
 from tradelens.llm.chosen_path import find_near_duplicates
 from tradelens.llm.digest_index import DigestIndex, find_copies
-from tradelens.llm.extraction.main_text import composed_examples, extract_main_text, fit_extractor, self_labelled_examples
+from tradelens.llm.extraction.main_text import (
+    composed_examples,
+    extract_main_text,
+    fit_extractor,
+    self_labelled_examples,
+)
 from tradelens.llm.language_id import fit_languages, identify_languages
 from tradelens.llm.packing import pack
 from tradelens.llm.pii import find_personal_data
@@ -93,7 +98,8 @@ def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
     """The number of tokens of every document, with digests of its ids and of the text that they decode to."""
     codec = default_codec(tokenizer_dir)
     encoded = encode(read_table(spark, corpus_dir, "documents"), codec).withColumn("ids_sha256", F.sha2("ids", 256))
-    return decode(encoded, codec).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    decoded = decode(encoded, codec).withColumn("decoded_sha256", F.sha2("text", 256))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:

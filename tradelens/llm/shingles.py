@@ -44,7 +44,7 @@ def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def minwise_tokens(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
-    """For each set, its first shingle under each of ``count`` random orders. Two sets agree as often as they overlap."""
+    """Each set's first shingle under each of ``count`` random orders. Two sets agree as often as they overlap."""
     is_filled = np.diff(offsets) > 0
     starts, reordered = offsets[:-1][is_filled], np.empty_like(shingles)
     tokens = np.zeros((len(is_filled), count), np.uint64)

@@ -213,7 +213,11 @@ def _minimise(examples: _Matrix, labels: np.ndarray, pairs: _Matrix, width: int,
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, training: Training = Training(), id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    labels: DataFrame,
+    training: Training = Training(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``training.max_examples`` documents that ``labels`` marks with 0 or 1.
 
@@ -234,7 +238,9 @@ def fit_toxicity(
     return ToxicityModel(features, fitted[:-1], fitted[-1])
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """The id column, a ``score`` from 0 to 1, and ``predicted``, which is 1 from one half on. Nothing is shuffled.
 
     Texts of any length are scored whole, and a null or empty one scores like any text without a telling word.

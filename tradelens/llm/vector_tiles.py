@@ -110,7 +110,8 @@ def _tiled(classes: DataFrame, block_size: int) -> DataFrame:
         F.min("id").alias("group"), F.ceil(F.count("*") / block_size).alias("blocks")
     )
     block, partner = F.pmod(F.xxhash64("id"), "blocks"), F.col("partner")
-    tiled = skew_join(grouped, layouts, ["label", "width"]).withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+    partners = F.sequence(F.lit(0), F.col("blocks") - 1)
+    tiled = skew_join(grouped, layouts, ["label", "width"]).withColumn("partner", F.explode(partners))
     return tiled.select(
         F.concat_ws(":", "group", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
         F.signum(block - partner).cast("int").alias("side"),
