@@ -8,7 +8,7 @@ from datetime import date, datetime
 from types import NoneType
 from typing import Any, get_args, get_origin
 
-from tradelens.jobs import all_jobs
+from tradelens.jobs import Jobs, all_jobs
 from tradelens.session import build_session
 
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -36,28 +36,28 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job."""
-    parser = argparse.ArgumentParser(prog="tradelens", description="Run a report, load or stream over an extract.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the jobs, by default all that read an extract."""
+    parser = argparse.ArgumentParser(prog="tradelens", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("source_dir", help="the folder of extracted tables")
+        command.add_argument("source_dir", help="the folder of input tables")
         command.add_argument("--output", help="write the result as Parquet to this new folder, and do not print it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, source_dir, output = map(options.pop, ("job", "source_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradelens").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), source_dir, **options)
     if output:
         result.write.parquet(output)
     else:

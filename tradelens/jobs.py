@@ -4,19 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tradelens import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its function name, in order of module."""
+
+def jobs_in(module: ModuleType, folder_parameter: str = "source_dir") -> Jobs:
+    """A module's jobs by their function names."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", folder_parameter] and not name.startswith("_")
+    }
+
+
+def all_jobs() -> Jobs:
+    """Every job over an extract, in order of module."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "source_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
