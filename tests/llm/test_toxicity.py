@@ -43,7 +43,7 @@ def test_only_whole_terms_in_their_own_sentence_are_swapped():
 
 
 def test_odd_rows_and_labels(spark, frame):
-    abuse = [(10, "what an idiot"), (11, "such an idiot"), (12, "you idiot"), (13, LONG_TEXT + " idiot" * 3_000)]
+    abuse = [(10, "what an idiot"), (11, "such an idiot"), (12, "you idiot"), (13, LONG_TEXT + " idiot" * 30)]
     documents = frame(ODD_DOCUMENTS + abuse)
     labels = [(1, 0), (2, 0), (3, None), (4, 0), (5, 0), (None, 1), (10, 1), (10, 0), (11, 1), (12, 1), (404, 1)]
     found = score_toxicity(documents, fit_toxicity(documents, spark.createDataFrame(labels, LABELS)))

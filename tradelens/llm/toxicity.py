@@ -48,6 +48,9 @@ _SATURATING_WORDS = 100
 # Texts count as so many words longer, because one word in a very short text says little about its density.
 _PRIOR_WORDS = 25
 
+# A longer text is scored in equal passages of at most so many words, so that its length cannot dilute abuse.
+_PASSAGE_WORDS = 500
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _SPARSE_ROW = "columns array<int>, values array<double>"
 _STEPS, _FIRST_STEP_SIZE = 400, 0.3
@@ -105,15 +108,23 @@ class _Words:
         stem_hashes = ~hash_spans(data, np.repeat(starts, stems), ranges(starts + _SHORTEST_STEM, stems))
         self.features, self.feature_offsets = np.insert(stem_hashes, np.cumsum(stems), distinct), offsets_of(stems + 1)
 
-    def counts(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Texts, places in the sorted vocabulary, and how often the one holds the other."""
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of the words of all passages, and each text's first passage. Even an empty text has one."""
+        lengths = np.diff(self.offsets)
+        counts = np.maximum(-(-lengths // _PASSAGE_WORDS), 1)
+        texts, places = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+        starts = self.offsets[texts] + places * lengths[texts] // counts[texts]
+        return np.append(starts, self.offsets[-1]), offsets_of(counts)[:-1]
+
+    def counts(self, vocabulary: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of words, places in the sorted vocabulary, and how often the one holds the other."""
         columns, is_known = find(vocabulary, self.features)
         known_offsets = offsets_of(is_known)[self.feature_offsets]
         per_word = np.diff(known_offsets)[self.places]
         words = np.flatnonzero(per_word)
         columns = columns[is_known][ranges(known_offsets[self.places[words]], per_word[words])]
-        texts = np.repeat(np.searchsorted(self.offsets, words, "right") - 1, per_word[words])
-        cells, counts = np.unique(texts << 32 | columns, return_counts=True)
+        runs = np.repeat(np.searchsorted(offsets, words, "right") - 1, per_word[words])
+        cells, counts = np.unique(runs << 32 | columns, return_counts=True)
         return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
@@ -124,11 +135,14 @@ class _Features:
     vocabulary: np.ndarray
     classes: np.ndarray
 
+    def of_runs(self, words: _Words, offsets: np.ndarray) -> _Matrix:
+        rows, columns, counts = words.counts(self.vocabulary, offsets)
+        values = np.tanh(_SATURATING_WORDS * counts / (np.diff(offsets)[rows] + _PRIOR_WORDS))
+        return _Matrix(np.searchsorted(rows, np.arange(len(offsets))), columns, values)
+
     def of(self, texts: pa.Array) -> _Matrix:
         words = _Words(texts, self.classes)
-        rows, columns, counts = words.counts(self.vocabulary)
-        values = np.tanh(_SATURATING_WORDS * counts / (np.diff(words.offsets)[rows] + _PRIOR_WORDS))
-        return _Matrix(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, values)
+        return self.of_runs(words, words.offsets)
 
     def differences(self, texts: pa.Array, others: pa.Array) -> _Matrix:
         one, other = self.of(texts), self.of(others)
@@ -148,8 +162,11 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each whole text is toxic."""
-        return logistic(self.features.of(texts).times(self.weights) + self.bias)
+        """The probability that each text is toxic, which is that of its worst passage."""
+        words = _Words(texts, self.features.classes)
+        offsets, firsts = words.passages()
+        evidence = self.features.of_runs(words, offsets).times(self.weights)
+        return logistic(np.maximum.reduceat(evidence, firsts) + self.bias)
 
 
 def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -168,7 +185,7 @@ def _telling_features(examples: DataFrame, classes: np.ndarray, max_features: in
     def count(texts: pa.Array) -> list:
         words = _Words(texts, classes)
         vocabulary = np.sort(factorised(words.features)[0])
-        return [vocabulary.view(np.int64), np.bincount(words.counts(vocabulary)[1])]
+        return [vocabulary.view(np.int64), np.bincount(words.counts(vocabulary, words.offsets)[1])]
 
     def holders(label: int) -> DataFrame:
         counted = map_texts(examples.where(F.col("label") == label), "text", count, "feature bigint, n bigint")
