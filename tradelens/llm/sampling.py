@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import ColumnOrName, as_column
+from tradelens.sources.scratch import written
 
 _FRACTION_BITS = 52
 
@@ -14,8 +15,10 @@ def uniform(*columns: ColumnOrName) -> Column:
 
 
 def bounded_sample(rows: DataFrame, at_most: int) -> DataFrame:
-    """The ``at_most`` rows with the smallest hashes. Meant for narrow rows, since each task passes on that many."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(at_most)
+    """At most so many rows, those with the smallest hashes. About twice as many are sorted, however many there are."""
+    stored, draw = written(rows, "population"), uniform(*rows.columns)
+    likely = stored.where(draw * stored.count() <= 2 * at_most + 100)
+    return likely.orderBy(draw, *rows.columns).limit(at_most)
 
 
 def fold(id_column: ColumnOrName, folds: int) -> Column:
