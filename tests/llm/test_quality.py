@@ -21,6 +21,14 @@ def test_documents_whose_labels_were_not_used_are_kept_just_when_they_are_good(s
     assert bag(resample(documents.repartition(3), model).select("doc_id")) == bag(rated.where("kept").select("doc_id"))
 
 
+def test_a_good_text_is_kept_even_if_its_copies_are_a_third_of_the_corpus(spark, frame, corpus_dir):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(corpus_dir, "documents")}
+    copied, *targets = [row["doc_id"] for row in read_rows(corpus_dir, "labels") if row["quality"] == 1]
+    documents = frame([*texts.items(), *((-copy, texts[copied]) for copy in range(1, len(texts) // 2))])
+    model = fit_importance(documents, spark.createDataFrame(zip(targets), "id bigint"))
+    assert all(values(rate_quality(documents, model).where("doc_id < 0").select("kept")))
+
+
 def test_the_query_rates_every_document(spark, corpus_dir):
     rated = queries.quality_weights(spark, corpus_dir)
     assert sorted(values(rated)) == sorted(row["doc_id"] for row in read_rows(corpus_dir, "documents"))

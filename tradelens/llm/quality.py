@@ -35,6 +35,10 @@ _PASSAGE_NGRAMS = 512
 # In each bucket, the target model leans towards the raw one by so many n-grams.
 _PRIOR_COUNT = 2.0
 
+# The share of the raw model in the target's model of words. Without it, a good text with very many copies would make
+# its own words look typical of raw text, and lose them all.
+_RAW_WORD_SHARE = 0.5
+
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
 _SHAPE_OF_BYTE[list(string.ascii_uppercase.encode())] = ord("A")
 _SHAPE_OF_BYTE[[*string.ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
@@ -110,6 +114,7 @@ def fit_importance(
     if target.any():
         raw_model = raw / raw.sum()
         ratios = (target + _PRIOR_COUNT) / (raw_model * target.sum() + _PRIOR_COUNT)
+        ratios += (1 - ratios) * _RAW_WORD_SHARE * (buckets < 1 << _BUCKET_BITS)
         log_ratios[buckets] = np.log(ratios / (ratios @ raw_model))
     return ImportanceModel(log_ratios)
 
