@@ -39,6 +39,7 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>{STORY}<tr><td colspan=2>&copy; Daily Post</table>""",
     "furniture within": f"""<article><header><h1>{HEADLINE}</h1></header><aside>{LINKS}</aside>{STORY}
         <div hidden>Loading, please wait.</div><form><p>Get our letter every week.</p><input></form>
+        <span class=sponsored>Brought to you by the ferry.</span><p class=notice>This story is a year old.</p>
         <div class=comments>{OPINION}</div><script>document.write("<p>no</p>")</script></article>""",
     "form around all": f"""<form><div class=nav>{LINKS}</div><div id=content><h1>{HEADLINE}</h1>{STORY}</div>
         <div class=footer>Imprint</div></form>""",
@@ -70,6 +71,7 @@ def test_the_sample_pages_give_the_text_of_their_article_element(spark, corpus_d
 def test_odd_long_and_deep_pages(extract):
     pages = [
         *[(1, None, ""), (2, "", ""), (3, "<script>only()</script></div><![odd", ""), (4, f"<nav>{LINKS}</nav>", "")],
+        (7, f"<nav>{LINKS}</nav><div class=ad>Buy a boat today.</div><article></article>", ""),
         *[(None, f"<p>{FIRST}", FIRST)] * 2,
         (5, f"<article>{f'<p>{FIRST}' * 12_000}</article>", "\n".join([FIRST] * 12_000)),
         (6, "<div>" * 3_000 + f"<h1>{HEADLINE}</h1>{STORY}", MAIN_TEXT),

@@ -85,6 +85,7 @@ class _Open(NamedTuple):
     tag: str
     node: int
     block_depth: int
+    inline_cues: int
     in_link: bool
     is_mute: bool
 
@@ -102,22 +103,25 @@ def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> int:
 
 
 class _PageParser(HTMLParser):
-    """Appends the nodes of one page to a list, each as parent, end, kind, cues, share of link text, and text."""
+    """Appends the nodes of one page to a list, each as parent, end, kind, cues, share of link text, and text.
+
+    A block of text has the cues of the inline elements that surround all of it.
+    """
 
     def __init__(self, nodes: list[list]) -> None:
         super().__init__()
         self.nodes, self.title = nodes, ""
-        self._open, self._open_tags = [_Open("", len(nodes), 0, False, False)], Counter()
+        self._open, self._open_tags = [_Open("", len(nodes), 0, 0, False, False)], Counter()
         self._pending: list[str] = []
-        self._linked = 0
+        self._linked, self._shared_cues = 0, ~0
         nodes.append([len(nodes), 0, _KIND_OF_TAG["div"], 0, 0.0, ""])
 
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 link_share = min(self._linked / len(text), 1.0)
-                self.nodes.append([self._open[-1].node, len(self.nodes) + 1, 0, 0, link_share, text])
-            self._pending, self._linked = [], 0
+                self.nodes.append([self._open[-1].node, len(self.nodes) + 1, 0, self._shared_cues, link_share, text])
+            self._pending, self._linked, self._shared_cues = [], 0, ~0
 
     def _pop(self) -> str:
         if self._open[-1].block_depth == len(self._open) - 1:
@@ -136,12 +140,14 @@ class _PageParser(HTMLParser):
             self.handle_endtag(block)
         if tag in _IGNORED_TAGS or tag in ("br", "hr"):
             return
-        _, node, block_depth, in_link, is_mute = self._open[-1]
+        _, node, block_depth, inline_cues, in_link, is_mute = self._open[-1]
         if is_block:
             self.nodes.append([node, 0, _KIND_OF_TAG.get(tag, _KIND_OF_TAG["div"]), _cues(tag, attrs), 0.0, ""])
             node, block_depth = len(self.nodes) - 1, len(self._open)
+        else:
+            inline_cues |= _cues(tag, attrs)
         in_link = in_link or (tag == "a" and "href" in dict(attrs))
-        self._open.append(_Open(tag, node, block_depth, in_link, is_mute or tag in _MUTE_TAGS))
+        self._open.append(_Open(tag, node, block_depth, inline_cues, in_link, is_mute or tag in _MUTE_TAGS))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -149,10 +155,12 @@ class _PageParser(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
-        tag, _, _, in_link, is_mute = self._open[-1]
+        tag, _, _, inline_cues, in_link, is_mute = self._open[-1]
         if not is_mute:
             self._pending.append(data)
-            self._linked += in_link and len(data.strip())
+            if visible := len(data.strip()):
+                self._linked += visible * in_link
+                self._shared_cues &= inline_cues
         elif tag == "title" and not self.title:
             self.title = " ".join(data.split())
 

@@ -1,5 +1,7 @@
 """What the trees see of each node, and how their verdicts on single nodes become one consistent choice."""
 
+from contextlib import suppress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,9 +40,9 @@ class Outline:
         self.is_headline = forest.kinds == _KINDS["headline"]
         self.is_article = forest.kinds == _KINDS["article"]
 
-        # A cue on an element around the headline, as in class="with-sidebar", describes the layout instead.
+        # A cue around or within the headline, as in class="with-sidebar", describes the layout instead.
         self.is_cued = (forest.cues & ~CUE_BITS["content"]) > 0
-        self.is_furniture = self.is_cued & (forest.below(self.is_headline) == 0)
+        self.is_furniture = self.is_cued & (forest.below(self.is_headline) + forest.above(self.is_headline) == 0)
         self.in_furniture = forest.above(self.is_furniture) > 0
         self.in_heading = forest.above(self.is_headline | (forest.kinds == _KINDS["heading"])) > 0
         self.own_prose = self.unlinked * ~(self.in_furniture | self.in_heading)
@@ -165,7 +167,7 @@ def nodes_holding(forest: Forest, main_texts: list[str]) -> np.ndarray:
     for root, main_text in zip(forest.roots, main_texts):
         blocks, place = forest.texts[root : forest.ends[root]], 0
         for line in filter(None, main_text.split("\n")):
-            if line in blocks[place:]:
+            with suppress(ValueError):
                 place = blocks.index(line, place) + 1
                 is_main[root + place - 1] = True
     return forest.below(is_main) > 0

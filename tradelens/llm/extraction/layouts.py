@@ -93,6 +93,12 @@ class _Composer:
         }
         return self.box(part, contents[part](), always_cued)
 
+    def cued_paragraph(self) -> str:
+        """Furniture that looks like a paragraph of the article in everything but its class."""
+        name = self.random.choice(_MARKUP[self.random.choice(["advert", "notice", "social"])][1])
+        pattern = self.random.choice(['<p class="{}">{}</p>', '<p><span class="{}">{}</span></p>'])
+        return pattern.format(name, self.prose(30))
+
     def some_furniture(self, **chances: float) -> str:
         return "".join(self.furniture(part) for part, probability in chances.items() if self.chance(probability))
 
@@ -121,6 +127,7 @@ class _Composer:
             lambda: self.furniture(self.random.choice(["advert", "social", "form", "sidebar", "notice"]), True),
             lambda: self.furniture("advert", True),
             lambda: self.random.choice([f"<div hidden>{self.blurb(30)}</div>", f"<div>{self.links(8)}</div>"]),
+            self.cued_paragraph,
         ]
         paragraph = self.line(tag, self.prose(self.paragraph_words))
         return paragraph + self.random.choice(variety)() if self.chance(0.3) else paragraph

@@ -32,16 +32,20 @@ def composed_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
 
 
 def self_labelled_examples(
-    pages: DataFrame, at_most: int = 200, id_column: str = "page_id", html: str = "html"
+    pages: DataFrame, at_most: int = 200, max_bytes: int = 100_000, id_column: str = "page_id", html: str = "html"
 ) -> DataFrame:
-    """``html`` and ``main_text`` of those among ``at_most`` pages whose markup declares one article with a headline."""
+    """``html`` and ``main_text`` of those among ``at_most`` pages whose markup declares one article with a headline.
+
+    Pages of more than ``max_bytes`` are no examples, since the nodes of a single one could outweigh all the others.
+    """
 
     def declared(chunk: pa.Array) -> list:
         forest = parse(chunk.to_pylist())
         return [chunk, joined_texts(forest, Outline(forest).declared_articles())]
 
     chosen = F.broadcast(bounded_sample(pages.select(id_column), at_most))
-    sample = bounded_sample(pages.join(chosen, id_column, "left_semi").select(html), at_most)
+    candidates = pages.join(chosen, id_column, "left_semi").where(F.octet_length(html) <= max_bytes)
+    sample = bounded_sample(candidates.select(html), at_most)
     return map_texts(sample, html, declared, "html string, main_text string").where(F.col("main_text") != "")
 
 
