@@ -73,6 +73,12 @@ def test_schemes_and_cues_lead_to_validated_values(frame):
     assert bag(found) == bag(enumerate([*masked.values(), *harmless]))
 
 
+def test_only_a_masked_text_gets_a_new_length(frame):
+    documents = frame([("to a@b.c", 8), ("plain", None), (None, 3)], "text string, n_chars bigint")
+    found = mask_personal_data(documents).select("text", "n_chars")
+    assert bag(found) == bag([("to [EMAIL]", 10), ("plain", None), (None, 3)])
+
+
 def test_odd_rows_stay_as_they_are_and_the_end_of_a_long_text_is_read(frame, odd_documents):
     assert bag(mask_personal_data(odd_documents)) == bag(odd_documents)
     found = find_personal_data(frame([*ODD_DOCUMENTS, (6, f"{LONG_TEXT} a@b.c")]))

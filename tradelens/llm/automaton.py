@@ -7,7 +7,6 @@ Both tables are cut into pages that rows share, which takes them from hundreds o
 
 from collections import defaultdict, deque
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +28,7 @@ class Merge(NamedTuple):
     merged: int
 
 
-@dataclass(frozen=True)
-class TokenAutomaton:
+class TokenAutomaton(NamedTuple):
     """Its states are ``start`` and one for each token, which every arc labelled with that token leads to."""
 
     start: int
@@ -45,8 +43,7 @@ class TokenAutomaton:
         return (self.pages[page, (column & (_PAGE_ARCS - 1)) >> 3] >> (column & 7)) & 1 == 1
 
 
-@dataclass(frozen=True)
-class LabelMatcher:
+class LabelMatcher(NamedTuple):
     """Reads bytes and knows which labels end there: the ``longest`` of a node, and each label's ``shorter`` one."""
 
     rows: np.ndarray
@@ -167,6 +164,9 @@ def _walk_together(
 
 def _walk_alone(automaton: TokenAutomaton, matcher: LabelMatcher, word: bytes) -> list[int]:
     """The labels along the path that spells one word."""
+    # Single cells are read several times faster through memory views than through NumPy.
+    automaton = TokenAutomaton(automaton.start, *map(memoryview, automaton[1:]))
+    matcher = LabelMatcher(*map(memoryview, matcher))
     states, node = [automaton.start], 0
     for byte in word:
         node = matcher.step(node, byte)

@@ -7,18 +7,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tradelens.functions.columns import ColumnOrName, as_column
+from tradelens.functions.columns import ColumnOrName
 
 _CHUNK_BYTES = 1024**2
 _OUTPUT_ROWS = 1024
 
 
 def buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary array without nulls, and the offsets of its values within them."""
+    """The bytes of a string or binary array, and the offsets of its values within them."""
     is_large = pa.types.is_large_string(strings.type) or pa.types.is_large_binary(strings.type)
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64 if is_large else np.int32, strings.offset + len(strings) + 1)
@@ -64,7 +63,7 @@ def map_texts(
     ``text`` is a string or binary column, and its nulls arrive as empty values. With nothing to keep,
     ``compute`` may return any number of rows, such as the counts of a chunk.
     """
-    given = rows.select(*keep, F.coalesce(as_column(text), F.lit("")))
+    given = rows.select(*keep, text)
     by_position = given.toDF(*(f"_{place}" for place in range(len(given.columns))))
     added = StructType.fromDDL(schema)
     added_in_arrow, returned = to_arrow_schema(added), StructType(given.schema.fields[:-1] + added.fields)
@@ -73,7 +72,7 @@ def map_texts(
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 *kept, texts = chunk.columns
-                computed = _batch(compute(texts), added_in_arrow)
+                computed = _batch(compute(texts.fill_null("")), added_in_arrow)
                 yield pa.RecordBatch.from_arrays(kept + computed.columns, returned.names)
 
     return by_position.mapInArrow(run, returned)

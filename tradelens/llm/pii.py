@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import quoted
 from tradelens.llm.batches import map_texts
 
 
@@ -199,10 +198,11 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text: st
     return map_texts(documents, text, find, "spans array<struct<kind:string,start:bigint,end:bigint>>", [id_column])
 
 
-def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
+def mask_personal_data(documents: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
     """All rows and columns, with each finding in the text replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping findings become one placeholder, named after the first. Texts without any, null ones included, stay.
+    Overlapping findings become one placeholder, named after the first. If there is a ``length`` column, a masked text
+    gets its new length there. Rows without findings, those with a null text included, stay exactly as they are.
     """
 
     def mask(texts: pa.Array) -> list:
@@ -210,5 +210,8 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
         return [[_masked(text, _spans(text, anchors)) for text in texts.to_pylist()]]
 
     rows = map_texts(documents, text, mask, "masked string", [F.struct("*").alias("row")])
-    row = F.col("row").withField(quoted(text), F.coalesce("masked", F.col("row")[text]))
-    return rows.select(row.alias("row")).select("row.*")
+    changes = {text: F.col("masked"), length: F.length("masked")}
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    for name in changes.keys() & columns.keys():
+        columns[name] = F.coalesce(changes[name].cast(documents.schema[name].dataType), columns[name])
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
