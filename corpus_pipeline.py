@@ -7,7 +7,6 @@ but the last return the columns that they were given. Run it with ``spark-submit
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelens.llm.bpe import encode
 from tradelens.llm.chosen_path import drop_near_duplicates
@@ -36,8 +35,8 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with placeholders for personal data and ``n_chars`` to match. A null text has a null length."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """All documents, with placeholders for personal data and ``n_chars`` to match. A null text stays null."""
+    return mask_personal_data(docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
