@@ -14,6 +14,7 @@ from tradelens.functions.columns import ColumnOrName, quoted
 _BAND_WIDTH = 1 / 256
 _MOST_RANGES = 24
 
+_MOST_BROADCAST_IDS = 2_000_000
 _ROUTE = "_route"
 
 
@@ -49,6 +50,11 @@ def without_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count a stored column of integers, and have it broadcast if it takes at most 16 MB. Otherwise joins shuffle."""
+    return F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
+
+
 def where_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows whose value occurs in the single column of ``values``. Both sides may repeat a value at will."""
     return skew_join(rows, values.toDF(column).distinct(), column, "left_semi")
