@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.arrays import first_reachable
 from tradelens.llm.batches import binary_array, buffers, map_groups, map_texts
+from tradelens.llm.components import components_of
 from tradelens.llm.shingles import minwise_tokens, overlaps, set_digests, shingle_sets
-from tradelens.operators.graph import connected_components
-from tradelens.operators.joins import skew_join
+from tradelens.operators.joins import broadcast_if_few, skew_join
 from tradelens.sources.scratch import written
 
 _SIGNATURE_TOKENS = 128
 _TOKEN_TYPE = np.dtype(np.uint16)
 _CHUNK_BYTES = 256 * 1024
+_STRIP_ROWS = 16
 
 # A set counts as one document for each so many shingles, which bounds the memory that a node takes in full.
 _SHINGLES_PER_WEIGHT = 2048
@@ -141,15 +142,20 @@ def _probe_blocks(crowds: DataFrame, leaf_size: int) -> DataFrame:
     return chosen.select(F.xxhash64("node", block).alias("node"), *_MEMBER)
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = skew_join(rows, components.toDF("id", "component"), "id", "left")
-    return labelled.withColumn("component", F.coalesce("component", "id"))
+def _with_component(rows: DataFrame, *merges: DataFrame) -> DataFrame:
+    """Add the ``component`` that each ``id`` ends up in after successive merges of components."""
+    rows = rows.withColumn("component", F.col("id"))
+    for merge in merges:
+        rows = skew_join(rows, merge.toDF("component", "merged"), "component", "left")
+        rows = rows.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return rows
 
 
 def _remaining_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame:
     """Pairs of blocks in which each member outside its crowd's largest component meets all the other members.
 
     Crowds that share their largest component are the same texts seen from different trees, and are tiled as one.
+    Members carry their component as their ``id``, so that only links between components are looked for.
     """
     labelled = _with_component(crowds, components)
     sizes = labelled.groupBy("node", "component").count()
@@ -169,27 +175,31 @@ def _remaining_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) -
         "*", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("partner")
     )
     tile = F.xxhash64("crowd", F.least("block", "partner"), F.greatest("block", "partner"))
-    return tiled.select(tile.alias("node"), *_MEMBER)
+    return tiled.withColumn("id", F.col("component")).select(tile.alias("node"), *_MEMBER)
+
+
+def _matching_tokens(signatures: pa.Array) -> np.ndarray:
+    """On how many tokens any two signatures agree."""
+    tokens = buffers(signatures)[0].view(_TOKEN_TYPE).reshape(-1, _SIGNATURE_TOKENS).T.copy()
+    strips = (tokens[:, start : start + _STRIP_ROWS, None] for start in range(0, len(signatures), _STRIP_ROWS))
+    return np.concatenate([(strip == tokens[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8) for strip in strips])
 
 
 def _suspects(nodes: DataFrame, least_matches: int) -> DataFrame:
-    """Within each node, the groups of sets that similar signatures connect. Equal groups of different trees merge."""
+    """Within each node, the groups of sets that similar signatures connect. Equal groups of different nodes merge."""
 
     def compare(node: pa.RecordBatch) -> Iterator[tuple]:
-        signatures = buffers(node["signature"])[0].view(_TOKEN_TYPE).reshape(-1, _SIGNATURE_TOKENS)
-        is_close = np.zeros((len(signatures),) * 2, bool)
-        for row in range(1, len(signatures)):
-            is_close[row, :row] = (signatures[:row] == signatures[row]).sum(axis=1, dtype=np.uint8) >= least_matches
+        ids = node["id"].to_numpy()
+        is_close = (_matching_tokens(node["signature"]) >= least_matches) & (ids[:, None] != ids)
         if not is_close.any():
             return
-        firsts = first_reachable(is_close | is_close.T)
-        digests, ids = node["digest"].to_pylist(), node["id"].to_pylist()
+        firsts, digests = first_reachable(is_close), node["digest"].to_pylist()
         for first in np.flatnonzero(np.bincount(firsts) > 1):
             rows = np.flatnonzero(firsts == first)
             group = xxhash.xxh3_64_intdigest(b"".join(sorted(digests[row] for row in rows))) >> 1
             yield from ((group, digests[row], ids[row]) for row in rows)
 
-    return written(map_groups(nodes, "node", compare, "group bigint, digest binary, id bigint").distinct(), "suspects")
+    return map_groups(nodes, "node", compare, "group bigint, digest binary, id bigint").distinct()
 
 
 def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
@@ -199,7 +209,7 @@ def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFram
         shingles, offsets = shingle_sets(chunk, shingle_words)
         return [set_digests(shingles, offsets), binary_array(shingles, offsets)]
 
-    wanted = skew_join(texts, written(ids.distinct(), "wanted"), "id", "left_semi")
+    wanted = skew_join(texts, broadcast_if_few(ids), "id", "left_semi")
     sets = map_texts(wanted, "text", shingle, "digest binary, shingles binary")
     return written(sets.dropDuplicates(["digest"]), "shingles")
 
@@ -238,15 +248,16 @@ def find_near_duplicates(
     copies = skew_join(linkable.select("digest", "id"), sets.select("digest", F.col("id").alias("to")), "digest")
 
     leaves, crowds = _grow_trees(sets, settings)
-    suspects = _suspects(leaves.union(_probe_blocks(crowds, settings.leaf_size)), settings.least_matches)
+    nodes = leaves.union(_probe_blocks(crowds, settings.leaf_size))
+    suspects = written(_suspects(nodes, settings.least_matches), "suspects")
     full_sets = _full_sets(texts, suspects.select("id").union(crowds.select("id")), settings.shingle_words)
     links = _confirmed_links(suspects, full_sets, settings.percent)
-    components = connected_components(copies.drop("digest").union(links))
+    merges = [components_of(copies.drop("digest").union(links))]
     if not crowds.isEmpty():
-        suspects = _suspects(_remaining_tiles(crowds, components, settings.leaf_size), settings.least_matches)
-        components = connected_components(components.union(_confirmed_links(suspects, full_sets, settings.percent)))
+        suspects = _suspects(_remaining_tiles(crowds, merges[0], settings.leaf_size), settings.least_matches)
+        merges.append(components_of(_confirmed_links(suspects, full_sets, settings.percent)))
 
-    return _with_component(profiles.select("id", "n_shingles"), components).select(
+    return _with_component(profiles.select("id", "n_shingles"), *merges).select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -260,4 +271,5 @@ def drop_near_duplicates(
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     dropped = find_near_duplicates(documents, settings, id_column, text).where(~F.col("kept")).select(id_column)
     rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    return skew_join(rows, written(dropped.toDF("id").distinct(), "dropped"), "id", "left_anti").select("row.*")
+    ids = broadcast_if_few(written(dropped.toDF("id").distinct(), "dropped"))
+    return skew_join(rows, ids, "id", "left_anti").select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.arrays import first_reachable, offsets_of, owners
 from tradelens.llm.batches import binary_array, buffers, map_groups
-from tradelens.operators.graph import connected_components
+from tradelens.llm.components import components_of
 from tradelens.operators.joins import skew_join
 from tradelens.sources.scratch import written
 
@@ -155,7 +155,7 @@ def find_similar_vectors(
     found = screened.union(recomputed)
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("id", "first")).toDF("id", "component")
+    components = components_of(found.select("id", "first")).toDF("id", "component")
     outcomes = classes.join(links, "id", "left").join(components, "id", "left").select(
         "label",
         "vector",
