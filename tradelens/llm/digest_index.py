@@ -56,7 +56,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of ``id`` and ``digest`` would add: the largest id of each digest that is new."""
-        candidates = digests.groupBy("digest").agg(F.max("id").alias("keep_id"))
+        # Unless they are stored, Spark joins a small index before grouping, and all copies of a text go to one task.
+        candidates = written(digests.groupBy("digest").agg(F.max("id").alias("keep_id")), "new-digests")
         return candidates.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
