@@ -72,7 +72,7 @@ def test_odd_long_and_deep_pages(extract):
     pages = [
         *[(1, None, ""), (2, "", ""), (3, "<script>only()</script></div><![odd", ""), (4, f"<nav>{LINKS}</nav>", "")],
         (7, f"<nav>{LINKS}</nav><div class=ad>Buy a boat today.</div><article></article>", ""),
-        *[(None, f"<p>{FIRST}", FIRST)] * 2,
+        *[(None, f"<p>{FIRST}<a href='cut off", FIRST)] * 2,
         (5, f"<article>{f'<p>{FIRST}' * 12_000}</article>", "\n".join([FIRST] * 12_000)),
         (6, "<div>" * 3_000 + f"<h1>{HEADLINE}</h1>{STORY}", MAIN_TEXT),
     ]

@@ -44,6 +44,7 @@ _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(BLOCK_KINDS.values()) for
 _CUE_OF_WORD = {word: CUE_BITS[name] for name, words in CUES.items() for word in words.split()}
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+(?![0-9]+[a-z])|[A-Z]+(?![a-z])|[A-Za-z0-9]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements whose text no reader sees as prose, and elements that never need closing or mean nothing for the tree.
@@ -165,7 +166,9 @@ class _PageParser(HTMLParser):
             self.title = " ".join(data.split())
 
     def close(self) -> None:
-        super().close()
+        """End the page. A tag or comment that it breaks off in is dropped, where the parser would take it for text."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         while self._open:
             self._pop()
 

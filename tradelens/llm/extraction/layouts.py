@@ -152,7 +152,9 @@ class _Composer:
         if self.chance(0.04):
             tags = ["p", "", "div"]
             return self.several(lambda: self.line(self.random.choice(tags), self.prose(self.paragraph_words)), 3)
-        main = self.some_furniture(menu=0.2, advert=0.2) + (self.article(headline) if self.chance(0.95) else "")
+        if self.chance(0.04):
+            return self.some_furniture(menu=0.6, advert=0.5, notice=0.3, sidebar=0.2, footer=0.4)
+        main = self.some_furniture(menu=0.2, advert=0.2) + (self.article(headline) if self.chance(0.97) else "")
         main += self.some_furniture(social=0.25, advert=0.15, sidebar=0.15, comments=0.45, form=0.15)
         main = self.box("main", main) if self.chance(0.6) else main
         columns = self.random.sample([main, self.some_furniture(sidebar=0.55)], 2)
