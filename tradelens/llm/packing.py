@@ -23,7 +23,7 @@ from tradelens.llm.bpe import ID_TYPE
 from tradelens.sources.scratch import written
 
 _ID_BYTES = ID_TYPE.itemsize
-_PARTITIONS_PER_MERGE = 128
+_PARTITIONS_PER_MERGE = 16
 
 # A sequence id holds the number of its packer above these bits. Partitions have even numbers and merges odd ones.
 _SEQUENCE_BITS = 32
@@ -111,7 +111,7 @@ def pack(
     Returns the id column, ``doc_tokens``, ``start`` (within the document), ``length``, ``ids``, ``sequence_id`` and
     ``offset`` (within the sequence). Sequence ids are unique but not consecutive. A document is cut where it is longer
     than a sequence, and to fill a window that would otherwise be emitted with more than ``max_padding`` free places.
-    Only the last sequence of each merge, which takes the leftovers of 128 partitions, may be emptier than that.
+    Only the last sequence of each merge, which takes the leftovers of 16 partitions, may be emptier than that.
 
     Null or empty ids give a piece that holds just ``end_id``. Repeated rows and rows without an id are packed like
     any other, and other columns are ignored. The places are stored, so losing an executor cannot change them.
