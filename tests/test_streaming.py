@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.extracts import arrow_table, read_rows
-from tests.helpers import SimulatedCrash, after_restart, bag, expected, values
+from tests.helpers import SimulatedCrash, after_restart, bag, crash, expected, values
 from tradelens.plans.common import customer_states
 from tradelens.sources.extract import Extract
 from tradelens.sources.folders import Folder
@@ -223,5 +223,17 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, warehouse, tmp_p
 
     assert [rows_written for rows_written, _ in costs] == ([10] * 7 + [80]) * 3
     assert costs[16:] == costs[8:16]
-    assert len(table.changes.read().inputFiles()) == 3
+    assert len(table.read().inputFiles()) == 3
     assert sorted(values(table.read())) == list(range(240))
+
+
+def test_readers_see_no_change_until_a_compaction_is_complete(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "FAN_IN", 2)
+    definition = LiveDefinition("events", "id bigint")
+    table = LiveTable(warehouse, definition)
+    table.apply(spark.range(0, 1), 0)
+    monkeypatch.setattr(table, "_show", crash)
+    with pytest.raises(SimulatedCrash):
+        table.apply(spark.range(1, 2), 1)
+    assert values(table.read()) == [0]
+    assert sorted(values(LiveTable(warehouse, definition).read())) == [0, 1]

@@ -28,15 +28,17 @@ class LiveDefinition:
     show: str = "SELECT * EXCEPT (batch_id) FROM {merged}"
 
 
-def _slot(batch_id: int) -> tuple[int, int]:
-    """The partition that a batch writes, and the number of lower partitions that it takes in.
+def _live_slots(batches: int) -> set[int]:
+    """The partitions that hold the changes of so many batches.
 
-    Partitions fill like the digits of a counter in base ``FAN_IN``: a carry compacts the digits below it.
+    They fill like the digits of a counter in base ``FAN_IN``, and a carry compacts the digits below it.
     """
-    count, level = batch_id + 1, 0
-    while count % FAN_IN == 0:
-        count, level = count // FAN_IN, level + 1
-    return level * FAN_IN + count % FAN_IN, level * FAN_IN
+    slots, first = set(), 0
+    while batches:
+        batches, digit = divmod(batches, FAN_IN)
+        slots.update(range(first, first + digit))
+        first += FAN_IN
+    return slots
 
 
 class LiveTable:
@@ -44,16 +46,27 @@ class LiveTable:
 
     A batch never rewrites the rows that it changes. Instead every eighth batch compacts the latest eight, every
     sixty-fourth the latest sixty-four, and so on. After ``n`` batches a row has been written ``1 + log8(n)`` times
-    at most, and there are fewer than eight partitions for each of those times.
+    at most, and there are fewer than eight partitions for each of those times. A batch writes one partition that the
+    view does not show yet and then redefines the view, so readers see all of the batch or none of it.
     """
 
     def __init__(self, warehouse: Warehouse, definition: LiveDefinition) -> None:
-        self.spark, self.name, self._merge = warehouse.spark, warehouse.qualified(definition.name), definition.merge
+        self.spark, self.name, self._definition = warehouse.spark, warehouse.qualified(definition.name), definition
         self._columns = f"{definition.columns}, batch_id bigint"
         changes = TableDefinition(f"{definition.name}_changes", f"{self._columns}, slot int", partition_by="slot")
         self.changes = warehouse.open(changes)
-        merged = definition.merge.format(changes=f"(SELECT * EXCEPT (slot) FROM {self.changes.name})")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {definition.show.format(merged=f'({merged})')}")
+        last_batch = self.changes.last_load()
+        self._show(0 if last_batch is None else last_batch + 1)
+
+    def _show(self, batches: int) -> None:
+        slots = ", ".join(map(str, sorted(_live_slots(batches)))) or "NULL"
+        changes = f"(SELECT * EXCEPT (slot) FROM {self.changes.name} WHERE slot IN ({slots}))"
+        rows = self._definition.show.format(merged=f"({self._definition.merge.format(changes=changes)})")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {rows}")
+
+    def _stored_in(self, slots: set[int]) -> DataFrame:
+        return self.changes.read().where(F.col("slot").isin(slots)).drop("slot")
 
     def read(self) -> DataFrame:
         """The rows as all batches so far have left them."""
@@ -62,18 +75,18 @@ class LiveTable:
 
     def earlier(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
         """The changes of earlier batches, as far as they may share a key with this one."""
-        return within_ranges_of(self.changes.read(), batch, key).where(F.col("batch_id") < batch_id)
+        return within_ranges_of(self._stored_in(_live_slots(batch_id)), batch, key)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changes, unless an earlier attempt has. Every batch must call this, even an empty one."""
-        if self.changes.last_load() == batch_id:
-            return
-        slot, lower_slots = _slot(batch_id)
+        """Store a batch's changes, in place of any earlier attempt's. Every batch must call this, even an empty one."""
+        before, after = _live_slots(batch_id), _live_slots(batch_id + 1)
+        (slot,) = after - before
         rows = conform(changes.withColumn("batch_id", F.lit(batch_id)), self._columns)
-        if lower_slots:
-            recent = self.changes.read().where(F.col("slot") < lower_slots).drop("slot")
-            rows = self.spark.sql(self._merge, changes=recent.union(rows))
-        self.changes.replace_partitions(rows.withColumn("slot", F.lit(slot)), [slot, *range(1, lower_slots)], batch_id)
+        if compacted := before - after:
+            rows = self.spark.sql(self._definition.merge, changes=self._stored_in(compacted).union(rows))
+            rows = rows.hint("rebalance")
+        self.changes.replace_partitions(rows.withColumn("slot", F.lit(slot)), [slot], batch_id)
+        self._show(batch_id + 1)
 
 
 def accumulate(
