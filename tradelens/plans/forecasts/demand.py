@@ -57,8 +57,11 @@ def _with_factor(months: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Per group, the line through all its seasonally adjusted months, by weighted ridge regression."""
-    month, adjusted = F.col("month_no"), F.col("units") / F.col("factor")
+    """Per group, the line through all its seasonally adjusted months, by weighted ridge regression.
+
+    A month in which returns outweigh sales had no demand, so recovering from it is not taken for growth.
+    """
+    month, adjusted = F.col("month_no"), F.greatest("units", F.lit(0)) / F.col("factor")
     total_weight = F.sum(_recency(month))
 
     def mean(value: Column) -> Column:
