@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import quoted
-from tradelens.llm.batches import map_groups, map_partitions
-from tradelens.llm.bpe import ID_TYPE
+from tradelens.llm.batches import chunks, map_groups, map_partitions
+from tradelens.llm.bpe import ID_TYPE, BytePairCodec
 from tradelens.sources.scratch import written
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -98,13 +98,14 @@ class _Packer:
 
 
 def pack(
-    encoded: DataFrame,
+    documents: DataFrame,
     end_id: int,
     length: int = 2048,
     open_windows: int = 64,
     max_padding: int = 8,
     id_column: str = "doc_id",
-    ids: str = "ids",
+    content: str = "ids",
+    codec: BytePairCodec | None = None,
 ) -> DataFrame:
     """Cut each document's packed ids, followed by ``end_id``, into pieces, and give each a place in a sequence.
 
@@ -113,8 +114,11 @@ def pack(
     than a sequence, and to fill a window that would otherwise be emitted with more than ``max_padding`` free places.
     Only the last sequence of each merge, which takes the leftovers of 16 partitions, may be emptier than that.
 
-    Null or empty ids give a piece that holds just ``end_id``. Repeated rows and rows without an id are packed like
-    any other, and other columns are ignored. The places are stored, so losing an executor cannot change them.
+    ``content`` names the column of packed ids or, if a ``codec`` is given, of texts. These are then encoded by the
+    packing task itself, which takes half as many Python workers as packing the result of ``encode``.
+
+    Null or empty content gives a piece that holds just ``end_id``. Repeated rows and rows without an id are packed
+    like any other, and other columns are ignored. The places are stored, so losing an executor cannot change them.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive")
@@ -124,9 +128,10 @@ def pack(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         partition = TaskContext.get().partitionId()
         packer = new_packer(2 * partition)
-        for batch in batches:
-            for document, packed in zip(batch[0].to_pylist(), batch[1]):
-                tokens = (packed.as_py() or b"") + ending
+        for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+            contents = chunk[1].fill_null("")
+            for document, packed in zip(chunk[0].to_pylist(), codec.encode(contents) if codec else contents):
+                tokens = packed.as_py() + ending
                 count = len(tokens) // _ID_BYTES
                 whole = _Piece(document, count, 0, count, tokens)
                 for start in range(0, count, length):
@@ -141,7 +146,7 @@ def pack(
             yield from packer.place(piece)
         yield from packer.drain()
 
-    documents = encoded.select(id_column, ids)
+    documents = documents.select(id_column, content)
     schema = (
         f"{quoted(id_column)} {documents.dtypes[0][1]}, doc_tokens bigint, start bigint, length bigint, ids binary,"
         " sequence_id bigint, offset bigint, merge bigint"

@@ -121,8 +121,8 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
-    encoded = encode(read_table(spark, corpus_dir, "documents"), default_codec(tokenizer_dir))
-    return with_checksums(pack(encoded, END_OF_DOCUMENT))
+    documents = read_table(spark, corpus_dir, "documents")
+    return with_checksums(pack(documents, END_OF_DOCUMENT, content="text", codec=default_codec(tokenizer_dir)))
 
 
 def exact_copies(spark: SparkSession, corpus_dir: str, index_dir: str | None = None, batches: int = 2) -> DataFrame:
