@@ -8,7 +8,6 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.llm.bpe import encode
 from tradelens.llm.chosen_path import drop_near_duplicates
 from tradelens.llm.digest_index import DigestIndex, drop_copies
 from tradelens.llm.packing import pack
@@ -41,7 +40,7 @@ def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their places in sequences of 2,048 tokens and their packed ``ids``."""
-    return with_checksums(pack(encode(docs, default_codec()), END_OF_DOCUMENT), "ids")
+    return with_checksums(pack(docs, END_OF_DOCUMENT, content="text", codec=default_codec()), "ids")
 
 
 STAGES = [
