@@ -1,6 +1,7 @@
 """Operators that prepare a corpus for training language models: extraction, filters, deduplication and packing.
 
 Each module holds one operator over DataFrames. ``queries`` applies them to a folder of corpus tables.
+Bytes of a text that are no UTF-8 are read as U+FFFD, except by exact deduplication, which does not decode them.
 """
 
 import sys

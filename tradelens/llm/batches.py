@@ -32,13 +32,27 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, parts)
 
 
+def _well_formed(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """The chunk with valid UTF-8 in its last column, which Spark does not demand of a string."""
+    last, texts = chunk.num_columns - 1, chunk.columns[-1]
+    try:
+        texts.validate(full=True)
+        return chunk
+    except pa.ArrowInvalid:
+        decoded = [raw and raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+        return chunk.set_column(last, chunk.field(last), pa.array(decoded, texts.type))
+
+
 def chunks(batch: pa.RecordBatch, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that its last column holds about ``chunk_bytes``, or one longer value."""
+    """Cut a batch between rows so that its last column holds about ``chunk_bytes``, or one longer value.
+
+    If that column holds strings, bytes that are no UTF-8 become U+FFFD.
+    """
     _, offsets = buffers(batch.columns[-1])
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + chunk_bytes, "right") - 1)
-        yield batch[start:end]
+        yield _well_formed(batch[start:end])
         start = end
 
 
