@@ -38,6 +38,20 @@ def test_a_later_session_deduplicates_against_earlier_days_and_may_repeat_one(sp
     assert bag(reopened.entries().select("keep_id")) == bag([(1,), (4,)])
 
 
+def test_opening_again_shows_what_another_session_has_added(spark, frame, index, tmp_path):
+    folder, other_session = str(tmp_path / "Zoë's index"), spark.newSession()
+    assert index.entries().isEmpty()
+    find_copies(other_session.sql("SELECT 1 AS doc_id, 'seen' AS text"), DigestIndex(other_session, folder))
+    assert drop_copies(frame([(2, "SEEN")]), DigestIndex(spark, folder)).isEmpty()
+
+
+def test_a_compacted_index_has_one_file_for_each_bucket_and_knows_the_same(frame, index, tmp_path):
+    find_copies(frame((key, f"text {key}") for key in range(40)), index, batches=2)
+    compacted = index.compacted(str(tmp_path / "compacted"), buckets=2)
+    assert bag(compacted.entries()) == bag(index.entries())
+    assert (len(index.entries().inputFiles()), len(compacted.entries().inputFiles())) == (6, 2)
+
+
 def test_the_index_is_joined_by_sort_merge_without_being_shuffled(frame, index):
     documents = frame([(1, "one"), (2, "two")])
     find_copies(documents, index)

@@ -49,6 +49,8 @@ class DigestIndex:
             f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :location",
             args={"location": location},
         )
+        # A session remembers a table's files, and would miss those that another has appended since.
+        spark.catalog.refreshTable(self.table)
 
     def entries(self) -> DataFrame:
         """``digest`` and ``keep_id`` of every distinct text so far."""
@@ -64,6 +66,15 @@ class DigestIndex:
         """Append the unseen digests. Repeating a call, even one that broke off, adds nothing twice."""
         self.unseen(digests).repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder with one sorted file for each bucket, where every append has added one here.
+
+        An index that has outgrown its buckets can be given more. This one is left as it is.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "id"))
+        return copy
+
 
 def _from_newest(digests: DataFrame, batches: int) -> list[DataFrame]:
     """All rows in at most so many ranges of ids, the largest ids first and the nulls last."""
