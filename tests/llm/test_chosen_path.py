@@ -59,6 +59,16 @@ def test_a_crowd_of_close_copies_takes_linear_work_in_bounded_groups(frame, monk
     assert max(sizes) <= 3 * 32 and sum(sizes) <= 6 * 1_500
 
 
+def test_overlapping_groups_are_pooled_only_while_they_fit_into_a_leaf(spark):
+    groups = {10: [1, 2], 11: [2, 3], 12: [3, 4], 20: [5, 6], 21: [6, 7], 30: [8, 9]}
+    weights = dict.fromkeys(range(10), 1) | {7: 3}
+    rows = [(group, bytes([key]), key, weights[key]) for group, keys in groups.items() for key in keys]
+    suspects = spark.createDataFrame(rows, "group bigint, digest binary, id bigint, weight bigint")
+    wanted = {10: [1, 2, 3, 4], 20: [5, 6], 21: [6, 7], 30: [8, 9]}
+    pooled = chosen_path._pooled(suspects, leaf_size=4).select("group", "id")
+    assert bag(pooled) == bag((group, key) for group, keys in wanted.items() for key in keys)
+
+
 def test_the_threshold_short_texts_and_odd_rows(frame):
     rows = [
         *ODD_DOCUMENTS,

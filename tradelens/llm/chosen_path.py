@@ -193,13 +193,27 @@ def _suspects(nodes: DataFrame, least_matches: int) -> DataFrame:
         is_close = (_matching_tokens(node["signature"]) >= least_matches) & (ids[:, None] != ids)
         if not is_close.any():
             return
-        firsts, digests = first_reachable(is_close), node["digest"].to_pylist()
+        firsts, digests, weights = first_reachable(is_close), node["digest"].to_pylist(), node["weight"].to_pylist()
         for first in np.flatnonzero(np.bincount(firsts) > 1):
             rows = np.flatnonzero(firsts == first)
             group = xxhash.xxh3_64_intdigest(b"".join(sorted(digests[row] for row in rows))) >> 1
-            yield from ((group, digests[row], ids[row]) for row in rows)
+            yield from ((group, digests[row], ids[row], weights[row]) for row in rows)
 
-    return written(map_groups(nodes, "node", compare, "group bigint, digest binary, id bigint").distinct(), "suspects")
+    groups = map_groups(nodes, "node", compare, "group bigint, digest binary, id bigint, weight bigint")
+    return written(groups.distinct(), "suspects")
+
+
+def _pooled(suspects: DataFrame, leaf_size: int) -> DataFrame:
+    """Merge overlapping groups that fit into one leaf together, so that their full sets are sent only once.
+
+    Each tree finds a different part of the same family of texts. Families that are larger keep their groups.
+    """
+    families = components_of(suspects.select("id", F.min("id").over(Window.partitionBy("group"))))
+    members = _with_component(suspects, families)
+    sets = members.groupBy("component", "digest", "weight").agg(F.min("group").alias("group"))
+    pools = sets.groupBy("component").agg(F.when(F.sum("weight") <= leaf_size, F.min("group")).alias("pool"))
+    pooled = skew_join(members, pools, "component").select(F.coalesce("pool", "group").alias("group"), "digest", "id")
+    return written(pooled.distinct(), "pools")
 
 
 def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
@@ -250,7 +264,7 @@ def find_near_duplicates(
     leaves, crowds = _grow_trees(sets, settings)
     suspects = _suspects(leaves.union(_probe_blocks(crowds, settings.leaf_size)), settings.least_matches)
     full_sets = _full_sets(texts, suspects.select("id").union(crowds.select("id")), settings.shingle_words)
-    links = _confirmed_links(suspects, full_sets, settings.percent)
+    links = _confirmed_links(_pooled(suspects, settings.leaf_size), full_sets, settings.percent)
     merges = [components_of(copies.drop("digest").union(links))]
     if not crowds.isEmpty():
         suspects = _suspects(_remaining_tiles(crowds, merges[0], settings.leaf_size), settings.least_matches)
