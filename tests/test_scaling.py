@@ -1,16 +1,19 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCAST, NO_COALESCING, configured, physical_plan
+from tests.extracts import rows_of
+from tests.helpers import NO_BROADCAST, NO_COALESCING, bag, configured, expected, physical_plan
 from tradelens.functions.dates import on_days
 from tradelens.operators import joins
 from tradelens.plans.common import totals_of
 from tradelens.plans.parties.accounts import account_statements
 from tradelens.plans.purchasing.inspection import shred_purchase_records
 from tradelens.plans.sales import items, rankings, totals
+from tradelens.plans.warehouse import reporting
 from tradelens.plans.warehouse.audits import order_fact_lookup_audit
 from tradelens.plans.warehouse.order_facts import ORDER_LINE_STAGING, stage_order_lines
 
@@ -112,3 +115,29 @@ def test_shredding_parses_each_payload_once_and_shuffles_none(spark, odd_dir):
 
 def test_the_lookup_audit_does_not_join_the_lines_again_for_its_summary(spark, odd_dir):
     assert "Join" not in physical_plan(order_fact_lookup_audit(spark, odd_dir))
+
+
+def test_more_lines_give_the_summary_more_tasks_instead_of_larger_ones(spark, extract_of, monkeypatch):
+    monkeypatch.setattr(reporting, "_ROWS_PER_TASK", 10, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        extract = extract_of(sales_orders=[{}], order_lines=rows_of("order_id", *range(10 * tasks)))
+        with configured(spark, NO_BROADCAST):
+            plan = physical_plan(reporting.sales_summary(extract))
+        widths = re.findall(r"Exchange .*\b(?:slice|order_id|customer_id)#.*, (\d+)\), ", plan)
+        assert set(map(int, widths)) == {tasks}
+
+
+def test_a_customer_whose_orders_lie_in_many_tasks_counts_once_in_the_summary(spark, extract_of):
+    orders = [(n, n % 7 if n % 2 else 1, date(2013 + n % 3, 1, 1)) for n in range(60)]
+    lines = [(n % 61, n % 4, n % 9 - 2, n % 5 or None) for n in range(400)]
+    items = [(1, rows_of("stock_group_id", 7, 7, 8)), (2, rows_of("stock_group_id", 8, None)), (3, [])]
+    extract = extract_of(
+        sales_orders=rows_of("order_id customer_id order_date", *orders),
+        order_lines=rows_of("order_id stock_item_id quantity unit_price", *lines),
+        stock_items=rows_of("stock_item_id stock_groups", *items),
+        companies=rows_of("company_id delivery_city_id", (1, 1), (2, 1), (3, 2), (4, 404)),
+        city_versions=rows_of("city_id state_province_id", (1, 10), (1, 11), (2, 20)),
+    )
+    with configured(spark, NO_BROADCAST):
+        assert bag(reporting.sales_summary(extract)) == expected(reporting.sales_summary_mart, extract.folder)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ _YEAR_TOTALS = """
 _TABLES = ("stock_items", "order_lines", "sales_orders")
 _DEFINITIONS = ("units_by_group_year", "totals_by_order", "order_total")
 
+_ROWS_PER_TASK = 250_000
+
 
 def publish_definitions(warehouse: Warehouse) -> None:
     """Create or replace the view ``units_by_group_year`` and the table function ``order_total(id)`` in the catalog.
@@ -108,10 +111,18 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _with_pooled(rows: DataFrame, keys: Sequence[str], pooled: str, bit: int, *figures: Column) -> DataFrame:
-    """Aggregate by the keys both with and without one more column. The rows without it add ``bit`` to their level."""
-    groups = rows.groupingSets([("level", *keys, pooled), ("level", *keys)], "level", *keys, pooled)
-    levels = groups.agg(*figures, F.grouping(pooled).alias("is_pooled"))
-    return levels.withColumn("level", F.col("level") + bit * F.col("is_pooled")).drop("is_pooled")
+    """Aggregate by the keys both with and without one more column. The rows without it add ``bit`` to their level.
+
+    Grouping sets would make Spark forget how the rows are partitioned, and shuffle them again.
+    """
+    both, added = rows.withColumn("added", F.explode(F.lit([0, bit]))), F.col("added")
+    levels = both.withColumns({"level": F.col("level") + added, pooled: F.when(added == 0, F.col(pooled))})
+    return levels.groupBy("level", *keys, pooled).agg(*figures)
+
+
+def _sliced_by_order(rows: DataFrame, slices: int) -> DataFrame:
+    """Deal whole orders out to numbered partitions. Grouping or joining on ``slice`` then needs no other shuffle."""
+    return rows.withColumn("slice", F.pmod(F.hash("order_id"), F.lit(slices))).repartitionById(slices, "slice")
 
 
 def sales_summary(extract: Extract) -> DataFrame:
@@ -119,21 +130,33 @@ def sales_summary(extract: Extract) -> DataFrame:
 
     ``summary_level`` adds 4 where years are pooled, 2 for states and 1 for groups. Rolling up from lines over orders to
     customers makes each distinct count a plain count, because an order has one customer and a customer one state.
+
+    A task holds an entry for each group of each of its orders or customers, so the number of tasks follows the number
+    of rows. Each slice of the orders is summed by customer first, which keeps a large customer from crowding a task.
     """
+    lines, orders = extract["order_lines"], extract["sales_orders"].select("order_id", "customer_id", order_year())
+    row_count = max(lines.count(), orders.count())
+    tasks = max(ceil(row_count / _ROWS_PER_TASK), extract.spark.sparkContext.defaultParallelism)
+
     group_ids = F.array_distinct(F.array_compact("stock_groups.stock_group_id"))
     items = extract["stock_items"].select("stock_item_id", group_ids.alias("groups"))
     measures = {"line_count": F.lit(1), "units_sold": F.col("quantity"), "net_amount": net_amount()}
     no_group = F.array(F.lit(None))
     groups = F.when(F.array_size("groups") > 0, F.col("groups")).otherwise(no_group)
     per_order = (
-        skew_join(extract["order_lines"], items, "stock_item_id", "left")
+        _sliced_by_order(skew_join(lines, items, "stock_item_id", "left"), tasks)
         .select("*", F.posexplode(F.concat(no_group, groups)).alias("place", "stock_group_id"))
-        .groupBy((F.col("place") == 0).cast("int").alias("level"), "stock_group_id", "order_id")
+        .groupBy("slice", (F.col("place") == 0).cast("int").alias("level"), "stock_group_id", "order_id")
         .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
-        .join(extract["sales_orders"].select("order_id", "customer_id", order_year()), "order_id")
+        .join(_sliced_by_order(orders, tasks), ["slice", "order_id"])
+    )
+    per_slice = (
+        per_order.groupBy("slice", "level", "stock_group_id", "customer_id", "order_year")
+        .agg(F.count("*").alias("order_count"), *_sums(*measures))
+        .repartition(tasks, "customer_id")
     )
-    figures = [F.count("*").alias("order_count"), *_sums("line_count", "units_sold", "net_amount")]
-    per_customer = _with_pooled(per_order, ["stock_group_id", "customer_id"], "order_year", 4, *figures)
+    figures = _sums("order_count", *measures)
+    per_customer = _with_pooled(per_slice, ["stock_group_id", "customer_id"], "order_year", 4, *figures)
 
     cities = current(extract["city_versions"]).groupBy(F.col("city_id").alias("delivery_city_id"))
     city_states = cities.agg(F.min("state_province_id").alias("state_province_id"))
