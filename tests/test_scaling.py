@@ -9,10 +9,12 @@ from tests.extracts import rows_of
 from tests.helpers import NO_BROADCAST, NO_COALESCING, bag, configured, expected, physical_plan
 from tradelens.functions.dates import on_days
 from tradelens.operators import joins
+from tradelens.operators.numbering import running_totals
 from tradelens.plans.common import totals_of
 from tradelens.plans.parties.accounts import account_statements
 from tradelens.plans.purchasing.inspection import shred_purchase_records
 from tradelens.plans.sales import items, rankings, totals
+from tradelens.plans.stock import allocation
 from tradelens.plans.warehouse import reporting
 from tradelens.plans.warehouse.audits import order_fact_lookup_audit
 from tradelens.plans.warehouse.order_facts import ORDER_LINE_STAGING, stage_order_lines
@@ -141,3 +143,27 @@ def test_a_customer_whose_orders_lie_in_many_tasks_counts_once_in_the_summary(sp
     )
     with configured(spark, NO_BROADCAST):
         assert bag(reporting.sales_summary(extract)) == expected(reporting.sales_summary_mart, extract.folder)
+
+
+def test_only_a_best_seller_is_queued_in_ranges_and_its_allocations_spread_over_tasks(spark, extract_of, monkeypatch):
+    lines = rows_of("order_id stock_item_id", *[(n, n % 100 if n % 2 else 0) for n in range(2_000)])
+    extract = extract_of(
+        stock_items=rows_of("stock_item_id", *range(100)),
+        purchase_order_lines=rows_of("stock_item_id ordered_outers", *[(item, 500) for item in range(100)]),
+        sales_orders=rows_of("order_id", *range(2_000)),
+        order_lines=lines,
+    )
+    sorted_rows = []
+
+    def counted_running_totals(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(allocation, "running_totals", counted_running_totals)
+    monkeypatch.setattr(allocation, "_ENTRIES_PER_TASK", 100, raising=False)
+    with configured(spark, NO_COALESCING):
+        allocations = allocation.stock_fifo_allocation(spark, extract.folder)
+        tasks = allocations.where("stock_item_id = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(sorted_rows) == 1_002
+    assert max(task["count"] for task in tasks) <= 500
+    assert bag(allocations) == expected(allocation.stock_fifo_allocation, extract.folder)

@@ -1,5 +1,6 @@
 """Dimension history, declared lengths, published definitions, the summary and stock allocation, worked out by hand."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -105,3 +106,51 @@ def test_units_leave_in_the_order_in_which_they_came(run):
 def test_allocations_stay_the_same_when_the_queues_are_cut_into_ranges(spark, odd_dir):
     with configured(spark, NO_COALESCING):
         assert bag(stock_fifo_allocation(spark, odd_dir)) == expected(stock_fifo_allocation, odd_dir)
+
+
+@pytest.mark.parametrize("unknown_items", [[], range(100, 300)], ids=["best seller", "ordinary item"])
+def test_nulls_queue_last_and_a_repeated_order_or_item_counts_each_time(run, unknown_items):
+    first, second = date(2015, 6, 1), date(2015, 6, 2)
+    allocations = run(
+        stock_fifo_allocation,
+        stock_items=rows_of("stock_item_id quantity_per_outer", (1, 2), (2, 3), (2, 3), (3, None), (4, -2), (None, 1)),
+        purchase_order_lines=rows_of(
+            "purchase_order_id order_date stock_item_id ordered_outers",
+            *[(10, None, 1, 2), (None, first, 1, 1), (30, first, 1, 1), (40, first, 1, None), (50, first, 1, 0)],
+            *[(10, first, 2, 1), (10, first, 3, 1), (10, first, 4, -1), (20, first, 4, 1), (10, first, None, 1)],
+            *[(10, first, item, 1) for item in unknown_items],
+        ),
+        sales_orders=rows_of("order_id order_date", (1, None), (2, second), (2, second), (3, second), (None, first)),
+        order_lines=rows_of(
+            "order_id stock_item_id quantity",
+            *[(1, 1, 5), (2, 1, 3), (2, 1, -1), (3, 1, None), (404, 1, 1), (None, 1, 1)],
+            *[(3, 2, 2), (3, 3, 7), (3, None, 1), (3, 99, 1)],
+        ),
+    )
+    assert bag(allocations) == bag(
+        [
+            *[(1, 30, first, 2, second, 2, 1), (1, None, first, 2, second, 2, 1)],
+            *[(1, 10, None, 1, None, 4, None), (1, None, None, 1, None, 1, None)],
+            *[(2, 10, first, 3, second, units, 1) for units in (2, 1, 1)],
+            (2, 10, first, None, None, 2, None),
+            (3, None, None, 3, second, 7, None),
+            (4, 10, first, None, None, 2, None),
+        ]
+    )
+
+
+@pytest.mark.parametrize("outer", [1, 2**31 - 1], ids=["small packs", "huge packs"])
+def test_lots_and_demands_that_span_many_stretches_are_allocated_whole(spark, extract_of, monkeypatch, outer):
+    monkeypatch.setattr("tradelens.plans.stock.allocation._ENTRIES_PER_TASK", 10, raising=False)
+    chance, sizes = random.Random(5), [0, 1, 1, 1, 2, 2, 3, 90]
+    purchases = [(n, may(chance.randint(1, 9)).date(), n % 7 // 3, chance.choice(sizes)) for n in range(150)]
+    lines = [(chance.randrange(200), chance.choice([1, 1, 1, 2, 3, n]), chance.choice(sizes)) for n in range(400)]
+    extract = extract_of(
+        stock_items=rows_of("stock_item_id quantity_per_outer", (0, outer), *[(item, 1) for item in range(1, 300)]),
+        purchase_order_lines=rows_of(
+            "purchase_order_id order_date stock_item_id ordered_outers", *purchases, (150, may(5).date(), 0, 2**29)
+        ),
+        sales_orders=rows_of("order_id order_date", *[(n, may(chance.randint(1, 9)).date()) for n in range(200)]),
+        order_lines=rows_of("order_id stock_item_id quantity", *lines),
+    )
+    assert bag(stock_fifo_allocation(spark, extract.folder)) == expected(stock_fifo_allocation, extract.folder)

stock_fifo_allocation: match most items after one shuffle

Symptom: The job shuffled about seven times as many bytes as its tables hold.
Evidence: On 0.06 GB it wrote 431 MB of shuffle and read 447 MB in 26 exchanges, mostly for three global running totals and two joins back to the queues, which every item went through.
Fix: Join, queue and match an item's lots and demands within one partition by item, with more partitions as the rows grow. Only best sellers are still summed in sorted ranges, and they are matched in stretches of bounded size.
Effect: at 1 GB of input CPU 667 -> 496 s, shuffle 4.11 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.86 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3186 -> 1804 s, shuffle 27.97 -> 8.84 GB, spill 4.90 -> 1.27 GB, read 7.88 -> 5.30 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 627 -> 452 s, shuffle 3.42 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.87 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -1,11 +1,14 @@
 """Tracing sold units to the purchases that supplied them, first in, first out.
 
-Lots and demands each form one queue of units through all items. Where an item has less of one than of the other, a
-filler makes up the difference, so that both queues reach the next item at the same unit. Every place where a lot or a
-demand ends then closes one allocation. These places are running totals, so even a best seller spreads over many tasks.
+An item's lots and its demands, together its *entries*, each form a queue of units. Every place where an entry ends
+closes one allocation. Most items are queued and matched within one task, after a single shuffle. A best seller would
+crowd that task, so its queues are summed in sorted ranges and then matched in *stretches* of a bounded size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil, inf
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import skew_join
@@ -13,28 +16,98 @@ from tradelens.operators.numbering import running_totals
 from tradelens.sources.extract import Extract
 from tradelens.sources.scratch import written
 
+_ENTRY_KEYS = ("stock_item_id", "is_lot", "day", "document_id")
+
+_ENTRIES_PER_TASK = 150_000
+
 
 def _lots(extract: Extract) -> DataFrame:
     purchases = extract["purchase_order_lines"].withColumnRenamed("order_date", "purchase_date")
     keys = ["stock_item_id", "purchase_date", "purchase_order_id"]
     outers = purchases.groupBy(*keys).agg(F.sum("ordered_outers").alias("outers"))
-    known = skew_join(outers, extract["stock_items"], "stock_item_id")
-    return known.select(*keys, (F.col("outers") * F.col("quantity_per_outer")).alias("units")).where("units > 0")
+    lots = outers.select("stock_item_id", F.lit(True), "purchase_date", "purchase_order_id", "outers")
+    return lots.toDF(*_ENTRY_KEYS, "quantity")
 
 
 def _demands(extract: Extract) -> DataFrame:
     needed = extract["order_lines"].groupBy("stock_item_id", "order_id").agg(F.sum("quantity").alias("units"))
-    known = skew_join(needed.where("units > 0"), extract["stock_items"].select("stock_item_id"), "stock_item_id")
-    dated = known.join(extract["sales_orders"], "order_id")
-    return dated.select("stock_item_id", F.col("order_date").alias("sale_date"), "order_id", "units")
+    dated = needed.where("units > 0").join(extract["sales_orders"], "order_id")
+    demands = dated.select("stock_item_id", F.lit(False), "order_date", "order_id", "units")
+    return demands.toDF(*_ENTRY_KEYS, "quantity")
+
+
+def _in_units(entries: DataFrame) -> DataFrame:
+    """The entries of listed items that hold any ``units``. A lot's quantity counts outers, a demand's units."""
+    units = F.col("quantity") * F.when(F.col("is_lot"), F.col("quantity_per_outer")).otherwise(1)
+    return entries.where(F.col("is_listed") & (units > 0)).select(*_ENTRY_KEYS, units.alias("units"))
+
+
+def _oldest_first() -> list[Column]:
+    return [F.asc_nulls_last("day"), F.asc_nulls_last("document_id")]
+
+
+def _with_range(entries: DataFrame, end: Column) -> DataFrame:
+    return entries.withColumn("end", end).withColumn("start", F.col("end") - F.col("units")).drop("units")
+
+
+def _queue_within_task(entries: DataFrame) -> DataFrame:
+    """The entries with their range of units, counted from the first lot or demand of their item."""
+    queue = Window.partitionBy("stock_item_id", "is_lot").orderBy(*_oldest_first())
+    return _with_range(entries, F.sum("units").over(queue.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _queue(entries: DataFrame) -> DataFrame:
+    """The entries with their number and range of units, in queues of any length that run through all items.
+
+    Where an item has less in one queue than in the other, a filler makes up the difference, so that both queues reach
+    the next item at the same unit.
+    """
+    is_lot, units = F.col("is_lot"), F.col("units")
+    surplus = entries.groupBy("stock_item_id").agg(F.sum(F.when(is_lot, units).otherwise(-units)).alias("units"))
+    fillers = surplus.where(units != 0).withColumns({"is_lot": units < 0, "units": F.abs(units), "filler": F.lit(True)})
+    padded = entries.unionByName(fillers, allowMissingColumns=True).withColumns(
+        {"one": F.lit(1), "bought": F.when(is_lot, units).otherwise(0), "sold": F.when(is_lot, 0).otherwise(units)}
+    )
+    order = ["stock_item_id", "is_lot", F.asc_nulls_first("filler"), *_oldest_first()]
+    totals = running_totals(padded, order, {"entry_no": "one", "lots_end": "bought", "demands_end": "sold"})
+    queue = _with_range(totals, F.when(is_lot, F.col("lots_end")).otherwise(F.col("demands_end")))
+    return written(queue.select(*entries.drop("units").columns, "entry_no", "start", "end"), "queue")
+
+
+def _in_stretches(queue: DataFrame, size: int) -> DataFrame:
+    """Cut the units where every ``size``-th entry ends, and repeat each entry in every ``stretch`` that it reaches.
+
+    An entry reaches from the end of the one before it to its own, and keeps its ``end`` only in its last stretch.
+    One figure is collected for each stretch.
+    """
+    cuts = {float(cut.end) for cut in queue.where(F.col("entry_no") % size == 0).select("end").collect()}
+    splits = sorted({-inf, 0.0, *cuts, inf})
+    stretches = Bucketizer(splitsArray=[splits, splits], inputCols=["start", "end"], outputCols=["first", "last"])
+    reached = F.sequence(F.col("first").cast("int"), F.col("last").cast("int"))
+    repeated = stretches.transform(queue).withColumn("stretch", F.explode(reached))
+    return repeated.withColumn("end", F.when(F.col("stretch") == F.col("last"), F.col("end")))
+
 
+def _allocations(entries: DataFrame, *keys: str) -> DataFrame:
+    """Walk each group's entries from the last ``end`` to the first. The lot and the demand met last share the units."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("end"))
 
-def _queue(entries: DataFrame, fillers: DataFrame, name: str) -> DataFrame:
-    """The entries in the order of their columns, each item's filler last, with their number and range of units."""
-    padded = entries.unionByName(fillers.where("units > 0"), allowMissingColumns=True).withColumn("one", F.lit(1))
-    order = [F.asc_nulls_last(column) for column in entries.drop("units").columns]
-    queue = running_totals(padded, order, {f"{name}_no": "one", "end": "units"})
-    return written(queue.withColumn(f"{name}_start", F.col("end") - F.col("units")).drop("one", "units"), name)
+    def met_last(is_wanted: Column) -> Column:
+        entry = F.when(is_wanted, F.struct("document_id", "day", "start"))
+        return F.last(entry, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+
+    is_lot = F.col("is_lot")
+    neighbours = {"lot": met_last(is_lot), "demand": met_last(~is_lot), "end_before": F.lead("end").over(backwards)}
+    allocations = entries.withColumns(neighbours).select(
+        "stock_item_id",
+        F.col("lot.document_id").alias("purchase_order_id"),
+        F.col("lot.day").alias("purchase_date"),
+        F.col("demand.document_id").alias("order_id"),
+        F.col("demand.day").alias("sale_date"),
+        (F.col("end") - F.greatest("end_before", "lot.start", "demand.start")).alias("units"),
+        F.datediff("demand.day", "lot.day").alias("days_in_stock"),
+    )
+    return allocations.where("units > 0")
 
 
 def stock_fifo_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,26 +117,19 @@ def stock_fifo_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     and what no lot covers has no purchase. Lots and demands of no or negative units are ignored.
     """
     extract = Extract(spark, source_dir)
-    lots, demands = written(_lots(extract), "lots"), written(_demands(extract), "demands")
-    flows = lots.select("stock_item_id", "units").union(demands.select("stock_item_id", -F.col("units")))
-    surplus = written(flows.groupBy("stock_item_id").agg(F.sum("units").alias("units")), "surplus")
-    lots = _queue(lots, surplus.withColumn("units", -F.col("units")), "lot")
-    demands = _queue(demands, surplus, "demand")
-
-    lot_ends, demand_ends = lots.select("end", F.lit(1), F.lit(0)), demands.select("end", F.lit(0), F.lit(1))
-    ends = lot_ends.union(demand_ends).toDF("end", "lots", "demands")
-    cuts = ends.groupBy("end").agg(F.sum("lots").alias("lots"), F.sum("demands").alias("demands"))
-    allocations = running_totals(cuts, ["end"], {"lots_ended": "lots", "demands_ended": "demands"}).select(
-        "end",
-        (F.col("lots_ended") - F.col("lots") + 1).alias("lot_no"),
-        (F.col("demands_ended") - F.col("demands") + 1).alias("demand_no"),
-    )
-    return (
-        allocations.join(lots.drop("end"), "lot_no")
-        .join(demands.drop("end", "stock_item_id"), "demand_no")
-        .select(
-            *("stock_item_id", "purchase_order_id", "purchase_date", "order_id", "sale_date"),
-            (F.col("end") - F.greatest("lot_start", "demand_start")).alias("units"),
-            F.datediff("sale_date", "purchase_date").alias("days_in_stock"),
-        )
-    )
+    entries = written(_lots(extract).union(_demands(extract)), "entries")
+    catalogue = extract["stock_items"].select("stock_item_id", "quantity_per_outer", F.lit(True).alias("is_listed"))
+    items = written(entries.groupBy("stock_item_id").count().join(catalogue, "stock_item_id", "left"), "traded-items")
+
+    entry_count = items.agg(F.sum("count")).first()[0] or 1
+    tasks = max(ceil(entry_count / _ENTRIES_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    half_a_task = ceil(entry_count / tasks / 2)
+    best_sellers = written(items.where(F.col("count") > half_a_task), "best-sellers")
+
+    # A task meets no more traded items than entries, so it can hold them and need not sort for the join.
+    ordinary = skew_join(entries, best_sellers, "stock_item_id", "left_anti").repartition(tasks, "stock_item_id")
+    by_item = _queue_within_task(_in_units(ordinary.join(items.hint("shuffle_hash"), "stock_item_id")))
+
+    crowded = written(_in_units(skew_join(entries, best_sellers, "stock_item_id")), "best-seller-entries")
+    by_stretch = _in_stretches(_queue(crowded), half_a_task)
+    return _allocations(by_item, "stock_item_id").union(_allocations(by_stretch, "stock_item_id", "stretch"))
