@@ -12,13 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.extracts import read_rows
-from tests.helpers import NO_COALESCING, bag, configured
+from tests.extracts import read_rows, rows_of
+from tests.helpers import NO_COALESCING, bag, configured, expected, physical_plan, stored
 from tradelens.operators.documents import JSON_ARRAY, ROWS_PER_PART, XML_ROWS, documents, with_part_numbers
 from tradelens.plans.fulfilment import archive
 from tradelens.plans.purchasing import outbox
 from tradelens.plans.sales import exports, pivots
 from tradelens.sources.extract import Extract
+from tradelens.sources.warehouse import Warehouse
 
 
 def as_archived(row):
@@ -117,6 +118,38 @@ def test_days_and_invoices_that_had_to_be_split_are_restored_exactly(spark, odd_
     assert bag(lines.read()) == bag(source_lines.join(source_invoices, "invoice_id").select(*source_lines.columns))
 
 
+def test_a_restore_neither_parses_the_files_for_each_table_nor_joins_the_tables(spark, odd_dir, warehouse, monkeypatch):
+    plans, save = [], Warehouse.save
+
+    def recorded_save(self, name, rows):
+        plans.append(physical_plan(rows))
+        return save(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "save", recorded_save)
+    restored = archive.invoice_archive_restore(spark, odd_dir, warehouse.folder.url)
+    assert not [plan for plan in (*plans, physical_plan(restored)) if "FileScan" in plan or "Join" in plan]
+    tables = stored(warehouse, "restored_invoice_lines").join(stored(warehouse, "restored_invoices"), "invoice_id")
+    assert bag(restored) == bag(tables.select(*restored.columns)) == expected(archive.invoice_archive_restore, odd_dir)
+
+
+@pytest.mark.parametrize("repeated_text", ["", "other"], ids=["copied invoice", "shared id"])
+def test_a_restore_keeps_nulls_and_gives_a_line_every_invoice_of_its_id(run, repeated_text):
+    day = date(2015, 6, 1)
+    invoices = [(1, None, None), (2, day, ""), (2, day, repeated_text), (3, day, "no lines"), (None, day, "no id")]
+    restored = run(
+        archive.invoice_archive_restore,
+        invoices=rows_of("invoice_id invoice_date delivery_instructions", *invoices),
+        invoice_lines=rows_of("invoice_line_id invoice_id", (10, 1), (10, 1), (None, 1), (20, 2), (30, 9), (40, None)),
+    )
+    of_repeated_id = [(20, 2, day, text) for text in {"", repeated_text}] * 4
+    found = restored.select("invoice_line_id", "invoice_id", "invoice_date", "delivery_instructions")
+    assert bag(found) == bag([(10, 1, None, None), (10, 1, None, None), (None, 1, None, None), *of_repeated_id])
+
+
+def test_an_empty_archive_restores_to_no_rows(run):
+    assert run(archive.invoice_archive_restore).isEmpty()
+
+
 def test_sorted_export_files_read_in_name_order_give_the_rows_in_order(spark, odd_dir, tmp_path):
     with configured(spark, NO_COALESCING):
         count = exports.sorted_order_export(spark, odd_dir, str(tmp_path / "export")).count()

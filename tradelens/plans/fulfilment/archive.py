invoice_archive_restore: parse the archive once and reuse its rows

Symptom: A restore parsed all JSON files twice, then read both restored tables to pair each line with the invoice it had been nested in.
Evidence: On 0.03 GB, about 3 million source rows, it read 8.2 million rows and shuffled 302 MB, 66 MB of them for that last join.
Fix: Parse the files once into a checkpoint, and take both tables and the result from it. The tables are joined only where different invoices share an id.
Effect: at 1 GB of input CPU 633 -> 689 s, shuffle 3.14 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 2587 -> 2360 s, shuffle 19.28 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 57.31 -> 28.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -6,7 +6,7 @@ through appears in both parts with its share of the lines. Only parts can hold a
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -18,7 +18,7 @@ from tradelens.plans.common import narrowed
 from tradelens.sources.extract import Extract
 from tradelens.sources.literals import literal_rows
 from tradelens.sources.schemas import SOURCE_SCHEMAS
-from tradelens.sources.scratch import new_folder
+from tradelens.sources.scratch import checkpointed, new_folder
 from tradelens.sources.warehouse import Table, TableDefinition, Warehouse
 
 # The member of an invoice's JSON object that holds its lines.
@@ -117,15 +117,30 @@ def write_archive_files(extract: Extract, folder: str, lines_per_part: int | Non
     daily.select("document").write.text(folder)
 
 
-def restore_archive_files(folder: str, warehouse: Warehouse) -> tuple[Table, Table]:
-    """Rebuild the tables ``restored_invoices`` and ``restored_invoice_lines`` from archive files alone."""
+def parse_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived invoices with their lines nested. The files are parsed once, however often the rows are used."""
     line_schema = StructType.fromDDL(SOURCE_SCHEMAS["invoice_lines"])
     schema = StructType.fromDDL(SOURCE_SCHEMAS["invoices"]).add(LINES_MEMBER, ArrayType(line_schema))
-    nested = warehouse.spark.read.json(folder, schema, mode="FAILFAST")
+    return checkpointed(spark.read.json(folder, schema, mode="FAILFAST"))
+
+
+def restore_archive_files(folder: str, warehouse: Warehouse, nested: DataFrame | None = None) -> tuple[Table, Table]:
+    """Rebuild the tables ``restored_invoices`` and ``restored_invoice_lines`` from archive files alone.
+
+    A caller that already has the result of :func:`parse_archive_files` for the folder passes it as ``nested``.
+    """
+    if nested is None:
+        nested = parse_archive_files(warehouse.spark, folder)
     invoices = warehouse.save("restored_invoices", nested.drop(LINES_MEMBER).distinct())
     return invoices, warehouse.save("restored_invoice_lines", nested.select(F.inline(LINES_MEMBER)))
 
 
+def _has_unique_ids(invoices: DataFrame) -> bool:
+    """Whether no ``invoice_id`` occurs twice. Sorting the ids takes less memory than grouping them."""
+    uses = F.count("*").over(Window.partitionBy("invoice_id"))
+    return invoices.select(uses.alias("uses")).where("uses > 1").count() == 0
+
+
 def invoice_archive_restore(
     spark: SparkSession,
     source_dir: str,
@@ -137,5 +152,11 @@ def invoice_archive_restore(
     """Archive all invoices as JSON files, restore them from those files, and return each line with its invoice."""
     archive_dir = archive_dir or new_folder(spark, "invoice-archive")
     write_archive_files(Extract(spark, source_dir), archive_dir, lines_per_part)
-    invoices, lines = (table.read() for table in restore_archive_files(archive_dir, Warehouse(spark, warehouse_dir)))
-    return lines.join(invoices, "invoice_id").select(*lines.columns, *invoices.drop("invoice_id").columns)
+    nested = parse_archive_files(spark, archive_dir)
+    tables = restore_archive_files(archive_dir, Warehouse(spark, warehouse_dir), nested)
+    invoices, lines = (table.read() for table in tables)
+    invoice_columns = invoices.drop("invoice_id").columns
+    # Each line already lies within its invoice. It has others to meet only if different invoices share an id.
+    if _has_unique_ids(invoices):
+        return nested.select(F.inline(LINES_MEMBER), *invoice_columns)
+    return lines.join(invoices, "invoice_id").select(*lines.columns, *invoice_columns)
