@@ -145,6 +145,27 @@ def test_a_customer_whose_orders_lie_in_many_tasks_counts_once_in_the_summary(sp
         assert bag(reporting.sales_summary(extract)) == expected(reporting.sales_summary_mart, extract.folder)
 
 
+def test_the_summary_shuffles_one_row_for_all_groups_that_a_customer_bought(spark, extract_of, monkeypatch):
+    extract = extract_of(
+        sales_orders=rows_of("order_id customer_id", *[(n, n) for n in range(500)]),
+        order_lines=rows_of("order_id", *range(500)),
+        stock_items=[{"stock_groups": rows_of("stock_group_id", *range(9))}],
+        companies=rows_of("company_id", *range(500)),
+        city_versions=[{}],
+    )
+    frame, dealt_out = type(extract["sales_orders"]), []
+    repartition = frame.repartition
+
+    def recorded_repartition(rows, *arguments):
+        dealt_out.append(rows)
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartition", recorded_repartition)
+    assert bag(reporting.sales_summary(extract)) == expected(reporting.sales_summary_mart, extract.folder)
+    totals_of_slices = 10 * spark.sparkContext.defaultParallelism
+    assert max(rows.count() for rows in dealt_out) <= 500 + totals_of_slices
+
+
 def test_only_a_best_seller_is_queued_in_ranges_and_its_allocations_spread_over_tasks(spark, extract_of, monkeypatch):
     lines = rows_of("order_id stock_item_id", *[(n, n % 100 if n % 2 else 0) for n in range(2_000)])
     extract = extract_of(

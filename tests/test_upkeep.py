@@ -87,6 +87,32 @@ def test_a_line_an_order_and_a_customer_count_once_in_every_subtotal(run):
     )
 
 
+def test_the_summary_keeps_null_keys_and_counts_a_repeated_order_company_or_item_each_time(run):
+    day, of_group = date(2015, 1, 1), rows_of("stock_group_id", 7)
+    summary = run(
+        reporting.sales_summary_mart,
+        stock_items=rows_of("stock_item_id stock_groups", (1, of_group), (2, of_group), (2, of_group)),
+        companies=rows_of("company_id delivery_city_id", (0, 1), (1, 2), (1, 2), (None, 1)),
+        city_versions=rows_of("city_id state_province_id", (1, 10), (2, 20)),
+        sales_orders=rows_of("order_id customer_id order_date", (1, 0, day), (1, 0, day), (2, 1, day), (3, None, None)),
+        order_lines=rows_of(
+            "order_id stock_item_id quantity unit_price",
+            *[(1, 1, 2, 3), (2, 1, 5, None), (3, 2, 1, 1), (3, None, None, 1), (None, 1, 1, 1)],
+        ),
+    )
+    assert bag(summary.where("summary_level IN (0, 7)")) == bag(
+        [
+            *[(0, 2015, 10, 7, 2, 2, 1, 4, 12), (0, 2015, 20, 7, 2, 2, 2, 10, None)],
+            *[(0, None, None, 7, 2, 1, 1, 2, 2), (0, None, None, None, 1, 1, 1, None, None)],
+            (7, None, None, None, 7, 5, 4, 16, 14),
+        ]
+    )
+
+
+def test_the_summary_of_no_lines_has_no_rows(run):
+    assert run(reporting.sales_summary_mart, sales_orders=[{}]).isEmpty()
+
+
 def test_units_leave_in_the_order_in_which_they_came(run):
     allocations = run(
         stock_fifo_allocation,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.amounts import net_amount
@@ -14,7 +14,7 @@ from tradelens.plans.common import customers, order_year
 from tradelens.plans.sales.pivots import YEARS
 from tradelens.plans.sales.totals import define_total_function
 from tradelens.sources.extract import Extract
-from tradelens.sources.scratch import new_folder
+from tradelens.sources.scratch import new_folder, written
 from tradelens.sources.warehouse import Warehouse
 
 _DEFINE_GROUP_UNITS = """
@@ -125,6 +125,48 @@ def _sliced_by_order(rows: DataFrame, slices: int) -> DataFrame:
     return rows.withColumn("slice", F.pmod(F.hash("order_id"), F.lit(slices))).repartitionById(slices, "slice")
 
 
+def _joined_in_slice(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join without a shuffle or a sort. The lookup has at most a row per order, so a task can hold its slice of it."""
+    return rows.join(lookup.hint("shuffle_hash"), ["slice", key], how)
+
+
+def _with_states(orders: DataFrame, states: DataFrame, slices: int) -> DataFrame:
+    """Add the customer's state to sliced orders. Each slice asks for it once, however often the customer ordered."""
+    buyers = orders.select("slice", "customer_id").distinct().repartition(slices, "customer_id")
+    located = buyers.join(states, "customer_id").repartitionById(slices, "slice")
+    return _joined_in_slice(orders, located, "customer_id", "left")
+
+
+def _totals_and_buyers(per_order: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Reduce each slice to its totals by state, and to one row for each customer and year.
+
+    That row has level 1 and no figures, and lists the ``groups`` that the customer bought. Its ``owner`` is the
+    customer. Where a row ``is_total``, the owner is a hash that only spreads the totals over the tasks.
+    """
+    is_total, is_pooled = F.col("is_total"), F.col("level") == 1
+    # Each id is wrapped because collect_set would skip the null group.
+    bought = F.collect_set(F.when(~is_pooled, F.array("stock_group_id")))
+    keys = [
+        F.when(is_total, F.hash("slice", "state_province_id")).otherwise(F.col("customer_id")).alias("owner"),
+        F.when(is_total, F.col("state_province_id")).alias("state_of_total"),
+        F.when(~is_total, F.flatten("bought")).alias("groups"),
+    ]
+    return (
+        per_order.withColumn("bought", bought.over(Window.partitionBy("customer_id", "order_year", "slice")))
+        .withColumn("is_total", F.explode(F.lit([True, False])))
+        .where(is_total | is_pooled)
+        .groupBy("slice", "level", "stock_group_id", "order_year", "is_total", *keys)
+        .agg(*[F.sum(F.when(is_total, F.col(name))).alias(name) for name in figures])
+    )
+
+
+def _with_each_group(rows: DataFrame) -> DataFrame:
+    """Keep every row, and add one of level 0 for each of the ``groups`` that it lists."""
+    listed = rows.select("*", F.posexplode_outer(F.array_prepend("groups", None)).alias("place", "group"))
+    level = F.when(F.col("place") > 0, 0).otherwise(F.col("level"))
+    return listed.withColumns({"level": level, "stock_group_id": F.coalesce("group", "stock_group_id")})
+
+
 def sales_summary(extract: Extract) -> DataFrame:
     """Lines, orders, customers, units and value by year, state and stock group, and with any of the three pooled.
 
@@ -132,37 +174,38 @@ def sales_summary(extract: Extract) -> DataFrame:
     customers makes each distinct count a plain count, because an order has one customer and a customer one state.
 
     A task holds an entry for each group of each of its orders or customers, so the number of tasks follows the number
-    of rows. Each slice of the orders is summed by customer first, which keeps a large customer from crowding a task.
+    of rows. All figures but the number of customers add up over slices of the orders, so each slice sums them by state.
+    It names each of its customers once a year, which keeps a large customer from crowding a task.
     """
     lines, orders = extract["order_lines"], extract["sales_orders"].select("order_id", "customer_id", order_year())
     row_count = max(lines.count(), orders.count())
     tasks = max(ceil(row_count / _ROWS_PER_TASK), extract.spark.sparkContext.defaultParallelism)
 
+    cities = current(extract["city_versions"]).groupBy(F.col("city_id").alias("delivery_city_id"))
+    city_states = cities.agg(F.min("state_province_id").alias("state_province_id"))
+    states = skew_join(customers(extract), city_states, "delivery_city_id")
+    states = written(states.select("customer_id", "state_province_id"), "customer-states")
+
     group_ids = F.array_distinct(F.array_compact("stock_groups.stock_group_id"))
     items = extract["stock_items"].select("stock_item_id", group_ids.alias("groups"))
     measures = {"line_count": F.lit(1), "units_sold": F.col("quantity"), "net_amount": net_amount()}
     no_group = F.array(F.lit(None))
     groups = F.when(F.array_size("groups") > 0, F.col("groups")).otherwise(no_group)
-    per_order = (
+    order_sums = (
         _sliced_by_order(skew_join(lines, items, "stock_item_id", "left"), tasks)
         .select("*", F.posexplode(F.concat(no_group, groups)).alias("place", "stock_group_id"))
         .groupBy("slice", (F.col("place") == 0).cast("int").alias("level"), "stock_group_id", "order_id")
-        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
-        .join(_sliced_by_order(orders, tasks), ["slice", "order_id"])
+        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()], F.lit(1).alias("order_count"))
     )
-    per_slice = (
-        per_order.groupBy("slice", "level", "stock_group_id", "customer_id", "order_year")
-        .agg(F.count("*").alias("order_count"), *_sums(*measures))
-        .repartition(tasks, "customer_id")
-    )
-    figures = _sums("order_count", *measures)
-    per_customer = _with_pooled(per_slice, ["stock_group_id", "customer_id"], "order_year", 4, *figures)
-
-    cities = current(extract["city_versions"]).groupBy(F.col("city_id").alias("delivery_city_id"))
-    city_states = cities.agg(F.min("state_province_id").alias("state_province_id"))
-    states = skew_join(customers(extract), city_states, "delivery_city_id")
-    located = per_customer.join(states.select("customer_id", "state_province_id"), "customer_id", "left")
-    customer_count = F.count("*").alias("customer_count")
+    per_order = _joined_in_slice(order_sums, _with_states(_sliced_by_order(orders, tasks), states, tasks), "order_id")
+    per_slice = _totals_and_buyers(per_order, ["order_count", *measures]).repartition(tasks, "owner")
+    owner_keys = ["stock_group_id", "is_total", "owner", "state_of_total"]
+    per_owner = _with_pooled(_with_each_group(per_slice), owner_keys, "order_year", 4, *_sums("order_count", *measures))
+
+    is_buyer = ~F.col("is_total")
+    located = per_owner.join(states, is_buyer & (F.col("owner") == F.col("customer_id")), "left")
+    located = located.withColumn("state_province_id", F.coalesce("state_of_total", "state_province_id"))
+    customer_count = F.count_if(is_buyer).alias("customer_count")
     figures = [*_sums("line_count", "order_count"), customer_count, *_sums("units_sold", "net_amount")]
     summary = _with_pooled(located, ["order_year", "stock_group_id"], "state_province_id", 2, *figures)
     keys = ["order_year", "state_province_id", "stock_group_id"]
